@@ -8,13 +8,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsouk.analytics import customers, geography, operations, products, seasons, sketches
+from starsouk.analytics import (
+    customers,
+    extracts,
+    geography,
+    operations,
+    products,
+    seasons,
+    sketches,
+)
 from starsouk.model.star import open_star
 from starsouk.sources import feeds
 from starsouk.sources.locations import DEFAULT_RUN_DATE, Sources
 from starsouk.storage.warehouse import Warehouse
 
 
+def order_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order joined to all four dimensions, as one flat table for dashboards."""
+    return extracts.order_details(open_star(spark, data_dir))
+
+
+def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole calendar with each day's orders, customers, units, revenue and returns."""
+    return extracts.daily_sales(open_star(spark, data_dir))
+
+
 def ramadan_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's daily revenue in Ramadan against the rest of the year."""
     return seasons.ramadan_uplift(open_star(spark, data_dir))

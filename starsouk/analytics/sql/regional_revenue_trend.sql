@@ -1,6 +1,7 @@
 -- Each region's revenue in every month of the regional mart, with growth and year to date.
 WITH sold AS (
-    SELECT region_admin, annee::INTEGER * 12 + mois - 1 AS month_no, sum(chiffre_affaires) AS revenue
+    SELECT region_admin, annee::INTEGER * 12 + mois - 1 AS month_no,
+           sum(chiffre_affaires) AS revenue
     FROM sales_by_region GROUP BY ALL
 ), grid AS (
     SELECT region_admin,

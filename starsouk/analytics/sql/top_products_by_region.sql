@@ -7,7 +7,8 @@ WITH sales AS (
     WHERE statut_commande = 'livree' GROUP BY ALL
 )
 SELECT region_admin, annee, trimestre,
-       row_number() OVER (market ORDER BY chiffre_affaires DESC, id_produit)::INTEGER AS product_rank,
+       row_number() OVER (market ORDER BY chiffre_affaires DESC, id_produit)::INTEGER
+           AS product_rank,
        id_produit, nom_produit, total_quantite, chiffre_affaires,
        chiffre_affaires::DOUBLE / nullif(sum(chiffre_affaires) OVER market, 0)::DOUBLE
            AS revenue_share

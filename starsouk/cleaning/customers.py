@@ -26,7 +26,7 @@ MAX_AGE = 120
 
 
 def check_fields(raw: DataFrame, run_date: date) -> DataFrame:
-    """Normalize gender, parse dates, derive ``age`` and judge the email of every row.
+    """Normalize gender, parse dates, derive ``age`` and check the email of every row.
 
     A birth after the run date or over 120 years before it is nulled and flagged in
     ``birth_implausible``. ``age`` is rounded to the nearest year, not counted in completed ones.
@@ -35,8 +35,8 @@ def check_fields(raw: DataFrame, run_date: date) -> DataFrame:
     parsed = raw.fillna("", ["id_client", "email", "canal_acquisition"]).withColumns(
         {
             "sexe": recode("sexe", GENDER_SPELLINGS, UNKNOWN),
-            "date_naissance": parse_date(F.col("date_naissance")),
-            "date_inscription": parse_date(F.col("date_inscription")),
+            "date_naissance": parse_date("date_naissance"),
+            "date_inscription": parse_date("date_inscription"),
             "email_valide": is_email("email"),
             "email_norm": fold("email"),
         }

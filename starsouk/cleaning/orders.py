@@ -41,7 +41,7 @@ OUT_OF_RANGE = "out_of_range"
 _FIELD_AT_FAULT = {BAD_DATE: "date_commande", BAD_QUANTITY: "quantite", BAD_PRICE: "prix_unitaire"}
 
 
-def apply_rules(rows: DataFrame, is_duplicate: Column | None = None) -> DataFrame:
+def apply_rules(rows: DataFrame) -> DataFrame:
     """Add the parsed ``order_date``, ``quantity``, ``unit_price`` and ``amount``, and ``reason``.
 
     ``reason`` is the first rule that the row fails, or null. ``out_of_range`` marks a clean
@@ -50,7 +50,7 @@ def apply_rules(rows: DataFrame, is_duplicate: Column | None = None) -> DataFram
     quantity, unit_price, types = F.col("quantity"), F.col("unit_price"), FACT_ORDERS.columns
     parsed = evaluate_once(
         rows,
-        order_date=parse_date(F.col("date_commande"), DATE_FORMATS),
+        order_date=parse_date("date_commande", DATE_FORMATS),
         quantity=parse_number(F.col("quantite")),
         unit_price=parse_number(F.col("prix_unitaire")),
     )
@@ -60,9 +60,10 @@ def apply_rules(rows: DataFrame, is_duplicate: Column | None = None) -> DataFram
         & fits(unit_price, types["prix_unitaire"])
         & fits(F.col("amount"), types["montant_ligne"])
     )
+    is_duplicate = F.col("is_duplicate") if "is_duplicate" in rows.columns else F.lit(False)
     return priced.withColumn(
         "reason",
-        F.when(F.lit(False) if is_duplicate is None else is_duplicate, DUPLICATE)
+        F.when(is_duplicate, DUPLICATE)
         .when(F.isnull("order_date"), BAD_DATE)
         .when(quantity.isNull() | (quantity <= 0), BAD_QUANTITY)
         .when(unit_price.isNull() | (unit_price <= 0), BAD_PRICE)
@@ -76,26 +77,31 @@ def screen_first_copies(raw: DataFrame) -> DataFrame:
     return apply_rules(first_per_key(text, ["id_commande"], ["line_no"]))
 
 
-def screen_orders(raw: DataFrame, received: DataFrame | None = None) -> DataFrame:
-    """Every raw row, with :func:`apply_rules` and the ``first_line_no`` of its id in ``raw``.
+def mark_duplicates(raw: DataFrame, received: DataFrame | None = None) -> DataFrame:
+    """Every raw row, with ``is_duplicate`` and the ``first_line_no`` of its id.
 
-    ``received`` lists the ``id_commande`` of earlier loads; all rows of these are duplicates.
+    ``received`` lists the distinct ``id_commande`` of earlier loads. All rows of these are
+    duplicates, without a first line.
     """
     text = raw.fillna("", ORDER_FIELDS)
     hot = find_hot_keys(text, "id_commande")
-    first_line_no = F.col("first_line_no")
     if received is not None:
         # An id from an earlier load joins its group as a copy without a line number.
         repeated = rows_with_keys(received.select("id_commande"), text, "id_commande")
         text = text.unionByName(repeated, allowMissingColumns=True)
     totals = {"first_line_no": F.min("line_no"), "_known": F.max(F.isnull("line_no"))}
-    grouped = (
+    return (
         with_group_totals(text, "id_commande", totals, row_id="line_no", hot=hot)
         .where("line_no IS NOT NULL")
-        .withColumn("first_line_no", F.when(~F.col("_known"), first_line_no))
+        .withColumn("first_line_no", F.expr("IF(_known, NULL, first_line_no)"))
+        .withColumn("is_duplicate", F.expr("first_line_no IS DISTINCT FROM line_no"))
         .drop("_known")
     )
-    return apply_rules(grouped, is_duplicate=~first_line_no.eqNullSafe(F.col("line_no")))
+
+
+def screen_orders(raw: DataFrame, received: DataFrame | None = None) -> DataFrame:
+    """Every raw row, with :func:`mark_duplicates` and :func:`apply_rules`."""
+    return apply_rules(mark_duplicates(raw, received))
 
 
 def is_clean() -> Column:
@@ -118,7 +124,7 @@ def with_clean_values(screened: DataFrame) -> DataFrame:
     return screened.withColumns(
         {
             "date_commande": F.col("order_date"),
-            "date_livraison": parse_date(F.col("date_livraison"), DATE_FORMATS),
+            "date_livraison": parse_date("date_livraison", DATE_FORMATS),
             "quantite": F.col("quantity"),
             "prix_unitaire": F.col("unit_price"),
             "montant_ligne": F.col("amount"),

@@ -40,7 +40,7 @@ def clean_products(raw: DataFrame) -> DataFrame:
                     band(price, PRICE_BANDS)
                 ),
                 "actif": parse_flag(F.col("actif")),
-                "date_creation": parse_date(F.col("date_creation")),
+                "date_creation": parse_date("date_creation"),
             }
         )
         .drop("_price")

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starsouk.cleaning import customers, orders, products, spellings
 from starsouk.cleaning.cities import Gazetteer
 from starsouk.cleaning.identity import identity_clusters
 from starsouk.logs import log_counts
-from starsouk.operators.frames import named
+from starsouk.operators.frames import tally
 from starsouk.schema import ORDER_FIELDS, PRODUCT_DESCRIPTORS
 from starsouk.sources import feeds
 from starsouk.sources.locations import Sources
@@ -28,16 +28,12 @@ def _city_spellings(sources: Sources) -> DataFrame:
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid first copy of every order, typed and normalized; logs the rows per rule."""
     sources = Sources(spark, data_dir)
-    audit = Observation()
-    kept = (
-        orders.with_clean_values(orders.screen_orders(sources.open(feeds.ORDERS)))
-        .observe(audit, *named(orders.order_counters()))
-        .where(orders.is_clean())
-        .select("line_no", *ORDER_FIELDS, "montant_ligne", "a_retour")
-    )
-    cleaned = materialize(Gazetteer.of(sources).harmonize(kept, "ville_livraison"))
-    log_counts("orders", audit.get)
-    return cleaned
+    columns = ["line_no", *ORDER_FIELDS, "montant_ligne", "a_retour"]
+    screened = orders.with_clean_values(orders.screen_orders(sources.open(feeds.ORDERS)))
+    staged = materialize(screened.select(*columns, "reason"))
+    log_counts("orders", tally(staged, orders.order_counters(), "rule", "n_rows"))
+    kept = staged.where(orders.is_clean()).select(*columns)
+    return Gazetteer.of(sources).harmonize(kept, "ville_livraison")
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,12 +24,11 @@ def _spellings(rows: DataFrame, column: str) -> DataFrame:
 def date_spellings(raw_orders: DataFrame) -> DataFrame:
     """Each text in the two date columns, with the format it fits and the date it gives."""
     columns = ["date_commande", "date_livraison"]
-    text = F.col("raw_value")
     return value_counts(raw_orders.fillna("", columns), columns).select(
         "column_name",
         "raw_value",
-        date_format_number(text, DATE_FORMATS).alias("format_no"),
-        parse_date(text, DATE_FORMATS).alias("parsed_date"),
+        date_format_number("raw_value", DATE_FORMATS).alias("format_no"),
+        parse_date("raw_value", DATE_FORMATS).alias("parsed_date"),
         "n_rows",
     )
 

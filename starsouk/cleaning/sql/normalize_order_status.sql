@@ -7,8 +7,9 @@ SELECT raw_value,
        CASE
            WHEN folded IN ('ok', 'done', 'oui', '1', 'validated') THEN 'livree'
            WHEN folded = 'ko' THEN 'annulee'
-           WHEN folded IN ('livree', 'en_cours', 'annulee', 'retournee', 'en_preparation', 'expedie')
-               THEN folded
+           WHEN folded IN (
+               'livree', 'en_cours', 'annulee', 'retournee', 'en_preparation', 'expedie'
+           ) THEN folded
            ELSE 'inconnu'
        END AS statut,
        (statut = 'retournee')::SMALLINT AS a_retour, n_rows

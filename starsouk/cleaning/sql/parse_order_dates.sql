@@ -21,5 +21,6 @@ WITH typed AS (
     END::DATE AS parsed_date
     FROM typed
 )
-SELECT column_name, raw_value, if(parsed_date IS NULL, NULL, shape) AS format_no, parsed_date, n_rows
+SELECT column_name, raw_value, if(parsed_date IS NULL, NULL, shape) AS format_no,
+       parsed_date, n_rows
 FROM shaped

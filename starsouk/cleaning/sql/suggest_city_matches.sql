@@ -7,7 +7,8 @@ WITH unmatched AS (
     SELECT spelling, line_no, nom_ville_standard, lower(nom_ville_standard) AS name,
            list_distinct(string_split(spelling || name, '')) AS letters,
            array_to_string(letters, '') AS wide,
-           array_to_string([chr(code::INTEGER) FOR code IN range(1, len(letters) + 1)], '') AS narrow,
+           array_to_string([chr(code::INTEGER) FOR code IN range(1, len(letters) + 1)], '')
+               AS narrow,
            levenshtein(translate(spelling, wide, narrow), translate(name, wide, narrow)) AS edits
     FROM unmatched JOIN raw_cities ON abs(length(spelling) - length(nom_ville_standard)) <= 2
 ), nearest AS (

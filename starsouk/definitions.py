@@ -16,6 +16,7 @@ _SPACE = r"[\t-\r\x{85}\p{Z}]"
 _STRIP = rf"regexp_replace(<x>, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
 _CASED = r"\p{Lu}\p{Ll}\p{Lt}"
 
+_RULE_USE = re.compile(r"@(\w+)\(([\w.]+)\)")
 _RULES = {
     "strip": _STRIP,
     "fold": f"lower({_STRIP})",
@@ -46,6 +47,11 @@ def _inputs(name: str) -> list[str]:
     return [table for table in tables if table in _texts()]
 
 
+def definition_names() -> list[str]:
+    """The names of all SQL files."""
+    return sorted(_texts())
+
+
 def definition(name: str) -> str:
     """One self-contained ``SELECT`` for a SQL file, over views named after the raw feeds."""
     graph, pending = {}, [name]
@@ -55,4 +61,4 @@ def definition(name: str) -> str:
         pending += [table for table in graph[step] if table not in graph]
     steps = (f"{step} AS (\n{_texts()[step]})" for step in TopologicalSorter(graph).static_order())
     statement = "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
-    return re.sub(r"@(\w+)\(([\w.]+)\)", lambda use: _RULES[use[1]].replace("<x>", use[2]), statement)
+    return _RULE_USE.sub(lambda use: _RULES[use[1]].replace("<x>", use[2]), statement)

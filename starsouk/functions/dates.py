@@ -10,28 +10,37 @@ from pyspark.sql import functions as F
 
 ISO_DATE = "yyyy-M-d"
 
+_MONTH_NAMES = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 _FIELD_SHAPES = {"yyyy": r"(?!0000)\d{4}", "MMM": "[A-Za-z]{3}", "M": r"\d\d?", "d": r"\d\d?"}
 
 
-def _parse_as(text: Column, date_format: str) -> Column:
-    # Spark's parser fails by throwing, so it only sees text that already has the right shape.
-    shape = re.sub("[A-Za-z]+", lambda field: _FIELD_SHAPES[field[0]], re.escape(date_format))
-    return F.when(text.rlike(rf"\A{shape}\z"), F.try_to_date(text, date_format))
+def _parse_as(column: str, date_format: str) -> Column:
+    # Text of the right shape is reordered and cast, which is several times faster than Spark's
+    # pattern parser and does not depend on the session's time zone or parser policy.
+    separator = re.search(r"\W", date_format)[0]
+    fields = date_format.split(separator)
+    shape = re.escape(separator).join(_FIELD_SHAPES[field] for field in fields)
+    first, up_to_last, last = (f"substring_index({column}, '{separator}', {n})" for n in (1, 2, -1))
+    parts = dict(zip(fields, (first, f"substring_index({up_to_last}, '{separator}', -1)", last)))
+    month = parts.get("M") or f"string(find_in_set(lower({parts['MMM']}), '{_MONTH_NAMES}'))"
+    reordered = f"concat({parts['yyyy']}, '-', {month}, '-', {parts['d']})"
+    iso = column if date_format == ISO_DATE else reordered
+    return F.expr(rf"IF({column} RLIKE r'\A{shape}\z', try_cast({iso} AS date), NULL)")
 
 
-def parse_date(text: Column, formats: Sequence[str] = (ISO_DATE,)) -> Column:
+def parse_date(column: str, formats: Sequence[str] = (ISO_DATE,)) -> Column:
     """The date under the first format that the whole text fits; nothing is trimmed or guessed.
 
-    Formats are made of ``yyyy``, ``MMM``, ``M``, ``d`` and separators.
+    A format is ``yyyy``, ``d`` and ``M`` or the English ``MMM``, in any order, with one separator.
     """
-    return F.coalesce(*[_parse_as(text, date_format) for date_format in formats])
+    return F.coalesce(*[_parse_as(column, date_format) for date_format in formats])
 
 
-def date_format_number(text: Column, formats: Sequence[str]) -> Column:
+def date_format_number(column: str, formats: Sequence[str]) -> Column:
     """The position, from 1, of the format under which :func:`parse_date` reads the text."""
     return F.coalesce(
         *[
-            F.when(_parse_as(text, date_format).isNotNull(), number)
+            F.when(_parse_as(column, date_format).isNotNull(), number)
             for number, date_format in enumerate(formats, start=1)
         ]
     )

@@ -16,7 +16,10 @@ WHITE_SPACE = (
 # A mailbox, a host name without dots and a top-level domain.
 EMAIL_PATTERN = r"\A[\p{L}\p{N}_.+-]+@[\p{L}\p{N}_-]+\.[A-Za-z]{2,}\z"
 
-_UNCASED = r"([^a-zA-Z\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}])"
+_CASED = r"a-zA-Z\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
+_UNCASED = f"([^{_CASED}])"
+# A capital sigma that only apostrophes, dots or marks part from the next letter is not final.
+_INNER_SIGMA = rf"Σ(?=[\p{{Mn}}\p{{Me}}\p{{Cf}}\p{{Lm}}\p{{Sk}}'‘’.:·]++[{_CASED}])"
 
 
 def or_blank(text: Column | str) -> Column:
@@ -45,7 +48,7 @@ def title(text: Column | str) -> Column:
     ``initcap`` starts a word only after a space, so a space is put behind every uncased
     character for the duration of the call.
     """
-    spaced = F.regexp_replace(text, _UNCASED, "$1 ")
+    spaced = F.regexp_replace(F.regexp_replace(text, _INNER_SIGMA, "σ"), _UNCASED, "$1 ")
     return F.regexp_replace(F.initcap(spaced), _UNCASED + " ", "$1")
 
 

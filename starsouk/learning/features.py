@@ -6,9 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsouk.storage.scratch import scratch_path
+
 SLOTS_PER_VALUE = 32
 MAX_SLOTS = 2**22
 MAX_ITERATIONS = 30
@@ -47,3 +49,14 @@ def fit_linear(
         **settings,
     )
     return Pipeline(stages=[hasher, model]).fit(training)
+
+
+def stored(model: PipelineModel, spark: SparkSession) -> PipelineModel:
+    """Save a model in the shared folder and load it again.
+
+    A freshly fitted classifier drags its training summary, and with it the session, into every
+    task that applies it. That fails in a session that has observed metrics.
+    """
+    path = scratch_path(spark, "model")
+    model.save(path)
+    return PipelineModel.load(path)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsouk.functions.measures import or_zero
-from starsouk.learning.features import fit_linear
+from starsouk.learning.features import fit_linear, stored
 from starsouk.model.star import Star
 from starsouk.operators.skew import find_hot_keys, with_group_totals
 from starsouk.schema import DELIVERED, RETURNED
@@ -63,7 +63,8 @@ def return_risk(star: Star, cutoff: date) -> DataFrame:
         orders = materialize(_with_track_records(orders, keys, base_rate))
         records = [f"{key}_record" for key in keys]
         model = fit_linear(LogisticRegression, orders.dropna(subset="label"), categories, records)
-        scored, probability = model.transform(orders), vector_to_array(F.col("probability"))[1]
+        scored = stored(model, orders.sparkSession).transform(orders)
+        probability = vector_to_array(F.col("probability"))[1]
     return scored.where("label IS NULL").select(
         "id_commande", "a_retour", probability.alias("p_return")
     )

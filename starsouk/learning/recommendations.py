@@ -28,7 +28,7 @@ PRIOR_PURCHASES = 4
 PAGE_SIZE = 32
 
 _WHOLE_SHOP = "*"
-_LISTS_OF_PRODUCT = f"explode(array('{_WHOLE_SHOP}', concat_ws(':', 'category', categorie))) AS list"
+_LISTS_OF_PRODUCT = f"explode(array('{_WHOLE_SHOP}', concat_ws(':', 'in', categorie))) AS list"
 
 
 def _best_seller_lists(purchases: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def _pages_to_read(purchases: DataFrame, ranking: DataFrame, suggestions: int) -
             "first",
             F.expr(f"least(last, first + count + {suggestions - 1})").alias("last"),
         )
-        .withColumn("page", F.expr(f"explode(sequence(first div {PAGE_SIZE}, last div {PAGE_SIZE}))"))
+        .selectExpr("*", f"explode(sequence(first div {PAGE_SIZE}, last div {PAGE_SIZE})) AS page")
     )
 
 

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
 log = logging.getLogger("starsouk.audit")
 
 
-def log_counts(subject: str, counts: Mapping[str, int] | DataFrame) -> None:
-    """Log named counts in one line. A frame holds one ``(name, count)`` row per rule or column."""
-    pairs = counts.collect() if isinstance(counts, DataFrame) else counts.items()
-    log.info("%s: %s", subject, ", ".join(f"{name}={count}" for name, count in pairs) or "none")
+def log_counts(subject: str, counts: DataFrame) -> None:
+    """Log, in one line, a frame that holds a ``(name, count)`` row per rule or column."""
+    listed = ", ".join(f"{name}={count}" for name, count in counts.collect())
+    log.info("%s: %s", subject, listed or "none")

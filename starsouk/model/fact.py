@@ -11,7 +11,7 @@ from starsouk.cleaning import orders
 from starsouk.cleaning.cities import Gazetteer
 from starsouk.functions.dates import date_key
 from starsouk.operators.frames import named, tally
-from starsouk.operators.numbering import number_rows
+from starsouk.operators.numbering import number_ranges
 from starsouk.schema import DELIVERY_STAMP, FACT_ORDERS, ORDER_FIELDS
 
 
@@ -59,21 +59,20 @@ def stage_orders(
     """
     rejected = F.col("reason").isNotNull()
     as_received = F.struct(*ORDER_FIELDS, *named(orders.rejection_details()))
-    screened = orders.screen_orders(raw, received).withColumn("raw", F.when(rejected, as_received))
     envelope = ["line_no", "reason", *(name for name in DELIVERY_STAMP if name in raw.columns)]
-    values = [name for name in FACT_ORDERS.columns if name != "id_fait"]
-    shaped = gazetteer.locate(with_fact_values(screened), "ville_livraison")
+    values = [name for name in FACT_ORDERS.columns if name not in ("id_fait", "id_region")]
+
+    ranges = orders.mark_duplicates(raw, received).repartitionByRange("line_no")
+    screened = orders.apply_rules(ranges).withColumn("raw", F.when(rejected, as_received))
+    shaped = with_fact_values(screened).select(*envelope, *values, "raw")
+    staged = number_ranges(shaped, ["line_no"], "id_fait", counted=~rejected, after=last_key)
 
-    accepted_first = [F.when(~rejected, F.col("line_no")).asc_nulls_last(), "line_no"]
-    staged = number_rows(
-        shaped.select(*envelope, *values, "raw"), accepted_first, "id_fait", last_key
-    )
     counters = {
         **orders.order_counters(status="statut_commande"),
         "out_of_range": F.count_if(F.col("reason") == orders.OUT_OF_RANGE),
     }
     return StagedOrders(
-        facts=staged.where(~rejected).drop("reason", "raw"),
+        facts=gazetteer.locate(staged.where(~rejected).drop("reason", "raw"), "ville_livraison"),
         rejects=staged.where(rejected).select(*envelope, "raw.*"),
         audit=tally(staged, counters, "rule", "n_rows"),
     )

@@ -19,9 +19,9 @@ from starsouk.storage.scratch import materialize
 _ROW_MASK = 2**33 - 1
 
 
-def _sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _stage_blocks(ranges: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     # Range bounds differ from one evaluation to the next, so the blocks have to be staged.
-    blocks = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    blocks = ranges.sortWithinPartitions(*order)
     place = F.monotonically_increasing_id().bitwiseAND(_ROW_MASK) + 1
     return materialize(blocks.withColumns({"_block": F.spark_partition_id(), "_place": place}))
 
@@ -37,10 +37,22 @@ def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0
 ) -> DataFrame:
     """Number rows from ``after + 1``. ``order`` must leave no ties, for repeatable numbers."""
-    blocks = _sorted_blocks(rows, order)
-    sizes = dict(blocks.groupBy("_block").count().collect())
+    return number_ranges(rows.repartitionByRange(*order), order, name, F.lit(True), after)
+
+
+def number_ranges(
+    ranges: DataFrame, order: Sequence[Column | str], name: str, counted: Column, after: int = 0
+) -> DataFrame:
+    """:func:`number_rows` for the ``counted`` rows of a frame; the others stay, unnumbered.
+
+    The frame must come from ``repartitionByRange(*order)`` by row-wise steps alone. Spark runs
+    whatever precedes a range partitioning twice, so costly expressions belong in those steps.
+    """
+    counted_first = [F.when(counted, 0).otherwise(1), *order]
+    blocks = _stage_blocks(ranges, counted_first)
+    sizes = dict(blocks.where(counted).groupBy("_block").count().collect())
     number = _sum_of_earlier_blocks(sizes, "bigint") + F.col("_place") + after
-    return blocks.withColumn(name, number).drop("_block", "_place")
+    return blocks.withColumn(name, F.when(counted, number)).drop("_block", "_place")
 
 
 def accumulate_rows(rows: DataFrame, order: Sequence[Column | str], value: str) -> DataFrame:
@@ -48,7 +60,7 @@ def accumulate_rows(rows: DataFrame, order: Sequence[Column | str], value: str)
 
     ``value`` is an integer or decimal column without nulls; ``order`` must leave no ties.
     """
-    blocks = _sorted_blocks(rows, order)
+    blocks = _stage_blocks(rows.repartitionByRange(*order), order)
     summary = blocks.groupBy("_block").agg(F.count("*"), F.sum(value).alias("subtotal"))
     total_type = dict(summary.dtypes)["subtotal"]
     per_block = summary.collect()

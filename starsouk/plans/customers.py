@@ -71,3 +71,9 @@ def merge_customer_updates(
     warehouse.upsert(
         DIM_CUSTOMER, fill_surrogate_keys(versions, "sk_client", _VERSION_KEY, last_key), label
     )
+
+
+def extract_date(warehouse: Warehouse) -> date:
+    """The run date of the extract that the stored dimension was loaded from."""
+    warehouse.require(DIM_CUSTOMER)
+    return warehouse.read(DIM_CUSTOMER).agg(F.min("date_debut_validite")).first()[0]

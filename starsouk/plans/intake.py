@@ -28,10 +28,9 @@ def take_in(warehouse: Warehouse, source_name: str, files: DataFrame, label: str
     parsed = _PARSERS[source_name](files).withColumn("source_name", F.lit(source_name))
     parsed = materialize(parsed)
     refused = deliveries.refused_files(parsed)
-    name = "path" if "path" in parsed.columns else "file_id"
-    logged = refused.select(name, "verdict").orderBy(name).take(MAX_LOGGED_FILES)
-    for file, verdict in logged:
-        log.error("Refused %s file %s: %s", source_name, file, verdict)
+    logged = refused.select("file_id", "path", "verdict").orderBy("file_id").take(MAX_LOGGED_FILES)
+    for file_id, path, verdict in logged:
+        log.error("Refused %s file %s: %s", source_name, path or file_id, verdict)
     if len(logged) == MAX_LOGGED_FILES:
         log.error("%d files were refused in all; see %s", refused.count(), REFUSED_FILES.name)
     if logged:

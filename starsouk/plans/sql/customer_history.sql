@@ -14,7 +14,8 @@ WITH changes AS (
               lag([ville, segment]) OVER (PARTITION BY id_client ORDER BY since) AS opens
     FROM changes
 ), numbered AS (
-    SELECT *, sum(opens::INTEGER) OVER (PARTITION BY id_client ORDER BY since) AS version FROM marked
+    SELECT *, sum(opens::INTEGER) OVER (PARTITION BY id_client ORDER BY since) AS version
+    FROM marked
 ), versions AS (
     SELECT id_client, version, min(sk_client) AS old_key, ville, segment,
            arg_max(email, since) AS email, min(since) AS since

@@ -16,6 +16,8 @@ WITH flagged AS (
 SELECT slice_name, count(*) FILTER (inside) AS nb_commandes,
        sum(if(inside, quantite, 0))::BIGINT AS total_articles,
        sum(if(inside, montant_ligne, 0))::DECIMAL(20, 2) AS chiffre_affaires
-FROM (SELECT *, "month" AND region AS month_region, "month" AND product AS month_product FROM flagged)
+FROM (
+    SELECT *, "month" AND region AS month_region, "month" AND product AS month_product FROM flagged
+)
 UNPIVOT (inside FOR slice_name IN (COLUMNS(* EXCLUDE (quantite, montant_ligne))))
 GROUP BY ALL

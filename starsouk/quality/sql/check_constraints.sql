@@ -11,7 +11,8 @@ WITH texts AS (
     UNION ALL
     SELECT 'clean_products', 'id_produit', column_name, cell
     FROM clean_products UNPIVOT INCLUDE NULLS (cell FOR column_name IN (
-        id_produit, nom, categorie, sous_categorie, marque, fournisseur, origine_pays, tranche_prix))
+        id_produit, nom, categorie, sous_categorie, marque, fournisseur, origine_pays,
+        tranche_prix))
     UNION ALL
     SELECT 'dim_region', 'nom_ville_standard', column_name, cell
     FROM dim_region UNPIVOT INCLUDE NULLS (cell FOR column_name IN (

@@ -17,6 +17,9 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column operation slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads and stream batches repeat the same plans; these two let them reuse compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

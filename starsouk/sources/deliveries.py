@@ -84,7 +84,7 @@ def _split_fields(line: Column) -> Column:
 
 
 def parse_csv_files(files: DataFrame, fields: Sequence[str] = ORDER_FIELDS) -> DataFrame:
-    """Judge and parse each distinct CSV file, binding ``fields`` by the file's own header.
+    """Check and parse each distinct CSV file, binding ``fields`` by the file's own header.
 
     Values are unquoted and otherwise as written; those missing from a short record are ``''``.
     A byte order mark and empty lines are skipped. Only refused files keep their ``content``.
@@ -127,7 +127,7 @@ def _is_one_json_document(text: Column) -> Column:
 def parse_json_files(
     files: DataFrame, root: str = CATALOG_ROOT, fields: Sequence[str] = PRODUCT_FIELDS
 ) -> DataFrame:
-    """Judge and parse each distinct JSON document that lists its records under ``root``.
+    """Check and parse each distinct JSON document that lists its records under ``root``.
 
     Strings are unescaped and other values become JSON text. A list element that is no object
     gives a record of nulls. Only refused files keep their ``content``.

@@ -49,6 +49,7 @@ class Feed:
 
 _LINE = {"line_no": "bigint"}
 _ARRIVAL = {"received_at": "timestamp_ntz"}
+_FILE = {"file_id": "bigint", **_ARRIVAL}
 
 ORDERS = Feed("raw_orders", {**_LINE, **_ARRIVAL}, schema.ORDER_FIELDS, ("received_at",))
 CUSTOMERS = Feed("raw_customers", _LINE, schema.CUSTOMER_FIELDS, ("canal_acquisition",))
@@ -66,7 +67,9 @@ CUSTOMER_UPDATES = Feed(
     (*schema.CUSTOMER_FIELDS, "segment"),
     ("canal_acquisition", "segment"),
 )
-CATALOG_FILES = Feed("catalog_files", {"file_id": "bigint", **_ARRIVAL}, ("content",))
-ORDER_FILES = Feed("order_files", {"file_id": "bigint", **_ARRIVAL}, ("content",))
+CATALOG_FILES = Feed("catalog_files", _FILE, ("path", "content"), ("path",))
+ORDER_FILES = Feed("order_files", _FILE, ("path", "content"), ("path",))
 
 EXTRACTS = (ORDERS, CUSTOMERS, PRODUCTS, CITIES)
+DELIVERIES = (ORDER_FILES, CATALOG_FILES)
+ALL_FEEDS = (*EXTRACTS, CITY_VARIANTS, SEASON_PERIODS, CUSTOMER_UPDATES, *DELIVERIES)

@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsouk.sources import extracts, feeds
+from starsouk.sources import deliveries, extracts, feeds
 from starsouk.sources.feeds import Feed, SourceError
 from starsouk.storage.paths import join_path, path_exists
 
@@ -37,7 +37,8 @@ class Sources:
     """The feeds under a base folder, each named ``<feed>.parquet``, ``.csv`` or ``.json``.
 
     ``paths`` gives other locations by feed name. A location may be a file or a folder of parts;
-    its extension tells the format. Each feed is opened once, when first asked for.
+    its extension tells the format. Delivered files may also lie as they came, in a folder named
+    ``<feed>``. Each feed is opened once, when first asked for.
     """
 
     def __init__(
@@ -52,6 +53,9 @@ class Sources:
         self.run_date = run_date
         self._paths = dict(paths or {})
         self._opened: dict[Feed, DataFrame] = {}
+        unknown = self._paths.keys() - {feed.name for feed in feeds.ALL_FEEDS}
+        if unknown:
+            raise SourceError(f"There are no feeds named {sorted(unknown)}")
 
     def open(self, feed: Feed) -> DataFrame:
         """A feed's rows. A missing file or a missing required column raises ``SourceError``."""
@@ -66,7 +70,9 @@ class Sources:
             if not path_exists(self.spark, path):
                 raise SourceError(f"{feed.name} is not at {path}")
             return path
-        candidates = (join_path(self.base, f"{feed.name}.{extension}") for extension in _READERS)
+        candidates = [join_path(self.base, f"{feed.name}.{extension}") for extension in _READERS]
+        if feed in feeds.DELIVERIES:
+            candidates.append(join_path(self.base, feed.name))
         return next((path for path in candidates if path_exists(self.spark, path)), None)
 
     def fingerprint(self, *of: Feed) -> str:
@@ -83,6 +89,8 @@ class Sources:
         if path is None:
             raise SourceError(f"{self.base} has no {feed.name}")
         extension = path.rpartition(".")[2].lower()
+        if feed in feeds.DELIVERIES and extension != "parquet":
+            return deliveries.read_folder(self.spark, path)
         if extension not in _READERS:
             raise SourceError(f"{path} should end in one of {list(_READERS)}")
         return _READERS[extension](self.spark, path)

@@ -40,7 +40,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
-    rows.write.parquet(path)
+    # Dictionaries cost more to build than they save on a table that is read only a few times.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     staged = _staged_in_scope.get()
     if staged is not None:
         staged.append(resolve(spark, path))

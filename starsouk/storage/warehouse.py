@@ -74,8 +74,15 @@ class Warehouse:
         writes = [write for write in self._writes(table) if write.label != without]
         return _since_last(writes, "replace", "rewrite")
 
+    def obsolete_writes(self, table: Table) -> list[Write]:
+        """The superseded and failed writes, which may be deleted once no reader is using them."""
+        live = self.live_writes(table)
+        newest = live[-1].number if live else 0
+        started = self._writes(table, complete=False)
+        return [write for write in started if write.number < newest and write not in live]
+
     def read(self, table: Table, *, hidden: bool = False, without: str | None = None) -> DataFrame:
-        """The table's rows. ``without`` lets a repeated load see the state it first started from."""
+        """The table's rows. ``without`` lets a repeated load see the state it started from."""
         writes = self.live_writes(table, without)
         rows = self._scan(table, [write for write in writes if write.mode != "upsert"])
         upserts = [write for write in writes if write.mode == "upsert"]
@@ -137,9 +144,9 @@ class Warehouse:
             raise ValueError(f"A label takes letters, digits, '_' and '-' only, not {label!r}")
         rows = table.conform(rows)
         if table.layout:
-            # A rebalance splits a dominant partition over tasks and merges the small ones.
-            by = table.layout.partition_column
-            rows = rows.hint("rebalance", by).sortWithinPartitions(by, *table.layout.sort_by)
+            order = (table.layout.partition_column, *table.layout.sort_by)
+            # The primary key lets a range end inside a dominant value, which keeps tasks even.
+            rows = rows.repartitionByRange(*order, table.primary_key).sortWithinPartitions(*order)
         started = self._writes(table, complete=False)
         number = started[-1].number + 1 if started else 1
         path = join_path(self.root, table.name, f"write={number:09d}.{mode}.{label}")

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starsouk.definitions import definition
 from starsouk.sources import feeds
 from starsouk.sources.feeds import Feed
+from starsouk.storage.table import Table
+from starsouk.storage.warehouse import Warehouse
 
 ARRIVAL = datetime(2025, 1, 16, 9)
 
@@ -155,3 +157,37 @@ def _agree(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return got == wanted
+
+
+class Crash(Exception):
+    """The failure that :class:`CrashingWarehouse` simulates."""
+
+
+class CrashingWarehouse(Warehouse):
+    """A view of a warehouse whose write to one table leaves data files but never completes."""
+
+    def __init__(self, warehouse: Warehouse, table: Table) -> None:
+        super().__init__(warehouse.spark, warehouse.root)
+        self.failing_table = table
+
+    def save(self, table: Table, rows: DataFrame, path: str) -> None:
+        if table is self.failing_table:
+            unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+            unmarked.parquet(path)
+            raise Crash(table.name)
+        super().save(table, rows, path)
+
+
+def lowest_connected(links: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """For every node in the links, the lowest node that it is connected to."""
+    parents: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while parents.setdefault(node, node) != node:
+            node = parents[node]
+        return node
+
+    for one, other in links:
+        low, high = sorted((root(one), root(other)))
+        parents[high] = low
+    return {node: root(node) for node in parents}
