@@ -34,6 +34,12 @@ def load_customers(warehouse: Warehouse, sources: Sources, label: str = "full")
     warehouse.replace(DIM_CUSTOMER, dimension, label)
 
 
+def _keep_one_row_per_id(warehouse: Warehouse) -> None:
+    """The extract can hold one id under several emails; history follows the first one loaded."""
+    accounts = first_per_key(warehouse.read(DIM_CUSTOMER), _VERSION_KEY, ["sk_client"])
+    warehouse.rewrite(DIM_CUSTOMER, accounts, "one-row-per-id")
+
+
 @staging()
 def merge_customer_updates(
     warehouse: Warehouse, updates: DataFrame, gazetteer: Gazetteer, run_date: date, label: str
@@ -46,24 +52,19 @@ def merge_customer_updates(
     """
     if label in warehouse.labels(DIM_CUSTOMER):
         return
-    fresh = materialize(clean_updates(updates, gazetteer, run_date))
-    dimension = warehouse.read(DIM_CUSTOMER)
     change_log = warehouse.read(CUSTOMER_CHANGES, without=label)
-
-    touched = fresh.select("id_client")
     if change_log.isEmpty():
-        # The extract can hold one id under several emails. History keeps the first one loaded.
-        repeated = dimension.groupBy("id_client").count().where("count > 1")
-        touched = materialize(touched.union(repeated.select("id_client")))
-
-    stored = rows_with_keys(dimension, touched, "id_client")
-    stored = materialize(first_per_key(stored, _VERSION_KEY, ["sk_client"]))
-    logged = rows_with_keys(change_log, touched, "id_client")
-    never_changed = stored.join(logged.select("id_client").distinct(), "id_client", "left_anti")
+        _keep_one_row_per_id(warehouse)
+    cleaned = clean_updates(updates, gazetteer, run_date)
+    fresh = materialize(first_per_key(cleaned, ["id_client", "change_date"], [F.desc("update_id")]))
+
+    stored = materialize(rows_with_keys(warehouse.read(DIM_CUSTOMER), fresh, "id_client"))
+    logged = rows_with_keys(change_log, fresh, "id_client").select("id_client").distinct()
+    never_changed = stored.join(logged, "id_client", "left_anti")
     starts = as_first_changes(never_changed, F.col("date_debut_validite"))
     warehouse.append(CUSTOMER_CHANGES, starts.unionByName(fresh), label)
 
-    changes = rows_with_keys(warehouse.read(CUSTOMER_CHANGES), touched, "id_client")
+    changes = rows_with_keys(warehouse.read(CUSTOMER_CHANGES), fresh, "id_client")
     versions = customer_versions(changes).join(
         stored.select(*_VERSION_KEY, "sk_client"), _VERSION_KEY, "left"
     )

@@ -16,8 +16,8 @@ from starsouk.storage.scratch import materialize
 
 OUTLIER_FACTOR = 5
 
-# Cuts the 10^10 possible prices into 10^5 buckets of 10^5 prices each.
-PRICE_BUCKET_WIDTH = 1000
+# Cuts the 10^10 possible prices into 10^6 buckets of 10^4 prices each.
+PRICE_BUCKET_WIDTH = 100
 
 
 def conflicting_copies(raw: DataFrame) -> DataFrame:

@@ -86,14 +86,16 @@ def write_csv(rows: DataFrame, feed: Feed, path: str) -> None:
 def write_json(rows: DataFrame, feed: Feed, path: str) -> None:
     """Write a feed's fields as a new folder of bounded JSON documents, in ``line_no`` order."""
     entries = F.collect_list(F.struct("place", F.struct(*feed.fields).alias("record")))
-    document = F.struct(F.sort_array(entries)["record"].alias(deliveries.CATALOG_ROOT))
-    (
-        number_rows(rows, ["line_no"], "place")
-        .groupBy(F.expr(f"(place - 1) div {RECORDS_PER_DOCUMENT}").alias("document_no"))
-        .agg(F.to_json(document, {"ignoreNullFields": "false"}).alias("value"))
-        .repartitionByRange("document_no")
-        .sortWithinPartitions("document_no")
-        .select("value")
-        .write.option("maxRecordsPerFile", 1)
-        .text(path)
-    )
+    content = F.struct(F.sort_array(entries)["record"].alias(deliveries.CATALOG_ROOT))
+    text = F.to_json(content, {"ignoreNullFields": "false"}).alias("value")
+    numbered = number_rows(rows, ["line_no"], "place")
+    if numbered.isEmpty():
+        documents = numbered.agg(text)
+    else:
+        documents = (
+            numbered.groupBy(F.expr(f"(place - 1) div {RECORDS_PER_DOCUMENT}").alias("document_no"))
+            .agg(text)
+            .repartitionByRange("document_no")
+            .sortWithinPartitions("document_no")
+        )
+    documents.select("value").write.option("maxRecordsPerFile", 1).text(path)

@@ -91,8 +91,8 @@ class Warehouse:
         return rows.selectExpr(*(table.stored_types if hidden else table.columns))
 
     def highest_key(self, table: Table) -> int:
-        """The highest primary key in the table's live files, or 0."""
-        writes = self.live_writes(table)
+        """The highest primary key written since the table was last replaced, or 0."""
+        writes = _since_last(self._writes(table), "replace")
         if not writes:
             return 0
         return self._scan(table, writes).agg(F.max(table.primary_key)).first()[0] or 0

@@ -5,7 +5,8 @@ import pytest
 from starsouk.definitions import definition_names
 from starsouk.model.calendar import date_dimension
 from starsouk.registry import all_queries
-from tests.support import assert_same_rows, sql_result
+from starsouk.sources.feeds import ALL_FEEDS
+from tests.support import assert_same_rows, rows_of, sql_result, write_feeds
 
 QUERIES = all_queries()
 
@@ -39,3 +40,22 @@ def test_query_matches_its_definition(spark, request, name, feeds):
 
 def test_calendar_matches_its_definition(spark, odd_dir):
     assert_same_rows(date_dimension(spark), sql_result(odd_dir, "dim_date"))
+
+
+@pytest.mark.parametrize(
+    ("name", "size"),
+    [
+        ("build_warehouse", 8),
+        ("check_constraints", 43),
+        ("export_warehouse_to_database", 5),
+        ("extract_sources", 37),
+        ("fact_layout_slices", 10),
+        ("fact_referential_integrity", 4),
+    ],
+)
+def test_reports_of_fixed_size_give_zeros_for_empty_feeds(spark, tmp_path, name, size):
+    folder = write_feeds(tmp_path, **{feed.name: [] for feed in ALL_FEEDS})
+    rows = rows_of(QUERIES[name](spark, folder))
+    figures = [value for row in rows if "dim_temps" not in row for value in row]
+    assert len(rows) == size
+    assert not any(value for value in figures if not isinstance(value, str))
