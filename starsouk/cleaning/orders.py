@@ -14,7 +14,6 @@ from starsouk.functions.dates import parse_date
 from starsouk.functions.numbers import fits, parse_number
 from starsouk.functions.text import or_default, recode
 from starsouk.operators.frames import evaluate_once
-from starsouk.operators.joins import rows_with_keys
 from starsouk.operators.ranking import first_per_key
 from starsouk.operators.skew import find_hot_keys, with_group_totals
 from starsouk.schema import FACT_ORDERS, ORDER_FIELDS, RETURNED, UNKNOWN_COURIER, UNKNOWN_STATUS
@@ -80,15 +79,14 @@ def screen_first_copies(raw: DataFrame) -> DataFrame:
 def mark_duplicates(raw: DataFrame, received: DataFrame | None = None) -> DataFrame:
     """Every raw row, with ``is_duplicate`` and the ``first_line_no`` of its id.
 
-    ``received`` lists the distinct ``id_commande`` of earlier loads. All rows of these are
+    ``received`` lists distinct ``id_commande`` that came in earlier loads. All rows of these are
     duplicates, without a first line.
     """
     text = raw.fillna("", ORDER_FIELDS)
     hot = find_hot_keys(text, "id_commande")
     if received is not None:
         # An id from an earlier load joins its group as a copy without a line number.
-        repeated = rows_with_keys(received.select("id_commande"), text, "id_commande")
-        text = text.unionByName(repeated, allowMissingColumns=True)
+        text = text.unionByName(received.select("id_commande"), allowMissingColumns=True)
     totals = {"first_line_no": F.min("line_no"), "_known": F.max(F.isnull("line_no"))}
     return (
         with_group_totals(text, "id_commande", totals, row_id="line_no", hot=hot)

@@ -65,7 +65,8 @@ def stage_orders(
     ranges = orders.mark_duplicates(raw, received).repartitionByRange("line_no")
     screened = orders.apply_rules(ranges).withColumn("raw", F.when(rejected, as_received))
     shaped = with_fact_values(screened).select(*envelope, *values, "raw")
-    staged = number_ranges(shaped, ["line_no"], "id_fait", counted=~rejected, after=last_key)
+    accepted_first = F.when(~rejected, F.col("line_no")).asc_nulls_last()
+    staged = number_ranges(shaped, [accepted_first], "id_fait", counted=~rejected, after=last_key)
 
     counters = {
         **orders.order_counters(status="statut_commande"),

@@ -45,11 +45,11 @@ def number_ranges(
 ) -> DataFrame:
     """:func:`number_rows` for the ``counted`` rows of a frame; the others stay, unnumbered.
 
-    The frame must come from ``repartitionByRange(*order)`` by row-wise steps alone. Spark runs
-    whatever precedes a range partitioning twice, so costly expressions belong in those steps.
+    The frame must come from ``repartitionByRange`` by row-wise steps alone. Spark runs whatever
+    precedes a range partitioning twice, so costly expressions belong in those steps. ``order``
+    must put the counted rows first, in the order of the ranges.
     """
-    counted_first = [F.when(counted, 0).otherwise(1), *order]
-    blocks = _stage_blocks(ranges, counted_first)
+    blocks = _stage_blocks(ranges, order)
     sizes = dict(blocks.where(counted).groupBy("_block").count().collect())
     number = _sum_of_earlier_blocks(sizes, "bigint") + F.col("_place") + after
     return blocks.withColumn(name, F.when(counted, number)).drop("_block", "_place")

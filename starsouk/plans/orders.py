@@ -11,7 +11,8 @@ from starsouk.cleaning import customers
 from starsouk.cleaning.cities import Gazetteer
 from starsouk.cleaning.orders import DUPLICATE
 from starsouk.logs import log_counts
-from starsouk.model.fact import stage_orders
+from starsouk.model.fact import StagedOrders, stage_orders
+from starsouk.operators.joins import rows_with_keys
 from starsouk.operators.numbering import number_rows
 from starsouk.operators.skew import lookup
 from starsouk.plans.intake import take_in
@@ -25,37 +26,58 @@ from starsouk.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-@staging()
-def load_fact(warehouse: Warehouse, sources: Sources, label: str = "full") -> None:
-    """Replace the fact, and the table of rejected rows, by those of the whole order feed."""
+def stage_fact(sources: Sources) -> StagedOrders:
+    """Clean the whole order feed and log the rows per rule, storing nothing yet."""
     staged = stage_orders(sources.open(feeds.ORDERS), Gazetteer.of(sources))
     log_counts("orders", staged.audit)
+    return staged
+
+
+def store_fact(warehouse: Warehouse, staged: StagedOrders, label: str) -> None:
+    """Replace the fact, and the table of rejected rows, by staged orders."""
     warehouse.replace(REJECTED_ORDERS, staged.rejects, label)
     warehouse.replace(FACT_ORDERS, staged.facts, label)
 
 
-def _received_ids(warehouse: Warehouse, label: str) -> DataFrame:
+@staging()
+def load_fact(warehouse: Warehouse, sources: Sources, label: str = "full") -> None:
+    """Replace the fact by that of the whole order feed."""
+    store_fact(warehouse, stage_fact(sources), label)
+
+
+def _stored_ids(warehouse: Warehouse, without: str) -> DataFrame:
     # The first copy of every order ever received is either in the fact or among the rejects.
-    rejects = warehouse.read(REJECTED_ORDERS, without=label).where(F.col("reason") != DUPLICATE)
-    return warehouse.read(FACT_ORDERS).select("id_commande").union(rejects.select("id_commande"))
+    fact, rejects = (warehouse.read(t, without=without) for t in (FACT_ORDERS, REJECTED_ORDERS))
+    first_copies = rejects.where(F.col("reason") != DUPLICATE)
+    return fact.select("id_commande").union(first_copies.select("id_commande"))
 
 
 @staging()
 def append_orders(
-    warehouse: Warehouse, raw: DataFrame, gazetteer: Gazetteer, load_no: int, channel: str = "load"
+    warehouse: Warehouse,
+    raw: DataFrame,
+    gazetteer: Gazetteer,
+    load_no: int,
+    channel: str = "load",
+    remembered: DataFrame | None = None,
 ) -> None:
     """Clean one arrival of orders and append those whose id no earlier load has received.
 
     ``channel`` and ``load_no`` name the load. The fact is written last, so a load that broke off
-    is finished by running it again, and one that finished is skipped.
+    is finished by running it again, and one that finished is skipped. A channel that knows which
+    of these ids it has delivered before passes them as ``remembered``, and its earlier loads are
+    then not searched.
     """
     label = f"{channel}-{load_no}"
     if label in warehouse.labels(FACT_ORDERS):
         log.warning("%s is already in %s and is skipped", label, FACT_ORDERS.name)
         return
-    staged = stage_orders(
-        raw, gazetteer, _received_ids(warehouse, label), warehouse.highest_key(FACT_ORDERS)
-    )
+    stored = _stored_ids(warehouse, without=label if remembered is None else f"{channel}-*")
+    received = rows_with_keys(stored, raw.fillna(""), "id_commande")
+    if remembered is not None:
+        received = received.union(remembered)
+
+    staged = stage_orders(raw, gazetteer, received, warehouse.highest_key(FACT_ORDERS))
     log_counts(f"orders of {label}", staged.audit)
     warehouse.append(REJECTED_ORDERS, staged.rejects, label)
     warehouse.append(FACT_ORDERS, staged.facts.withColumn("load_no", F.lit(load_no)), label)

@@ -15,7 +15,6 @@ from starsouk import schema
 from starsouk.cleaning.cities import Gazetteer
 from starsouk.functions.measures import money, total
 from starsouk.model import slices
-from starsouk.model.fact import stage_orders
 from starsouk.operators.frames import union_all
 from starsouk.plans import build, customers, export, marts, orders, products
 from starsouk.sources import feeds
@@ -136,7 +135,7 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     is_early = F.col("received_at") < LOAD_CUTOFFS[-1]
     snapshots = []
     with staging():
-        facts = stage_orders(sources.open(feeds.ORDERS), Gazetteer.of(sources)).facts
+        facts = orders.stage_fact(sources).facts
         for stage, arrived in (("created", is_early), ("stale", ~is_early)):
             warehouse.append(schema.FACT_ORDERS, facts.where(arrived), stage)
             marts.create_marts(warehouse)

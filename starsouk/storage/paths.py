@@ -6,6 +6,8 @@ import re
 
 from pyspark.sql import SparkSession
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 def join_path(base: str, *parts: str) -> str:
     """Join parts to a path or URI."""
@@ -14,7 +16,7 @@ def join_path(base: str, *parts: str) -> str:
 
 def resolve(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system that serves a path, and the path in Hadoop's form."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, _HADOOP_PATH)(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -30,3 +32,12 @@ def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     file_system, hadoop_path = resolve(spark, join_path(literal, pattern))
     found = file_system.globStatus(hadoop_path) or []
     return sorted(status.getPath().toString() for status in found)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that does not exist yet."""
+    file_system, source_path = resolve(spark, source)
+    _, target_path = resolve(spark, target)
+    file_system.mkdirs(target_path.getParent())
+    if not file_system.rename(source_path, target_path):
+        raise OSError(f"Could not move {source} to {target}")

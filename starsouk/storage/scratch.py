@@ -32,13 +32,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return join_path(_scratch_root(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute a frame once and read it back, cutting its lineage.
 
     Unlike a checkpoint, a Parquet table lets each later pass read only the columns it needs,
-    and tells Spark its true size.
+    and tells Spark its true size. It is read by ``spark``, by default the frame's own session.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_path(spark, "stage")
     # Dictionaries cost more to build than they save on a table that is read only a few times.
     rows.write.option("parquet.enable.dictionary", False).parquet(path)

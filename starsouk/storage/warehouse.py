@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import re
+from fnmatch import fnmatchcase
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -69,9 +70,9 @@ class Warehouse:
         """The labels of the table's last replacement and of the writes completed since."""
         return [write.label for write in _since_last(self._writes(table), "replace")]
 
-    def live_writes(self, table: Table, without: str | None = None) -> list[Write]:
-        """The writes that make up the table now, or would without those of one label."""
-        writes = [write for write in self._writes(table) if write.label != without]
+    def live_writes(self, table: Table, without: str = "") -> list[Write]:
+        """The writes that make up the table now, less those whose label matches a glob."""
+        writes = [write for write in self._writes(table) if not fnmatchcase(write.label, without)]
         return _since_last(writes, "replace", "rewrite")
 
     def obsolete_writes(self, table: Table) -> list[Write]:
@@ -81,7 +82,7 @@ class Warehouse:
         started = self._writes(table, complete=False)
         return [write for write in started if write.number < newest and write not in live]
 
-    def read(self, table: Table, *, hidden: bool = False, without: str | None = None) -> DataFrame:
+    def read(self, table: Table, *, hidden: bool = False, without: str = "") -> DataFrame:
         """The table's rows. ``without`` lets a repeated load see the state it started from."""
         writes = self.live_writes(table, without)
         rows = self._scan(table, [write for write in writes if write.mode != "upsert"])
@@ -93,9 +94,12 @@ class Warehouse:
     def highest_key(self, table: Table) -> int:
         """The highest primary key written since the table was last replaced, or 0."""
         writes = _since_last(self._writes(table), "replace")
-        if not writes:
-            return 0
-        return self._scan(table, writes).agg(F.max(table.primary_key)).first()[0] or 0
+        key, highest = F.col(table.primary_key), 0
+        # The newest write usually has it, and Parquet statistics then rule out all older files.
+        for part in filter(None, (writes[-1:], writes[:-1])):
+            higher = self._scan(table, part).where(key > highest).agg(F.max(key))
+            highest = higher.first()[0] or highest
+        return highest
 
     def replace(self, table: Table, rows: DataFrame, label: str = "full") -> None:
         """Make ``rows`` the whole table."""

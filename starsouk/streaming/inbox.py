@@ -3,43 +3,94 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starsouk.operators.frames import union_all
+from starsouk.session import default_settings, run_together
 from starsouk.sources.feeds import Feed
-from starsouk.storage.paths import join_path
-from starsouk.storage.scratch import scratch_path
+from starsouk.storage.paths import join_path, move
+from starsouk.storage.scratch import materialize, scratch_path, staging
 from starsouk.storage.warehouse import Warehouse
 
 REPLAY_BATCHES = 3
 
+# State lives on disk, not on the heap, and only each batch's changes go to the checkpoint.
+# A session's own choice of these settings takes precedence.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def watch(
+
+def arrivals(spark: SparkSession, feed: Feed, inbox: str) -> DataFrame:
+    """The stream of a feed's rows from the files under a folder."""
+    return spark.readStream.schema(feed.ddl).option("recursiveFileLookup", True).parquet(inbox)
+
+
+def for_each_batch(
     warehouse: Warehouse,
-    feed: Feed,
-    inbox: str,
+    stream: DataFrame,
     job_name: str,
     apply_batch: Callable[[DataFrame, int], None],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Start handing the inbox's new files to ``apply_batch``, with the number of the batch.
+    """Start handing a stream's batches to ``apply_batch``, each with its number.
 
     Progress is saved in the warehouse under ``job_name``. After a crash Spark repeats the last
     batch under the same number, by which the jobs label their writes. Without an ``interval``,
     such as ``"5 minutes"``, the stream stops once it has read what is there.
     """
-    reader = warehouse.spark.readStream.schema(feed.ddl).option("recursiveFileLookup", True)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        reader.parquet(inbox)
-        .writeStream.foreachBatch(apply_batch)
+    writer = (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(apply_batch)
         .option("checkpointLocation", join_path(warehouse.root, "_streams", job_name))
         .trigger(**trigger)
-        .start()
     )
+    with default_settings(warehouse.spark, STATE_SETTINGS):
+        return writer.start()
+
+
+def for_each_order_batch(
+    warehouse: Warehouse,
+    orders: DataFrame,
+    job_name: str,
+    apply_batch: Callable[[DataFrame, DataFrame, int], None],
+    interval: str | None = None,
+) -> StreamingQuery:
+    """:func:`for_each_batch` for orders; each batch comes with those of its ids seen before.
+
+    A copy is a duplicate however long ago the first one came, so no watermark applies. The state
+    is one count per id: an id is old if it has been counted more often than the batch holds it.
+    Unlike ``dropDuplicates``, counting shrinks a dominant id before the shuffle and leaves the
+    choice of the first copy to the job.
+    """
+    rows = orders.fillna("", ["id_commande"])
+    counts = rows.groupBy("id_commande").agg(F.count("*").alias("copies"))
+
+    @staging()
+    def split(batch: DataFrame, number: int) -> None:
+        staged = materialize(batch, warehouse.spark)
+        is_old = (F.max("copies") > F.count("line_no")).alias("is_old")
+        old = staged.groupBy("id_commande").agg(is_old).where("is_old").drop("is_old")
+        apply_batch(staged.where("copies IS NULL").drop("copies"), old, number)
+
+    return for_each_batch(warehouse, union_all([rows, counts]), job_name, split, interval)
+
+
+def _consecutive_parts(rows: DataFrame, position: str, count: int) -> list[DataFrame]:
+    shares = [part / count for part in range(count + 1)]
+    quantiles = rows.agg(F.percentile_approx(position, shares).cast("array<string>")).first()[0]
+    cuts = [F.lit(cut).cast(rows.schema[position].dataType) for cut in (quantiles or [])[1:-1]]
+    passed = [F.lit(True), *(F.col(position) > cut for cut in cuts), F.lit(False)]
+    return [rows.where(is_due & ~is_later) for is_due, is_later in pairwise(passed)]
 
 
 def replay(
@@ -50,14 +101,15 @@ def replay(
 ) -> None:
     """Backfill: pass a stored feed through a streaming job, unchanged and in ``position`` order.
 
-    The feed is cut into consecutive parts of about equal size. Each is added to a new inbox, on
+    The feed is cut into consecutive parts of about equal size. Each is moved into a new inbox, on
     which ``start`` then runs the job from its saved progress until it has caught up.
     """
-    inbox = scratch_path(rows.sparkSession, "inbox")
-    shares = [part / batches for part in range(batches + 1)]
-    quantiles = rows.agg(F.percentile_approx(position, shares).cast("array<string>")).first()[0]
-    cuts = [F.lit(cut).cast(rows.schema[position].dataType) for cut in (quantiles or [])[1:-1]]
-    passed = [F.lit(True), *(F.col(position) > cut for cut in cuts), F.lit(False)]
-    for part, (is_due, is_later) in enumerate(pairwise(passed)):
-        rows.where(is_due & ~is_later).write.parquet(join_path(inbox, f"part-{part}"))
+    spark = rows.sparkSession
+    waiting, inbox = scratch_path(spark, "waiting"), scratch_path(spark, "inbox")
+    parts = {str(n): part for n, part in enumerate(_consecutive_parts(rows, position, batches))}
+    run_together(
+        spark, [partial(part.write.parquet, join_path(waiting, n)) for n, part in parts.items()]
+    )
+    for n in parts:
+        move(spark, join_path(waiting, n), join_path(inbox, n))
         start(inbox).awaitTermination()

@@ -1,13 +1,14 @@
 """Figures kept current from the order stream, without a stored fact.
 
-A copy of an order is a duplicate however long ago the first one came, and an order counts however
-late it is, so no watermark can bound what has to be remembered. Each summary therefore keeps a
-narrow Parquet journal of what it has read, and adds each batch's increments to its last totals.
+An order counts under its own date however late it arrives. Each batch is reduced to increments,
+which are added to the last stored totals.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from starsouk.sources import feeds
 from starsouk.storage.scratch import materialize, staging
 from starsouk.storage.table import Table
 from starsouk.storage.warehouse import Warehouse
-from starsouk.streaming.inbox import watch
+from starsouk.streaming.inbox import arrivals, for_each_order_batch
 
 DAYS_UNTIL_CLOSED = 7
 
@@ -71,18 +72,20 @@ ORDER_QUALITY = Table(
     },
 )
 
-_IS_COUNTED = f"reason IS NULL AND {IN_CALENDAR}"
+# The customers already counted in each row of the streamed monthly mart.
+MONTHLY_CUSTOMERS = Table(
+    "monthly_customers",
+    {**{name: MONTHLY_MART.columns[name] for name in MONTH_COLUMNS}, "id_client": "string"},
+)
 
 
 class OrderSummary(ABC):
     """A stored ``table`` of additive figures per ``keys``, fed by the order stream.
 
-    The table is written last in each batch, so a batch that it has is complete, and a repeated
-    one that it lacks starts again from the journal as it was.
+    The table is written last in each batch, so a batch that it has is complete.
     """
 
     table: Table
-    journal: Table
     keys: tuple[str, ...]
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -90,41 +93,28 @@ class OrderSummary(ABC):
 
     def start(self, inbox: str, interval: str | None = None) -> StreamingQuery:
         """Follow an inbox of order files, from where the last run stopped."""
-        name = self.table.name
-        return watch(self.warehouse, feeds.ORDERS, inbox, name, self.apply_batch, interval)
+        raw = arrivals(self.warehouse.spark, feeds.ORDERS, inbox)
+        return for_each_order_batch(self.warehouse, raw, self.table.name, self.add_batch, interval)
 
     @staging()
-    def apply_batch(self, batch: DataFrame, number: int) -> None:
+    def add_batch(self, batch: DataFrame, old_ids: DataFrame, number: int) -> None:
         """Add one batch of raw orders to the stored figures, once."""
         label = f"stream-{number}"
         if label in self.warehouse.labels(self.table):
             return
-        earlier = self.warehouse.read(self.journal, without=label)
-        fresh = materialize(self.describe(with_fact_values(orders.screen_orders(batch, earlier))))
-        first_copies = fresh.where(~F.col("reason").eqNullSafe(orders.DUPLICATE))
-        self.warehouse.append(self.journal, first_copies, label)
-        self.set_aside(fresh, label)
-
-        increments = self.increments(fresh, earlier)
+        increments = self.increments(orders.screen_orders(batch, old_ids), label)
         totals = (
             self.warehouse.read(self.table)
             .select(*increments.columns)
             .unionByName(increments)
             .groupBy(*self.keys)
-            .agg(*[F.sum(name).alias(name) for name in increments.drop(*self.keys).columns])
+            .agg(*[F.sum(name).alias(name) for name in increments.columns if name not in self.keys])
         )
         self.warehouse.replace(self.table, self.finish(totals), label)
 
     @abstractmethod
-    def describe(self, screened: DataFrame) -> DataFrame:
-        """Every row of a batch, cut down to ``id_commande``, ``reason`` and what else is needed."""
-
-    @abstractmethod
-    def increments(self, fresh: DataFrame, earlier: DataFrame) -> DataFrame:
-        """What the described rows add per key, given the journal of earlier batches."""
-
-    def set_aside(self, fresh: DataFrame, label: str) -> None:
-        """Store any rows that deserve a table of their own."""
+    def increments(self, screened: DataFrame, label: str) -> DataFrame:
+        """What a screened batch adds per key. Side tables are appended to under ``label``."""
 
     def finish(self, totals: DataFrame) -> DataFrame:
         """Add the figures that follow from the totals."""
@@ -135,45 +125,33 @@ class MonthlyPerformance(OrderSummary):
     """The monthly mart, with exact active customers and past months restated for late orders."""
 
     table = Table("live_perf_mensuelle", MONTHLY_MART.columns)
-    journal = Table(
-        "live_perf_mensuelle_journal",
-        {
-            "id_commande": "string",
-            "id_client": "string",
-            **{name: MONTHLY_MART.columns[name] for name in MONTH_COLUMNS},
-        },
-    )
     keys = MONTH_COLUMNS
 
-    def describe(self, screened: DataFrame) -> DataFrame:
-        calendar = broadcast_if_small(date_dimension(self.warehouse.spark))
-        return (
-            screened.withColumn("id_temps", F.expr("IF(reason IS NULL, id_temps, NULL)"))
-            .join(calendar, "id_temps", "left")
-            .select("id_commande", "reason", "id_client", *self.keys, "montant_ligne", "a_retour")
-        )
-
-    def increments(self, fresh: DataFrame, earlier: DataFrame) -> DataFrame:
-        visit = [*self.keys, "id_client"]
-        counted = fresh.where("annee IS NOT NULL")
-        seen = rows_with_keys(earlier, counted, *visit).selectExpr(*visit, "true AS seen")
-        return (
-            union_all([counted, seen])
+    def increments(self, screened: DataFrame, label: str) -> DataFrame:
+        visit = list(MONTHLY_CUSTOMERS.columns)
+        visits = materialize(
+            with_fact_values(screened.where("reason IS NULL"))
+            .join(broadcast_if_small(date_dimension(self.warehouse.spark)), "id_temps")
             .groupBy(*visit)
             .agg(
-                F.count("montant_ligne").alias("orders"),
-                F.sum("montant_ligne").alias("revenue"),
-                F.sum("a_retour").alias("returns"),
-                F.max("seen").alias("seen"),
-            )
-            .groupBy(*self.keys)
-            .agg(
-                total("orders").alias("nb_commandes"),
-                F.count_if(F.isnull("seen")).alias("nb_clients_actifs"),
-                money("revenue").alias("chiffre_affaires"),
-                total("returns").alias("nb_retours"),
+                F.count("*").alias("nb_commandes"),
+                money("montant_ligne").alias("chiffre_affaires"),
+                total("a_retour").alias("nb_retours"),
             )
         )
+        counted = rows_with_keys(self._counted_before(visits, label), visits, *visit)
+        newcomers = materialize(visits.select(*visit).join(counted, visit, "left_anti"))
+        self.warehouse.append(MONTHLY_CUSTOMERS, newcomers.sortWithinPartitions(*self.keys), label)
+        return union_all(
+            [visits.drop("id_client"), newcomers.selectExpr(*self.keys, "1 AS nb_clients_actifs")]
+        )
+
+    def _counted_before(self, visits: DataFrame, label: str) -> DataFrame:
+        """The stored customers, skipping the files of months that the batch does not touch."""
+        years = visits.groupBy("annee").agg(F.collect_set("mois")).collect()
+        touched = [(F.col("annee") == year) & F.col("mois").isin(months) for year, months in years]
+        stored = self.warehouse.read(MONTHLY_CUSTOMERS, without=label)
+        return stored.where(reduce(or_, touched, F.lit(False)))
 
     def finish(self, totals: DataFrame) -> DataFrame:
         return finish_mart(totals, self.table)
@@ -183,33 +161,24 @@ class DailyCitySales(OrderSummary):
     """Sales per day and city. Orders that arrive after their day has closed are counted apart."""
 
     table = DAILY_CITY_SALES
-    journal = Table("daily_city_sales_journal", {"id_commande": "string"})
     keys = ("id_temps", "id_region")
 
     def __init__(self, warehouse: Warehouse, gazetteer: Gazetteer) -> None:
         super().__init__(warehouse)
         self.gazetteer = gazetteer
 
-    def describe(self, screened: DataFrame) -> DataFrame:
+    def increments(self, screened: DataFrame, label: str) -> DataFrame:
+        accepted = with_fact_values(screened.where("reason IS NULL")).where(IN_CALENDAR)
+        located = self.gazetteer.locate(accepted, "ville_livraison")
+        facts = materialize(located.select(*LATE_ORDERS.columns, "order_date"))
         is_late = F.datediff("received_at", "order_date") > DAYS_UNTIL_CLOSED
-        located = self.gazetteer.locate(screened, "ville_livraison")
-        return located.select(*LATE_ORDERS.columns, "reason", is_late.alias("is_late"))
-
-    def set_aside(self, fresh: DataFrame, label: str) -> None:
-        self.warehouse.append(LATE_ORDERS, fresh.where(_IS_COUNTED).where("is_late"), label)
-
-    def increments(self, fresh: DataFrame, earlier: DataFrame) -> DataFrame:
-        is_late = F.col("is_late")
-        return (
-            fresh.where(_IS_COUNTED)
-            .groupBy(*self.keys)
-            .agg(
-                F.count_if(~is_late).alias("nb_commandes"),
-                money("montant_ligne", ~is_late).alias("chiffre_affaires"),
-                total("a_retour", ~is_late).alias("nb_retours"),
-                F.count_if(is_late).alias("late_orders"),
-                money("montant_ligne", is_late).alias("late_revenue"),
-            )
+        self.warehouse.append(LATE_ORDERS, facts.where(is_late), label)
+        return facts.groupBy(*self.keys).agg(
+            F.count_if(~is_late).alias("nb_commandes"),
+            money("montant_ligne", ~is_late).alias("chiffre_affaires"),
+            total("a_retour", ~is_late).alias("nb_retours"),
+            F.count_if(is_late).alias("late_orders"),
+            money("montant_ligne", is_late).alias("late_revenue"),
         )
 
 
@@ -217,15 +186,11 @@ class OrderQuality(OrderSummary):
     """Rows received and rejected per day of arrival and rule."""
 
     table = ORDER_QUALITY
-    journal = Table("order_quality_journal", {"id_commande": "string"})
     keys = ("arrival_day",)
 
-    def describe(self, screened: DataFrame) -> DataFrame:
-        return screened.selectExpr("id_commande", "reason", "date(received_at) AS arrival_day")
-
-    def increments(self, fresh: DataFrame, earlier: DataFrame) -> DataFrame:
+    def increments(self, screened: DataFrame, label: str) -> DataFrame:
         reason = F.col("reason")
-        return fresh.groupBy(*self.keys).agg(
+        return screened.groupBy(F.to_date("received_at").alias("arrival_day")).agg(
             F.count("*").alias("rows_in"),
             *[F.count_if(reason == rule).alias(name) for name, rule in REJECTION_COUNTERS.items()],
             F.count_if(reason.isNull()).alias("rows_out"),

@@ -13,7 +13,7 @@ from starsouk.plans.orders import append_orders
 from starsouk.plans.products import upsert_catalog
 from starsouk.sources import feeds
 from starsouk.storage.warehouse import Warehouse
-from starsouk.streaming.inbox import watch
+from starsouk.streaming.inbox import arrivals, for_each_batch, for_each_order_batch
 
 
 def ingest_orders(
@@ -21,10 +21,11 @@ def ingest_orders(
 ) -> StreamingQuery:
     """Append arriving orders to the fact. The first copy of an id to arrive decides."""
 
-    def apply_batch(batch: DataFrame, number: int) -> None:
-        append_orders(warehouse, batch, gazetteer, number, channel="stream")
+    def apply_batch(batch: DataFrame, old_ids: DataFrame, number: int) -> None:
+        append_orders(warehouse, batch, gazetteer, number, channel="stream", remembered=old_ids)
 
-    return watch(warehouse, feeds.ORDERS, inbox, "orders", apply_batch, interval)
+    orders = arrivals(warehouse.spark, feeds.ORDERS, inbox)
+    return for_each_order_batch(warehouse, orders, "orders", apply_batch, interval)
 
 
 def ingest_customer_updates(
@@ -39,7 +40,8 @@ def ingest_customer_updates(
     def apply_batch(batch: DataFrame, number: int) -> None:
         merge_customer_updates(warehouse, batch, gazetteer, run_date, f"stream-{number}")
 
-    return watch(warehouse, feeds.CUSTOMER_UPDATES, inbox, "customers", apply_batch, interval)
+    updates = arrivals(warehouse.spark, feeds.CUSTOMER_UPDATES, inbox)
+    return for_each_batch(warehouse, updates, "customers", apply_batch, interval)
 
 
 def ingest_catalog(warehouse: Warehouse, inbox: str, interval: str | None = None) -> StreamingQuery:
@@ -48,4 +50,5 @@ def ingest_catalog(warehouse: Warehouse, inbox: str, interval: str | None = None
     def apply_batch(batch: DataFrame, number: int) -> None:
         upsert_catalog(warehouse, batch, f"stream-{number}")
 
-    return watch(warehouse, feeds.CATALOG_FILES, inbox, "catalog", apply_batch, interval)
+    files = arrivals(warehouse.spark, feeds.CATALOG_FILES, inbox)
+    return for_each_batch(warehouse, files, "catalog", apply_batch, interval)

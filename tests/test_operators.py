@@ -77,7 +77,7 @@ def test_numbers_follow_the_order_without_gaps(skewed):
 def test_uncounted_rows_stay_unnumbered(spark):
     ranges = spark.range(1000).repartitionByRange("id")
     is_counted = F.expr("id >= 500 AND id % 2 = 0")
-    numbered = dict(number_ranges(ranges, ["id"], "n", is_counted).collect())
+    numbered = dict(number_ranges(ranges, [~is_counted, "id"], "n", is_counted).collect())
     assert numbered == dict.fromkeys(range(1000)) | {498 + 2 * n: n for n in range(1, 251)}
 
 

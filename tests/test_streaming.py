@@ -4,10 +4,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starsouk.plans.orders import append_orders
+from starsouk.schema import FACT_ORDERS, REJECTED_ORDERS
 from starsouk.sources import feeds
 from starsouk.streaming import summaries
-from starsouk.streaming.inbox import replay, watch
+from starsouk.streaming.inbox import arrivals, for_each_batch, replay
 from starsouk.streaming.queries import stream_catalog_upsert, stream_customer_history
+from starsouk.streaming.tables import ingest_orders
+from tests.odd_rows import each
 from tests.support import (
     CrashingWarehouse,
     assert_same_rows,
@@ -60,10 +64,12 @@ def test_a_replay_is_three_consecutive_batches(spark, warehouse):
     batches = {}
 
     def remember(batch, number):
-        batches[number] = [line_no for line_no, in rows_of(batch, "line_no")]
+        batches[number] = [line_no for (line_no,) in rows_of(batch, "line_no")]
 
-    rows = feed_frame(spark, feeds.ORDERS, [{}] * 9)
-    replay(rows, "line_no", lambda inbox: watch(warehouse, feeds.ORDERS, inbox, "job", remember))
+    def start(inbox):
+        return for_each_batch(warehouse, arrivals(spark, feeds.ORDERS, inbox), "job", remember)
+
+    replay(feed_frame(spark, feeds.ORDERS, [{}] * 9), "line_no", start)
     assert batches == {0: [1, 2, 3], 1: [4, 5, 6], 2: [7, 8, 9]}
 
 
@@ -88,6 +94,24 @@ def test_a_batch_that_crashed_half_way_counts_once(warehouse, inbox):
     assert catch_up(warehouse) == [(1, 3, 2), (2, 1, 1)]
 
 
+def test_the_fact_stream_resumes_and_knows_batch_loads(spark, warehouse, gazetteer, inbox):
+    def catch_up(target):
+        ingest_orders(target, str(inbox), gazetteer).awaitTermination()
+
+    loaded = feed_frame(spark, feeds.ORDERS, each("id_commande", "A"))
+    append_orders(warehouse, loaded, gazetteer, 1)
+    deliver(inbox, *each("id_commande", "A", "B"), {"id_commande": None, "quantite": "0"})
+    catch_up(warehouse)
+    deliver(inbox, *each("id_commande", "", "B", "A", "C", "C"))
+    with pytest.raises(StreamingQueryException):
+        catch_up(CrashingWarehouse(warehouse, FACT_ORDERS))
+    catch_up(warehouse)
+
+    stored = rows_of(warehouse.read(FACT_ORDERS), "id_fait", "id_commande")
+    assert stored == [(1, "A"), (2, "B"), (3, "C")]
+    assert warehouse.read(REJECTED_ORDERS).count() == 6
+
+
 def test_a_running_stream_sets_late_orders_aside(spark, warehouse, gazetteer, inbox):
     summary = summaries.DailyCitySales(warehouse, gazetteer)
     rows = [{"date_commande": "2025-01-09"}, {"date_commande": "2025-01-08"}]
@@ -97,7 +121,8 @@ def test_a_running_stream_sets_late_orders_aside(spark, warehouse, gazetteer, in
         query.processAllAvailable()
     finally:
         query.stop()
-    summary.apply_batch(feed_frame(spark, feeds.ORDERS, rows), 0)
+    replayed = feed_frame(spark, feeds.ORDERS, rows)
+    summary.add_batch(replayed, replayed.limit(0), 0)
 
     assert rows_of(warehouse.read(summaries.LATE_ORDERS), "id_commande") == [("O2",)]
     figures = rows_of(warehouse.read(summary.table), "id_temps", "nb_commandes", "late_orders")
