@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsouk.functions.numbers import parse_whole_number
 from starsouk.functions.text import fold, or_blank, tidy
 from starsouk.operators.frames import union_all
-from starsouk.operators.joins import broadcast_if_small, is_small
-from starsouk.operators.numbering import number_rows
+from starsouk.operators.joins import broadcast_if_small
+from starsouk.operators.numbering import number_list
 from starsouk.schema import DIM_REGION, UNKNOWN_PLACE, UNKNOWN_REGION, UNKNOWN_REGION_KEY
 from starsouk.sources import feeds
 from starsouk.sources.locations import Sources
@@ -124,10 +124,7 @@ class Gazetteer:
 
 def region_dimension(cities: DataFrame) -> DataFrame:
     """One row per city, numbered in file order; unreadable populations and postcodes are 0."""
-    if is_small(cities):
-        numbered = cities.withColumn("id_region", F.row_number().over(Window.orderBy("line_no")))
-    else:
-        numbered = number_rows(cities, ["line_no"], "id_region")
+    numbered = number_list(cities, "line_no", "id_region")
     return numbered.withColumns(
         {
             "id_region": F.col("id_region").cast("int"),

@@ -116,6 +116,12 @@ def _export(run: Run) -> None:
     export.export_totals(run.warehouse, database).show(truncate=False)
 
 
+def _compact(run: Run) -> None:
+    """Merge the files of each star table's incremental loads into one write."""
+    for table in schema.STAR_TABLES:
+        run.warehouse.compact(table)
+
+
 def _obsolete(run: Run) -> None:
     """List the folders of superseded and failed writes to the star and the marts."""
     for table in build.BUILT_TABLES:
@@ -198,6 +204,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_rekey_orders, job)
     command(_refresh_marts, target)
     command(_publish, target).add_argument("--namespace", required=True)
+    command(_compact, target)
     command(_obsolete, target)
 
     exporting = command(_export, target)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from starsouk.storage.scratch import scratch_path
 
 SLOTS_PER_VALUE = 32
-MAX_SLOTS = 2**22
+MAX_SLOTS = 2**20
 MAX_ITERATIONS = 30
+GRADIENTS_PER_MERGE = 16
 
 # The ridge penalty, as the number of rows of evidence that a value needs to get half its effect.
 PRIOR_ROWS = 1.0
@@ -41,14 +43,16 @@ def fit_linear(
         categoricalCols=list(categories),
         outputCol="features",
     )
+    cores = training.sparkSession.sparkContext.defaultParallelism
     model = estimator(
         weightCol="weight",
         regParam=PRIOR_ROWS / total_weight,
         standardization=False,
         maxIter=MAX_ITERATIONS,
+        aggregationDepth=max(2, math.ceil(math.log(cores, GRADIENTS_PER_MERGE))),
         **settings,
     )
-    return Pipeline(stages=[hasher, model]).fit(training)
+    return Pipeline(stages=[hasher, model]).fit(training.coalesce(cores))
 
 
 def stored(model: PipelineModel, spark: SparkSession) -> PipelineModel:

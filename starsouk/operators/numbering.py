@@ -6,7 +6,7 @@ enough to turn positions within blocks into positions in the table.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from decimal import Decimal
 from itertools import accumulate
 
@@ -18,6 +18,8 @@ from starsouk.storage.scratch import materialize
 # ``monotonically_increasing_id`` counts a partition's rows in its low 33 bits.
 _ROW_MASK = 2**33 - 1
 
+SHORT_LIST_ROWS = 5000
+
 
 def _stage_blocks(ranges: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     # Range bounds differ from one evaluation to the next, so the blocks have to be staged.
@@ -26,11 +28,14 @@ def _stage_blocks(ranges: DataFrame, order: Sequence[Column | str]) -> DataFrame
     return materialize(blocks.withColumns({"_block": F.spark_partition_id(), "_place": place}))
 
 
+def _array_literal(values: Iterable[int | Decimal], sql_type: str) -> Column:
+    return F.split(F.lit(",".join(map(str, values))), ",").try_cast(f"array<{sql_type}>")
+
+
 def _sum_of_earlier_blocks(subtotals: Mapping[int, int | Decimal], sql_type: str) -> Column:
     blocks = range(max(subtotals, default=0))
     offsets = accumulate((subtotals.get(block, 0) for block in blocks), initial=0)
-    listed = F.split(F.lit(",".join(map(str, offsets))), ",").cast(f"array<{sql_type}>")
-    return F.get(listed, F.col("_block"))
+    return F.get(_array_literal(offsets, sql_type), F.col("_block"))
 
 
 def number_rows(
@@ -40,6 +45,15 @@ def number_rows(
     return number_ranges(rows.repartitionByRange(*order), order, name, F.lit(True), after)
 
 
+def number_list(rows: DataFrame, position: str, name: str) -> DataFrame:
+    """:func:`number_rows` by a unique integer, without shuffle or staging if the list is short."""
+    positions = sorted(value for (value,) in rows.select(position).take(SHORT_LIST_ROWS + 1))
+    if len(positions) > SHORT_LIST_ROWS:
+        return number_rows(rows, [position], name)
+    listed = _array_literal(positions, "bigint")
+    return rows.withColumn(name, F.array_position(listed, F.col(position)))
+
+
 def number_ranges(
     ranges: DataFrame, order: Sequence[Column | str], name: str, counted: Column, after: int = 0
 ) -> DataFrame:

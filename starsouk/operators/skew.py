@@ -17,10 +17,12 @@ from starsouk.operators.frames import named
 from starsouk.session import shuffle_partitions
 
 MAX_HOT_KEYS = 10_000
-PROBE_FRACTION = 0.01
-MIN_PROBE_HITS = 10
+MIN_HOT_ROWS = 1000
 SLICES_PER_PARTITION = 16
 
+# How often the probe is expected to meet a key that is just large enough to be hot.
+PROBE_HITS = 50
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -38,20 +40,21 @@ class HotKeys:
         return F.when(self.holds(key), F.expr(f"map({entries})[xxhash64({key})]")).otherwise(1)
 
 
-def find_hot_keys(rows: DataFrame, key: str, probe_fraction: float = PROBE_FRACTION) -> HotKeys:
-    """Probe one column for the values that would fill over half a shuffle partition."""
-    partitions = shuffle_partitions(rows.sparkSession)
-    probe = rows.select(key).sample(probe_fraction, seed=1).select(F.xxhash64(key).alias("code"))
-    busiest = probe.rollup("code").count().orderBy(F.desc("count"), "code")
-    hits = dict(busiest.take(min(2 * partitions, MAX_HOT_KEYS) + 1))
-    fair_share = hits.pop(None, 0) / partitions
-    return HotKeys(
-        {
-            code: math.ceil(SLICES_PER_PARTITION * count / fair_share)
-            for code, count in hits.items()
-            if count >= max(MIN_PROBE_HITS, fair_share / 2)
-        }
-    )
+def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
+    """Probe one column for the values that would fill over half a shuffle partition.
+
+    The size of the probe, and with it the number of hot keys, does not grow with the data.
+    """
+    size = rows.count()
+    fair_share = size / shuffle_partitions(rows.sparkSession)
+    hot_rows = max(fair_share / 2, size / MAX_HOT_KEYS, MIN_HOT_ROWS)
+    if size < hot_rows:
+        return HotKeys({})
+    fraction = PROBE_HITS / hot_rows
+    probe = rows.select(key).sample(fraction, seed=1)
+    hits = probe.groupBy(F.xxhash64(key)).count().where(F.col("count") >= PROBE_HITS).collect()
+    slices_per_hit = SLICES_PER_PARTITION / (fraction * fair_share)
+    return HotKeys({code: math.ceil(count * slices_per_hit) for code, count in hits})
 
 
 def lookup(

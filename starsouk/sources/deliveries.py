@@ -78,7 +78,8 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
-def _split_fields(line: Column) -> Column:
+def split_fields(line: Column) -> Column:
+    """The unquoted fields of one CSV record."""
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
     return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
 
@@ -94,7 +95,7 @@ def parse_csv_files(files: DataFrame, fields: Sequence[str] = ORDER_FIELDS) -> D
     grid, places = F.col("grid"), F.col("places")
     header = F.get(grid, 0)
     parsed = evaluate_once(
-        files.dropDuplicates(["file_id"]), grid=F.transform(lines, _split_fields)
+        files.dropDuplicates(["file_id"]), grid=F.transform(lines, split_fields)
     )
     parsed = evaluate_once(
         parsed, places=F.array(*[F.array_position(header, name).cast("int") for name in fields])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starsouk.operators.joins import broadcast_if_small
 from starsouk.operators.numbering import accumulate_rows, number_rows
@@ -51,13 +52,22 @@ def _number_in_file_order(records: DataFrame) -> DataFrame:
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed CSV file, or a folder of parts with one header, as text plus ``line_no``.
 
-    Empty fields are ``''``; ``NA``, padding and leading zeros stay as written. Files are split
-    across tasks unless a field holds a line break, which only a reader of the whole file can
-    tell from the end of a record.
+    Empty and missing trailing fields are ``''``; ``NA``, padding and leading zeros stay as
+    written. A record longer than the header is an error. Files are split across tasks unless a
+    field holds a line break, which only a reader of the whole file can tell from a record's end.
     """
     multi_line = _has_quoted_line_breaks(spark, path)
     reader = spark.read.options(**_CSV_DIALECT, multiLine=multi_line, enforceSchema=False)
-    return _number_in_file_order(reader.csv(path)).fillna("")
+    header = reader.csv(path).schema
+    records = reader.csv(
+        path, StructType(list(header)).add("_uneven", "string"), columnNameOfCorruptRecord="_uneven"
+    )
+    numbered = _number_in_file_order(records)
+    is_overlong = F.array_size(deliveries.split_fields(F.col("_uneven"))) > len(header)
+    overlong = numbered.where(F.isnotnull("_uneven") & is_overlong).select("line_no").first()
+    if overlong:
+        raise SourceError(f"Record {overlong.line_no} of {path} has more fields than the header")
+    return numbered.drop("_uneven").fillna("")
 
 
 def read_json(spark: SparkSession, path: str) -> DataFrame:

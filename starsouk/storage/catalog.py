@@ -42,6 +42,8 @@ def publish(warehouse: Warehouse, namespace: str, tables: Iterable[Table]) -> No
     create_tables(warehouse, namespace, loaded)
     for table in loaded:
         name = f"{namespace}.{table.name}"
+        if warehouse.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} already exists and holds data of its own")
         if table.layout:
             _sync_partitions(warehouse, table, name)
         else:

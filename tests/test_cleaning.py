@@ -11,7 +11,7 @@ from starsouk.cleaning.products import clean_products
 from starsouk.cleaning.queries import customer_identity_clusters
 from starsouk.definitions import definition
 from starsouk.model.fact import accepted_orders
-from starsouk.operators import joins
+from starsouk.operators import joins, numbering
 from starsouk.sources import feeds
 from starsouk.sources.locations import Sources
 from tests.odd_rows import each
@@ -108,6 +108,7 @@ def test_a_gazetteer_too_large_to_broadcast_gives_the_same_rows(spark, odd_dir,
 
     broadcast = located()
     monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(numbering, "SHORT_LIST_ROWS", 2)
     assert_same_rows(located(), broadcast)
 
 

@@ -24,6 +24,8 @@ def test_a_day_in_the_life_of_a_warehouse(spark, warehouse, tmp_path, capsys):
         ["append-order-files", *load, "--source", f"order_files={tmp_path}/july.csv"],
         ["merge-customers", *load],
         ["upsert-catalog", *load, "--source", f"catalog_files={tmp_path}/new.json"],
+        ["rekey-orders", *job],
+        ["compact", *target],
         ["refresh-marts", *target],
         ["publish", *target, "--namespace", "daily"],
         ["stream", "quality", *job, "--inbox", f"{folder}/raw_orders*"],

@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the rows of its SQL definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from starsouk.definitions import definition_names
@@ -29,13 +31,29 @@ DEFINITIONS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected comparisons' Spark results, computed side by side because each is tiny."""
+
+    def run(name, folder):
+        return QUERIES[name](spark, folder).toArrow()
+
+    cases = [
+        (test.callspec.params["name"], request.getfixturevalue(test.callspec.params["feeds"]))
+        for test in request.session.items
+        if test.function is test_query_matches_its_definition
+    ]
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(run, *case) for case in cases}
+
+
 @pytest.mark.parametrize("feeds", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_matches_its_definition(spark, request, name, feeds):
+def test_query_matches_its_definition(results, request, name, feeds):
     folder = request.getfixturevalue(feeds)
     expected = sql_result(folder, DEFINITIONS[name])
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, folder), expected)
+    assert_same_rows(results[name, folder].result(), expected)
 
 
 def test_calendar_matches_its_definition(spark, odd_dir):

@@ -44,6 +44,18 @@ def test_one_large_csv_file_is_split_and_keeps_its_order(spark, configure, tmp_p
     assert len(rows.inputFiles()) > 8
 
 
+@pytest.mark.parametrize("text", ["one line", "two\nlines"])
+def test_short_records_are_padded_and_long_ones_refused(spark, tmp_path, text):
+    content = f'\ufeff"a",b\n"{text}",1\n\nshort\n'
+    (tmp_path / "short.csv").write_text(content)
+    rows = extracts.read_csv(spark, f"{tmp_path}/short.csv")
+    assert rows_of(rows, "line_no", "a", "b") == [(1, text, "1"), (2, "short", "")]
+
+    (tmp_path / "long.csv").write_text(content + "1,,3\n")
+    with pytest.raises(SourceError, match="Record 3 .* more fields"):
+        extracts.read_csv(spark, f"{tmp_path}/long.csv")
+
+
 def test_columns_are_bound_by_name_and_some_may_be_absent(spark, tmp_path):
     names = ["extra", *reversed(feeds.CUSTOMERS.fields[:-1])]
     (tmp_path / "people.csv").write_text(",".join(names) + "\n" + ",".join(names).upper())

@@ -98,6 +98,15 @@ def test_sql_users_see_what_was_last_published(spark, tmp_path, notes):
     assert rows_of(warehouse.read(EVENTS, without="more"), "id") == [(2,)]
 
 
+def test_publishing_leaves_a_managed_table_of_the_same_name_alone(spark, warehouse, notes):
+    spark.sql("CREATE SCHEMA taken")
+    notes("theirs", 1).write.saveAsTable("taken.states")
+    warehouse.replace(STATES, notes("ours", 2))
+    with pytest.raises(ValueError, match="data of its own"):
+        catalog.publish(warehouse, "taken", [STATES])
+    assert rows_of(spark.table("taken.states")) == [("theirs", 1)]
+
+
 def test_staging_removes_only_what_was_staged_inside_it(spark):
     def file_of(rows):
         return urlparse(rows.inputFiles()[0]).path
