@@ -59,7 +59,7 @@ def latest_sign_up_first() -> list[Column]:
 
 def surviving_rows(checked: DataFrame) -> DataFrame:
     """The latest sign-up per email. Malformed emails count too, and all blank ones are one."""
-    return first_per_key(checked, ["email_norm"], latest_sign_up_first())
+    return first_per_key(checked, ["email_norm"], latest_sign_up_first()).drop("email_norm")
 
 
 def with_survivors(checked: DataFrame) -> DataFrame:
@@ -81,16 +81,18 @@ def with_survivors(checked: DataFrame) -> DataFrame:
     )
 
 
-def _with_names_and_place(checked: DataFrame, gazetteer: Gazetteer) -> DataFrame:
+def standardize(checked: DataFrame, gazetteer: Gazetteer) -> DataFrame:
+    """Give checked rows tidy names, their city and region, and a segment if they have none."""
+    given = strip("segment") if "segment" in checked.columns else F.lit("")
     names = {name: F.coalesce(tidy(name), F.lit(UNKNOWN)) for name in ("nom", "prenom")}
     named = checked.withColumns(names).withColumn("nom_complet", F.concat_ws(" ", "prenom", "nom"))
-    return gazetteer.locate(named, "ville")
+    segmented = named.withColumn("segment", or_default(given, DEFAULT_SEGMENT))
+    return gazetteer.locate(segmented, "ville")
 
 
 def clean_customers(raw: DataFrame, gazetteer: Gazetteer, run_date: date) -> DataFrame:
-    """One checked row per email, with tidy names, its city and region and the default segment."""
-    kept = surviving_rows(check_fields(raw, run_date)).drop("email_norm")
-    return _with_names_and_place(kept, gazetteer).withColumn("segment", F.lit(DEFAULT_SEGMENT))
+    """One checked and standardized row per email."""
+    return standardize(surviving_rows(check_fields(raw, run_date)), gazetteer)
 
 
 def clean_updates(updates: DataFrame, gazetteer: Gazetteer, run_date: date) -> DataFrame:
@@ -99,11 +101,7 @@ def clean_updates(updates: DataFrame, gazetteer: Gazetteer, run_date: date) -> D
     Records without an id or a date cannot be placed in a history and are left out.
     """
     usable = updates.where((F.col("id_client") != "") & (F.col("change_date") > F.lit(run_date)))
-    return (
-        _with_names_and_place(check_fields(usable, run_date), gazetteer)
-        .withColumn("segment", or_default(strip("segment"), DEFAULT_SEGMENT))
-        .select(*CUSTOMER_CHANGES.columns)
-    )
+    return standardize(check_fields(usable, run_date), gazetteer).select(*CUSTOMER_CHANGES.columns)
 
 
 def customer_audit(raw: DataFrame, kept: DataFrame) -> DataFrame:

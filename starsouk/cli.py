@@ -123,8 +123,8 @@ def _compact(run: Run) -> None:
 
 
 def _obsolete(run: Run) -> None:
-    """List the folders of superseded and failed writes to the star and the marts."""
-    for table in build.BUILT_TABLES:
+    """List the folders of superseded and failed writes, which may be deleted."""
+    for table in (*build.BUILT_TABLES, *schema.SIDE_TABLES, *summaries.SUMMARY_TABLES):
         for write in run.warehouse.obsolete_writes(table):
             print(write.path)
 

@@ -51,11 +51,6 @@ def date_key(day: Column | str) -> Column:
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
-def key_date(key: str) -> Column:
-    """The date that a yyyyMMdd column stands for."""
-    return F.expr(f"make_date({key} div 10000, {key} div 100 % 100, {key} % 100)")
-
-
 def months_from(start: Column | str, end: Column | str) -> Column:
     """The number of calendar months from one date's month to another's."""
     return (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)

@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsouk.cleaning.customers import latest_sign_up_first
+from starsouk.cleaning import customers
+from starsouk.cleaning.cities import Gazetteer
 from starsouk.cleaning.products import clean_products
 from starsouk.functions.numbers import fits, parse_number
 from starsouk.functions.text import or_blank
@@ -19,9 +20,11 @@ from starsouk.schema import CUSTOMER_CHANGES, DIM_PRODUCT
 TRACKED_CUSTOMER_COLUMNS = ("ville", "segment")
 
 
-def customer_dimension(cleaned: DataFrame, run_date: date) -> DataFrame:
+def customer_dimension(raw: DataFrame, gazetteer: Gazetteer, run_date: date) -> DataFrame:
     """Version 1 of every cleaned customer, valid from the run date, with surrogate keys."""
-    return number_rows(cleaned, latest_sign_up_first(), "sk_client").withColumns(
+    survivors = customers.surviving_rows(customers.check_fields(raw, run_date))
+    keyed = number_rows(survivors, customers.latest_sign_up_first(), "sk_client")
+    return customers.standardize(keyed, gazetteer).withColumns(
         {
             "date_debut_validite": F.lit(run_date),
             "date_fin_validite": F.lit(None).cast("date"),
@@ -31,9 +34,9 @@ def customer_dimension(cleaned: DataFrame, run_date: date) -> DataFrame:
     )
 
 
-def as_first_changes(customers: DataFrame, since: Column) -> DataFrame:
+def as_first_changes(extracted: DataFrame, since: Column) -> DataFrame:
     """Extracted customers as the change records that their histories start from."""
-    return CUSTOMER_CHANGES.conform(customers.withColumn("change_date", since))
+    return CUSTOMER_CHANGES.conform(extracted.withColumn("change_date", since))
 
 
 def customer_versions(changes: DataFrame) -> DataFrame:
@@ -66,12 +69,15 @@ def product_records(raw: DataFrame) -> DataFrame:
     return _as_dimension_rows(raw.where(product_fault().isNull()))
 
 
+def _latest_records(raw: DataFrame) -> DataFrame:
+    return first_per_key(raw.where(product_fault().isNull()), ["id_produit"], [F.desc("line_no")])
+
+
 def latest_products(raw: DataFrame) -> DataFrame:
     """The last loadable record of each product. Inactive ones stay: old orders refer to them."""
-    loadable = raw.where(product_fault().isNull())
-    return _as_dimension_rows(first_per_key(loadable, ["id_produit"], [F.desc("line_no")]))
+    return _as_dimension_rows(_latest_records(raw))
 
 
 def product_dimension(raw: DataFrame) -> DataFrame:
     """:func:`latest_products` with surrogate keys in catalogue order."""
-    return number_rows(latest_products(raw), ["line_no"], "sk_produit")
+    return _as_dimension_rows(number_rows(_latest_records(raw), ["line_no"], "sk_produit"))

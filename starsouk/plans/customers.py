@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsouk.cleaning.cities import Gazetteer
-from starsouk.cleaning.customers import clean_customers, clean_updates, customer_audit
+from starsouk.cleaning.customers import clean_updates, customer_audit
 from starsouk.logs import log_counts
 from starsouk.model.dimensions import as_first_changes, customer_dimension, customer_versions
 from starsouk.operators.history import fill_surrogate_keys
@@ -26,8 +26,8 @@ _VERSION_KEY = ["id_client", "date_debut_validite"]
 @staging()
 def load_customers(warehouse: Warehouse, sources: Sources, label: str = "full") -> None:
     """Replace the dimension by version 1 of the extract's customers, starting history afresh."""
-    raw, run_date = sources.open(feeds.CUSTOMERS), sources.run_date
-    dimension = customer_dimension(clean_customers(raw, Gazetteer.of(sources), run_date), run_date)
+    raw = sources.open(feeds.CUSTOMERS)
+    dimension = customer_dimension(raw, Gazetteer.of(sources), sources.run_date)
     log_counts("customers", customer_audit(raw, dimension))
     if warehouse.exists(CUSTOMER_CHANGES):
         warehouse.replace(CUSTOMER_CHANGES, warehouse.read(CUSTOMER_CHANGES).limit(0), label)

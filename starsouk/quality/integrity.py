@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starsouk import schema
 from starsouk.functions.measures import money, total
-from starsouk.functions.text import or_blank
+from starsouk.functions.text import fold, or_blank
 from starsouk.model.star import Star
 from starsouk.operators.frames import union_all
 from starsouk.storage.table import Table
@@ -52,6 +52,16 @@ def with_orphan_cause(orphans: DataFrame, raw_customers: DataFrame) -> DataFrame
     return orphans.join(causes, "id_client", "left").fillna({"cause": "unknown"})
 
 
+def mistyped_customers(star: Star) -> DataFrame:
+    """The orphan ids that match a customer's but for case or padding, with the smallest match."""
+    known = (
+        star.accounts.groupBy(fold("id_client").alias("folded"))
+        .agg(F.min("id_client").alias("suggested_id_client"), F.count("*").alias("n_candidates"))
+        .where("folded != ''")
+    )
+    return orphan_customers(star).join(known, fold("id_client") == F.col("folded")).drop("folded")
+
+
 def warn_of_orphans(orphans: DataFrame) -> None:
     """Log a warning with the number of orphan ids, if there are any. Their orders stay loaded."""
     count = orphans.count()

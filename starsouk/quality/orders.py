@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starsouk.cleaning.orders import apply_rules, is_clean
 from starsouk.functions.dates import months_from
 from starsouk.functions.measures import MONEY_TOTAL_TYPE, money, ratio
+from starsouk.functions.text import fold
 from starsouk.model.star import Star
 from starsouk.operators.quantiles import lower_medians
 from starsouk.operators.skew import lookup, with_group_totals
@@ -48,6 +49,29 @@ def conflicting_copies(raw: DataFrame) -> DataFrame:
     )
 
 
+def reentered_orders(star: Star) -> DataFrame:
+    """Orders whose id differs from an earlier order's only by case or padding.
+
+    Deduplication compares ids exactly, so both reach the fact. Where ``same_order`` says that
+    customer, product, day and amount agree too, revenue is counted twice.
+    """
+    content = F.struct("id_client", "id_produit", "id_temps", "montant_ligne").alias("content")
+    orders = star.orders.select(
+        fold("id_commande").alias("folded"), "received_at", "id_commande", content
+    )
+    first = {"first": F.min(F.struct("received_at", "id_commande", "content"))}
+    return (
+        with_group_totals(materialize(orders), "folded", first, row_id="id_commande")
+        .where("folded != '' AND id_commande != first.id_commande")
+        .selectExpr(
+            "id_commande",
+            "first.id_commande AS first_id_commande",
+            "content = first.content AS same_order",
+            "content.montant_ligne",
+        )
+    )
+
+
 def price_outliers(star: Star, factor: int = OUTLIER_FACTOR) -> DataFrame:
     """Orders priced at over ``factor`` times their product's exact median, or under its inverse."""
     priced = materialize(

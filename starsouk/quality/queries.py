@@ -13,7 +13,12 @@ from starsouk.model.star import DerivedStar, StoredStar, open_star
 from starsouk.operators.frames import tally, union_all
 from starsouk.quality import integrity, profiles
 from starsouk.quality.constraints import constraint_violations
-from starsouk.quality.orders import conflicting_copies, late_restatements, price_outliers
+from starsouk.quality.orders import (
+    conflicting_copies,
+    late_restatements,
+    price_outliers,
+    reentered_orders,
+)
 from starsouk.sources import feeds
 from starsouk.sources.locations import Sources
 from starsouk.storage.scratch import materialize
@@ -73,6 +78,11 @@ def duplicate_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflicting_copies(Sources(spark, data_dir).open(feeds.ORDERS))
 
 
+def mistyped_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that escaped deduplication because their id was typed in other case or padded."""
+    return reentered_orders(open_star(spark, data_dir))
+
+
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key, presence, length and range violations in the cleaned data, before it is loaded."""
     sources = Sources(spark, data_dir)
@@ -114,6 +124,11 @@ def orphan_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return explained
 
 
+def mistyped_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphan customer ids that only case or padding keeps from a known one, and their revenue."""
+    return integrity.mistyped_customers(open_star(spark, data_dir))
+
+
 def fact_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue that find no dimension row, for each of the fact's four keys."""
     return integrity.referential_integrity(open_star(spark, data_dir))

@@ -311,3 +311,5 @@ REFUSED_FILES = Table(
 CUSTOMER_CHANGES = Table(
     "customer_changes", {"update_id": "bigint", "change_date": "date", **CUSTOMER_ATTRIBUTES}
 )
+
+SIDE_TABLES = (REJECTED_ORDERS, REJECTED_PRODUCTS, REFUSED_FILES, CUSTOMER_CHANGES)

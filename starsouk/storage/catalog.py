@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
-from starsouk.storage.paths import find_paths, join_path
+from starsouk.storage.paths import find_paths, join_path, make_folder
 from starsouk.storage.table import Table, spark_type
 from starsouk.storage.warehouse import Warehouse
 
@@ -18,22 +18,25 @@ def create_tables(warehouse: Warehouse, namespace: str, tables: Iterable[Table])
     """Create the namespace and the typed tables if absent. They are empty until published."""
     if not re.fullmatch(r"\w+", namespace, re.ASCII):
         raise ValueError(f"A namespace takes letters, digits and '_' only, not {namespace!r}")
-    home = join_path(warehouse.root, "_catalog")
+    home = join_path(warehouse.root, "catalog")
     warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {_literal(home)}")
     for table in tables:
-        columns = [
-            f"{name} {spark_type(kind)}"
-            + (f" DEFAULT {table.defaults[name]}" if name in table.defaults else "")
-            for name, kind in table.columns.items()
-        ]
-        partitioning = ""
-        if table.layout:
-            by = table.layout.partition_column
-            partitioning = f"PARTITIONED BY (write string, {by} {table.stored_types[by]})"
-        warehouse.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {namespace}.{table.name} ({', '.join(columns)}) "
-            f"USING parquet {partitioning} LOCATION {_literal(join_path(home, table.name))}"
-        )
+        name = f"{namespace}.{table.name}"
+        if not warehouse.spark.catalog.tableExists(name):
+            empty = join_path(home, table.name)
+            make_folder(warehouse.spark, empty)
+            warehouse.spark.sql(f"CREATE TABLE {name} {_shape(table)} LOCATION {_literal(empty)}")
+
+
+def _shape(table: Table) -> str:
+    defaults = {name: f" DEFAULT {value}" for name, value in table.defaults.items()}
+    columns = ", ".join(
+        f"{name} {spark_type(kind)}{defaults.get(name, '')}" for name, kind in table.columns.items()
+    )
+    if not table.layout:
+        return f"({columns}) USING parquet"
+    by = table.layout.partition_column
+    return f"({columns}) USING parquet PARTITIONED BY (write string, {by} {table.stored_types[by]})"
 
 
 def publish(warehouse: Warehouse, namespace: str, tables: Iterable[Table]) -> None:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsouk.operators.joins import broadcast_if_small
-from starsouk.storage.paths import find_paths, join_path
+from starsouk.storage.paths import find_paths, join_path, qualify
 from starsouk.storage.scratch import scratch_path
 from starsouk.storage.table import Table
 
@@ -49,7 +49,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.root = str(root)
+        self.root = qualify(spark, str(root))
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -155,7 +155,7 @@ class Warehouse:
         number = started[-1].number + 1 if started else 1
         path = join_path(self.root, table.name, f"write={number:09d}.{mode}.{label}")
         self.save(table, rows, path)
-        log.info("%s: %s %s is complete", table.name, mode, label)
+        log.info("Stored %s (%s, %s)", table.name, mode, label)
 
     def _writes(self, table: Table, complete: bool = True) -> list[Write]:
         pattern = "write=*/_SUCCESS" if complete else "write=*"

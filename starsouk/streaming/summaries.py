@@ -72,7 +72,11 @@ ORDER_QUALITY = Table(
     },
 )
 
-# The customers already counted in each row of the streamed monthly mart.
+LIVE_MONTHLY_MART = Table("live_perf_mensuelle", MONTHLY_MART.columns)
+
+SUMMARY_TABLES = (DAILY_CITY_SALES, ORDER_QUALITY, LIVE_MONTHLY_MART)
+
+# The customers already counted in each row of the live monthly mart.
 MONTHLY_CUSTOMERS = Table(
     "monthly_customers",
     {**{name: MONTHLY_MART.columns[name] for name in MONTH_COLUMNS}, "id_client": "string"},
@@ -124,7 +128,7 @@ class OrderSummary(ABC):
 class MonthlyPerformance(OrderSummary):
     """The monthly mart, with exact active customers and past months restated for late orders."""
 
-    table = Table("live_perf_mensuelle", MONTHLY_MART.columns)
+    table = LIVE_MONTHLY_MART
     keys = MONTH_COLUMNS
 
     def increments(self, screened: DataFrame, label: str) -> DataFrame:

@@ -79,7 +79,7 @@ def test_upserts_replace_whole_keys_and_get_compacted(warehouse, notes, monkeypa
 
 
 def test_sql_users_see_what_was_last_published(spark, tmp_path, notes):
-    warehouse = Warehouse(spark, tmp_path / "l'entrepôt 1")
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path / "l'entrepôt 1"))
     tables = [EVENTS, STATES]
     catalog.create_tables(warehouse, "shop", tables)
     assert spark.table("shop.events").isEmpty() and spark.table("shop.states").isEmpty()
