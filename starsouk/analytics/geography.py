@@ -16,20 +16,41 @@ GEO_LEVELS = ("city", "province", "region", "total")
 
 
 def geography_rollup(star: Star) -> DataFrame:
-    """Yearly orders, exact customers, revenue and returns per city, province, region and in all."""
+    """Yearly orders, exact customers, revenue and returns per city, province, region and in all.
+
+    A customer is counted for each level in the first of their cities that lies there. That makes
+    customers additive, so only city totals are rolled up, not every order once per level.
+    """
     places = ["region_admin", "province", "nom_ville_standard"]
-    sets = [["annee", *places[:depth]] for depth in range(len(places) + 1)]
-    level = F.get(F.lit(list(GEO_LEVELS)), F.bit_count(F.grouping_id()))
+    groups = [["annee", *places[:depth]] for depth in range(len(places), -1, -1)]
+    visits = (
+        star.dated(star.located_orders)
+        .groupBy("id_client", "annee", "id_region")
+        .agg(
+            F.count("*").alias("orders"),
+            F.sum("montant_ligne").alias("revenue"),
+            F.sum("a_retour").alias("returns"),
+        )
+    )
+    own_cities = Window.partitionBy("id_client", "annee").orderBy(*places)
+    is_first = {
+        f"first_in_{level}": (~place.eqNullSafe(F.lag(place).over(own_cities))).cast("int")
+        for level, place in zip(GEO_LEVELS, map(F.struct, groups))
+    }
+    up = F.bit_count(F.grouping_id())
     measures = {
-        "nb_commandes": F.count("*"),
-        "nb_clients_actifs": F.count_distinct("id_client"),
-        "chiffre_affaires": money("montant_ligne"),
-        "taux_retour_pct": percent(F.sum("a_retour"), F.count("*")),
+        "nb_commandes": F.sum("orders"),
+        "nb_clients_actifs": F.get(F.array(*map(F.sum, is_first)), up),
+        "chiffre_affaires": money("revenue"),
+        "taux_retour_pct": percent(F.sum("returns"), F.sum("orders")),
     }
     return (
-        star.placed(star.dated(star.located_orders), keep_unknown=True)
-        .groupingSets(sets, "annee", *places)
-        .agg(level.alias("geo_level"), *named(measures))
+        star.placed(visits, keep_unknown=True)
+        .withColumns(is_first)
+        .groupBy("annee", *places)
+        .agg(*[F.sum(name).alias(name) for name in ("orders", "revenue", "returns", *is_first)])
+        .groupingSets(groups, "annee", *places)
+        .agg(F.get(F.lit(list(GEO_LEVELS)), up).alias("geo_level"), *named(measures))
         .select("annee", "geo_level", *places, *measures)
     )
 

@@ -15,8 +15,8 @@ _FIELD_SHAPES = {"yyyy": r"(?!0000)\d{4}", "MMM": "[A-Za-z]{3}", "M": r"\d\d?",
 
 
 def _parse_as(column: str, date_format: str) -> Column:
-    # Text of the right shape is reordered and cast, which is several times faster than Spark's
-    # pattern parser and does not depend on the session's time zone or parser policy.
+    # Text of the right shape is reordered and cast, which is faster than Spark's pattern parser
+    # and does not depend on the session's time zone or parser policy.
     separator = re.search(r"\W", date_format)[0]
     fields = date_format.split(separator)
     shape = re.escape(separator).join(_FIELD_SHAPES[field] for field in fields)

@@ -17,7 +17,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Recording a Python call site for every column operation slows plan building severalfold.
+    # Recording a Python call site for every column operation slows plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Loads and stream batches repeat the same plans; these two let them reuse compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -50,7 +50,8 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with in this session."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:

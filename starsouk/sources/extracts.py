@@ -39,8 +39,11 @@ def _number_in_file_order(records: DataFrame) -> DataFrame:
         )
     )
     splits = staged.groupBy("_split").agg(F.min("_row").alias("first"), F.count("*").alias("size"))
-    shifts = accumulate_rows(splits, ["_split"], "size").selectExpr(
-        "_split", "running_total - size - first + 1 AS _shift"
+    # Grouping shows Spark that the join adds no rows, so a small file is still known to be small.
+    shifts = (
+        accumulate_rows(splits, ["_split"], "size")
+        .groupBy("_split")
+        .agg(F.expr("max(running_total - size - first + 1) AS _shift"))
     )
     return (
         staged.join(broadcast_if_small(shifts), "_split")

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsouk.sources import deliveries, extracts, feeds
 from starsouk.sources.feeds import Feed, SourceError
@@ -97,6 +98,7 @@ class Sources:
 
 
 def _default_city_variants(spark: SparkSession) -> DataFrame:
-    pairs = [(base, other) for base, others in DEFAULT_CITY_VARIANTS.items() for other in others]
-    rows = [(line_no, *pair) for line_no, pair in enumerate(pairs, start=1)]
-    return spark.createDataFrame(rows, feeds.CITY_VARIANTS.ddl)
+    # Built from a literal, so that Spark knows how small it is.
+    pairs = [[base, other] for base, others in DEFAULT_CITY_VARIANTS.items() for other in others]
+    listed = spark.range(0, 1, numPartitions=1).select(F.posexplode(F.lit(pairs)))
+    return listed.selectExpr("pos + 1 AS line_no", "col[0] AS base_ville", "col[1] AS variante")

@@ -22,9 +22,9 @@ from starsouk.storage.warehouse import Warehouse
 _DELIVERIES = {"orders": feeds.ORDER_FILES, "products": feeds.CATALOG_FILES}
 
 
-def _parsed_files(spark: SparkSession, data_dir: str, source_name: str) -> DataFrame:
-    files = Sources(spark, data_dir).open(_DELIVERIES[source_name])
-    return take_in(Warehouse.temporary(spark), source_name, files, "all")
+def _parsed_files(warehouse: Warehouse, data_dir: str, source_name: str) -> DataFrame:
+    files = Sources(warehouse.spark, data_dir).open(_DELIVERIES[source_name])
+    return take_in(warehouse, source_name, files, "all")
 
 
 def extract_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,20 +44,21 @@ def extract_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the readable order files, as text, with its file and place."""
-    return accepted_records(_parsed_files(spark, data_dir, "orders")).drop("received_at")
+    files = _parsed_files(Warehouse.temporary(spark), data_dir, "orders")
+    return accepted_records(files).drop("received_at")
 
 
 def scan_products_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the readable catalogue documents, with its file and place."""
-    records = accepted_records(_parsed_files(spark, data_dir, "products")).drop("received_at")
+    files = _parsed_files(Warehouse.temporary(spark), data_dir, "products")
+    records = accepted_records(files).drop("received_at")
     return records.withColumn("prix_catalogue", parse_number(F.col("prix_catalogue")))
 
 
 def validate_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every delivered file, and the number of records of the accepted ones."""
-    parsed = run_together(
-        spark, [partial(_parsed_files, spark, data_dir, name) for name in _DELIVERIES]
-    )
+    warehouse = Warehouse.temporary(spark)
+    parsed = [_parsed_files(warehouse, data_dir, source_name) for source_name in _DELIVERIES]
     return union_all(
         files.selectExpr(
             "source_name", "file_id", "verdict", "bigint(array_size(records)) AS n_records"

@@ -4,6 +4,7 @@ from datetime import date
 
 from starsouk import schema
 from starsouk.cli import main
+from starsouk.storage.database import embedded_database
 from starsouk.streaming.summaries import ORDER_QUALITY
 from tests.odd_rows import catalog, order_file
 from tests.support import rows_of, write_feeds
@@ -42,6 +43,30 @@ def test_a_day_in_the_life_of_a_warehouse(spark, warehouse, tmp_path, capsys):
     assert "mv_perf_mensuelle/write=000000001" in capsys.readouterr().out
 
 
+def test_streams_and_an_export_from_the_command_line(spark, warehouse, tmp_path, capsys):
+    target = ["--warehouse", warehouse.root]
+    job = [*target, "--sources", write_feeds(tmp_path / "feeds"), "--run-date", "2026-04-30"]
+    later = write_feeds(
+        tmp_path / "later",
+        raw_orders=[{}] * 3,
+        customer_updates=[{"id_client": "C3", "change_date": date(2026, 6, 1)}],
+        catalog_files=[{"content": catalog({"id_produit": "P3"})}],
+    )
+    with embedded_database(spark) as database:
+        commands = [
+            ["build", *job],
+            ["replace-products", *job],
+            ["stream", "orders", *job, "--inbox", f"{later}/raw_orders*"],
+            ["stream", "customers", *job, "--inbox", f"{later}/customer_updates*"],
+            ["stream", "catalog", *job, "--inbox", f"{later}/catalog_files*"],
+            ["export", *target, "--url", database.url],
+        ]
+        assert [main(command) for command in commands] == [0] * len(commands)
+    report = capsys.readouterr().out.replace(" ", "")
+    for name in ("dim_client", "dim_produit", "fact_commandes"):
+        assert f"|{name}|3|0|" in report
+
+
 def test_a_failed_job_exits_with_an_error_status(spark, warehouse, tmp_path, caplog):
     assert main(["build", "--warehouse", warehouse.root, "--sources", str(tmp_path)]) == 1
     assert "has no raw_orders" in caplog.text

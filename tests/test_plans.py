@@ -5,9 +5,12 @@ import re
 import pytest
 
 from starsouk import schema
+from starsouk.cleaning.cities import Gazetteer
 from starsouk.model import marts, slices
 from starsouk.model.star import open_star
 from starsouk.plans.orders import load_fact
+from starsouk.sources import feeds
+from starsouk.sources.extracts import write_csv
 from starsouk.sources.locations import Sources
 
 
@@ -41,6 +44,16 @@ def test_products_are_not_broadcast_by_force(spark, small_dir, plan_of):
     assert re.search(r"SortMergeJoin\nLeft keys \[1\]: \[id_produit", plan)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_cities_from_a_csv_file_cause_no_shuffle_of_orders(spark, small_dir, tmp_path, plan_of):
+    tables = Sources(spark, small_dir)
+    write_csv(tables.open(feeds.CITIES), feeds.CITIES, f"{tmp_path}/raw_cities.csv")
+    gazetteer = Gazetteer.of(Sources(spark, tmp_path))
+    plan = plan_of(gazetteer.locate(tables.open(feeds.ORDERS), "ville_livraison"))
+    assert "BroadcastHashJoin" in plan
+    assert not re.search(r"\) Exchange\nInput.*id_commande", plan)
+
+
 def test_a_month_slice_prunes_folders_and_pushes_its_filters(spark, odd_dir, warehouse, plan_of):
     load_fact(warehouse, Sources(spark, odd_dir))
     fact = warehouse.read(schema.FACT_ORDERS, hidden=True)
