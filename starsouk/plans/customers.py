@@ -76,5 +76,7 @@ def merge_customer_updates(
 
 def extract_date(warehouse: Warehouse) -> date:
     """The run date of the extract that the stored dimension was loaded from."""
-    warehouse.require(DIM_CUSTOMER)
-    return warehouse.read(DIM_CUSTOMER).agg(F.min("date_debut_validite")).first()[0]
+    earliest = warehouse.read(DIM_CUSTOMER).agg(F.min("date_debut_validite")).first()[0]
+    if earliest is None:
+        raise ValueError(f"{warehouse.root} holds no customers yet")
+    return earliest

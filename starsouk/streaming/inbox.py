@@ -19,13 +19,14 @@ from starsouk.storage.warehouse import Warehouse
 
 REPLAY_BATCHES = 3
 
-# State lives on disk, not on the heap, and only each batch's changes go to the checkpoint.
-# A session's own choice of these settings takes precedence.
+# State lives on disk, only each batch's changes go to the checkpoint, and no extra read is spent
+# on counting keys. A session's own choice of these settings takes precedence.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
