@@ -26,6 +26,13 @@ log = logging.getLogger(__name__)
 
 MAX_PENDING_UPSERTS = 16
 
+# Size each Bloom filter to its data; by default even a file of one row gets a megabyte of them.
+_BLOOM_OPTIONS = {
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number#{column}": "10",
+    "parquet.bloom.filter.enabled#{column}": "true",
+}
+
 _LABEL = re.compile(r"[\w-]+", re.ASCII)
 _WRITE_FOLDER = re.compile(rf"(.*/write=(\d+)\.([a-z]+)\.({_LABEL.pattern}))(?:/_SUCCESS)?")
 
@@ -140,7 +147,8 @@ class Warehouse:
         if table.layout:
             writer = writer.partitionBy(table.layout.partition_column)
             for column in table.layout.bloom_filters:
-                writer = writer.option(f"parquet.bloom.filter.enabled#{column}", True)
+                for option, value in _BLOOM_OPTIONS.items():
+                    writer = writer.option(option.format(column=column), value)
         writer.parquet(path)
 
     def _write(self, table: Table, rows: DataFrame, mode: str, label: str) -> None:

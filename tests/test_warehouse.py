@@ -3,6 +3,7 @@
 import os
 from urllib.parse import urlparse
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ EVENTS = Table(
     primary_key="id",
     defaults={"flag": "0"},
     hidden={"tens": "int"},
-    layout=Layout("tens", "id div 10", sort_by=("note",)),
+    layout=Layout("tens", "id div 10", sort_by=("note",), bloom_filters=("id",)),
 )
 STATES = Table("states", {"id": "bigint", "note": "string"}, primary_key="id", merge_key="id")
 
@@ -53,6 +54,16 @@ def test_appends_bind_by_name_and_happen_once_per_label(warehouse, notes):
         warehouse.append(EVENTS, notes("c", 3), "../elsewhere")
 
 
+def test_bloom_filters_are_sized_to_their_files(warehouse, notes):
+    warehouse.replace(EVENTS, notes("a", 1, 2, 3))
+    (file,) = warehouse.read(EVENTS).inputFiles()
+    filters = duckdb.sql(
+        f"SELECT path_in_schema FROM parquet_metadata('{urlparse(file).path}') "
+        "WHERE bloom_filter_length BETWEEN 1 AND 4096"
+    )
+    assert filters.fetchall() == [("id",)]
+
+
 def test_a_broken_write_is_never_visible(warehouse, notes):
     warehouse.replace(STATES, notes("old", 1))
     with pytest.raises(Crash):
