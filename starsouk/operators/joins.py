@@ -10,14 +10,14 @@ from starsouk.operators.frames import union_all
 SMALL_TABLE_BYTES = 8 * 2**20
 
 
-def is_small(*frames: DataFrame) -> bool:
-    """Whether the frames together stay under :data:`SMALL_TABLE_BYTES`.
+def estimated_bytes(rows: DataFrame) -> int:
+    """A frame's size as Spark derives it from file sizes, without a job; huge if unknown."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    Spark derives the figure from file sizes without running a job. A frame of unknown size
-    counts as large.
-    """
-    plans = (frame._jdf.queryExecution().optimizedPlan() for frame in frames)
-    return sum(int(str(plan.stats().sizeInBytes())) for plan in plans) <= SMALL_TABLE_BYTES
+
+def is_small(*frames: DataFrame) -> bool:
+    """Whether the frames together stay under :data:`SMALL_TABLE_BYTES`."""
+    return sum(map(estimated_bytes, frames)) <= SMALL_TABLE_BYTES
 
 
 def broadcast_if_small(table: DataFrame, *sources: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsouk.operators.frames import named
+from starsouk.operators.joins import is_small
 from starsouk.session import shuffle_partitions
 
 MAX_HOT_KEYS = 10_000
@@ -62,7 +63,7 @@ def lookup(
     table: DataFrame,
     key: str,
     *,
-    row_id: str,
+    row_id: Column | str,
     how: str = "left",
     hot: HotKeys | None = None,
 ) -> DataFrame:
@@ -79,6 +80,24 @@ def lookup(
     return salted.join(replicated, [key, "_slice"], how).drop("_slice")
 
 
+def attach(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    *,
+    row_id: Column | str,
+    how: str = "left",
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """Broadcast a table that is checked to be small, and :func:`lookup` a larger one.
+
+    ``sized_by`` is a frame of known size that the table does not outgrow.
+    """
+    if is_small(table if sized_by is None else sized_by):
+        return rows.join(F.broadcast(table), key, how)
+    return lookup(rows, table, key, row_id=row_id, how=how)
+
+
 def with_group_totals(
     rows: DataFrame,
     key: str,

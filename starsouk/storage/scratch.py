@@ -11,8 +11,12 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsouk.session import default_settings
 from starsouk.storage.paths import join_path, resolve
 
+# Once a table is staged, nothing needs the shuffles behind it, so they need not hold disk space.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _staged_in_scope: ContextVar[list | None] = ContextVar("staged_in_scope", default=None)
 
 
@@ -41,7 +45,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "stage")
     # Dictionaries cost more to build than they save on a table that is read only a few times.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    with default_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        rows.write.option("parquet.enable.dictionary", False).parquet(path)
     staged = _staged_in_scope.get()
     if staged is not None:
         staged.append(resolve(spark, path))
