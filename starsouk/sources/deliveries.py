@@ -14,6 +14,7 @@ column expressions into a ``verdict`` and, if that is ``ok``, its ``records``:
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -125,18 +126,30 @@ def _is_one_json_document(text: Column) -> Column:
     return after_first.eqNullSafe(F.array(marker))
 
 
+def _quote_numbers(text: Column, key: str) -> Column:
+    # Spark renders a number as text by way of a double; in quotes it keeps every digit.
+    spelled = "".join(rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in key)
+    member = rf'([{{,]\s*+"{spelled}"\s*+:\s*+)(-?\d[\d.eE+-]*+)'
+    return F.regexp_replace(text, member, '$1"$2"')
+
+
 def parse_json_files(
-    files: DataFrame, root: str = CATALOG_ROOT, fields: Sequence[str] = PRODUCT_FIELDS
+    files: DataFrame,
+    root: str = CATALOG_ROOT,
+    fields: Sequence[str] = PRODUCT_FIELDS,
+    exact: str = "prix_catalogue",
 ) -> DataFrame:
     """Check and parse each distinct JSON document that lists its records under ``root``.
 
-    Strings are unescaped and other values become JSON text. A list element that is no object
-    gives a record of nulls. Only refused files keep their ``content``.
+    Strings are unescaped and other values become JSON text; a number in the field ``exact`` stays
+    as written. A list element that is no object gives a record of nulls. Only refused files keep
+    their ``content``.
     """
+    content = _quote_numbers(F.col("content"), exact)
     record_type = f"struct<{', '.join(f'{name}: string' for name in fields)}>"
 
     def listed_as(element_type: str) -> Column:
-        return F.from_json("content", f"{root} array<{element_type}>", _STRICT_JSON)[root]
+        return F.from_json(content, f"{root} array<{element_type}>", _STRICT_JSON)[root]
 
     def as_record(text: Column, element: Column) -> Column:
         is_string = F.schema_of_variant(element).eqNullSafe("STRING")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from starsouk.functions.text import or_blank
+from starsouk.operators.frames import evaluate_once
 from starsouk.operators.joins import broadcast_if_small
 from starsouk.operators.numbering import accumulate_rows, number_rows
-from starsouk.sources import deliveries
+from starsouk.sources import csv_records, deliveries
 from starsouk.sources.feeds import Feed, SourceError
 from starsouk.storage.scratch import materialize, staging
 
@@ -20,57 +21,82 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_CLOSED_FIELD = r'(?:(?:"[^"]*+")++)?+(?!")[^,]*+'
 
 
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    line = F.col("value")
-    is_whole_record = line.rlike(rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z")
-    return not spark.read.text(path).where(line.contains('"') & ~is_whole_record).isEmpty()
+def _read_header(spark: SparkSession, path: str) -> list[str]:
+    line = csv_records.without_line_end("value")
+    is_broken = csv_records.ends_in_quotes(line) | line.contains("\r")
+    lines = csv_records.read_lines(spark, path).where(line != "")
+    first = lines.select(is_broken, deliveries.split_fields(line)).first()
+    if first is None or first[0]:
+        raise SourceError(f"{path} does not begin with a header line that ends in LF or CRLF")
+    return first[1]
 
 
-def _number_in_file_order(records: DataFrame) -> DataFrame:
-    """Stage scanned records and give them a ``line_no``; only one row per split is sorted."""
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a headed CSV file, or a folder of parts with one header, as text plus ``line_no``.
+
+    Empty and missing trailing fields are ``''``; ``NA``, padding and leading zeros stay as
+    written. An unclosed quote, a record longer than the header and a part with another header are
+    errors. Every file is split across tasks, and only one row per split is sorted.
+    """
+    header = _read_header(spark, path)
+    fields = F.col("_fields")
+    records = evaluate_once(
+        csv_records.read_records(spark, path), _fields=deliveries.split_fields(F.col("value"))
+    )
     staged = materialize(
         records.select(
-            "*",
-            F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_row"),
+            *(or_blank(F.get(fields, at)).alias(f"field_{at}") for at in range(len(header))),
+            "_split",
+            "_row",
+            (fields == F.lit(header)).alias("is_header"),
+            (F.array_size(fields) > len(header)).alias("is_overlong"),
+        )
+    )
+    opens_file = F.row_number().over(Window.partitionBy("_split.file_path").orderBy("_split")) == 1
+    splits = (
+        staged.groupBy("_split")
+        .agg(
+            F.min("_row").alias("first"),
+            F.count("*").alias("size"),
+            F.min_by("is_header", "_row").alias("is_header"),
+            F.expr("min(IF(is_overlong, _row, NULL)) AS overlong"),
         )
+        .withColumn("headers", opens_file.cast("int"))
+        .withColumns({"first": F.expr("first + headers"), "size": F.expr("size - headers")})
     )
-    splits = staged.groupBy("_split").agg(F.min("_row").alias("first"), F.count("*").alias("size"))
+    splits = accumulate_rows(splits, ["_split"], "size").withColumn(
+        "shift", F.expr("running_total - size - first + 1")
+    )
+    _check_splits(splits, path)
     # Grouping shows Spark that the join adds no rows, so a small file is still known to be small.
-    shifts = (
-        accumulate_rows(splits, ["_split"], "size")
-        .groupBy("_split")
-        .agg(F.expr("max(running_total - size - first + 1) AS _shift"))
+    shifts = splits.groupBy("_split").agg(
+        F.max("first").alias("first"), F.max("shift").alias("shift")
     )
     return (
         staged.join(broadcast_if_small(shifts), "_split")
-        .withColumn("line_no", F.col("_row") + F.col("_shift"))
-        .drop("_split", "_row", "_shift")
+        .where("_row >= first")
+        .select(
+            *(F.col(f"field_{header.index(name)}").alias(name) for name in _named(header)),
+            F.expr("_row + shift AS line_no"),
+        )
     )
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed CSV file, or a folder of parts with one header, as text plus ``line_no``.
+def _named(header: list[str]) -> list[str]:
+    return [name for name in dict.fromkeys(header) if name not in ("", "line_no")]
 
-    Empty and missing trailing fields are ``''``; ``NA``, padding and leading zeros stay as
-    written. A record longer than the header is an error. Files are split across tasks unless a
-    field holds a line break, which only a reader of the whole file can tell from a record's end.
-    """
-    multi_line = _has_quoted_line_breaks(spark, path)
-    reader = spark.read.options(**_CSV_DIALECT, multiLine=multi_line, enforceSchema=False)
-    header = reader.csv(path).schema
-    records = reader.csv(
-        path, StructType(list(header)).add("_uneven", "string"), columnNameOfCorruptRecord="_uneven"
-    )
-    numbered = _number_in_file_order(records)
-    is_overlong = F.array_size(deliveries.split_fields(F.col("_uneven"))) > len(header)
-    overlong = numbered.where(F.isnotnull("_uneven") & is_overlong).select("line_no").first()
+
+def _check_splits(splits: DataFrame, path: str) -> None:
+    is_stray = F.expr("headers = 1 AND NOT is_header")
+    stray, overlong = splits.agg(
+        F.min(F.when(is_stray, F.col("_split.file_path"))), F.expr("min(overlong + shift)")
+    ).first()
+    if stray:
+        raise SourceError(f"{stray} has another header than the other parts")
     if overlong:
-        raise SourceError(f"Record {overlong.line_no} of {path} has more fields than the header")
-    return numbered.drop("_uneven").fillna("")
+        raise SourceError(f"Record {overlong} of {path} has more fields than the header")
 
 
 def read_json(spark: SparkSession, path: str) -> DataFrame:
