@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starsouk.functions.measures import or_zero, ratio
@@ -12,43 +12,44 @@ from starsouk.model.star import Star
 from starsouk.operators.joins import broadcast_if_small
 from starsouk.storage.scratch import materialize
 
-# A day that sells less than this share of the median day holds stray, misdated orders.
-TRADING_DAY_SHARE = 0.1
+# The weight of a day that sells at least half as much as the median day.
+FULL_WEIGHT = 1_000_000
 
 
 def _expected_volume(calendar: DataFrame, past_sales: DataFrame) -> DataFrame:
     """For every calendar day, the units that the whole shop would sell without a sales event.
 
     A linear trend through ordinary days is scaled by weekday and then by the median of the
-    day's kind, Ramadan or not, which leaves the peaks of sales events out. The windows here hold
-    one row per calendar day.
+    day's kind, Ramadan or not, which leaves the peaks of sales events out. Every day with sales
+    counts, but one far below the median day, as made by a few misdated orders, weighs little. The
+    windows here hold one row per calendar day.
     """
-    units, everywhere = F.col("units"), Window.partitionBy()
-    day_no = F.unix_date("date_complete")
-    is_ordinary = units.isNotNull() & (F.col("est_ramadan") == 0)
+    units, weight, everywhere = F.col("units"), F.col("weight"), Window.partitionBy()
 
-    def ordinary(value: Column) -> Column:
-        return F.when(is_ordinary, value)
-
-    slope = or_zero(F.regr_slope(ordinary(units), day_no).over(everywhere))
-    trend = F.avg(ordinary(units)).over(everywhere) + slope * (
-        day_no - F.avg(ordinary(day_no)).over(everywhere)
-    )
-    excess = ratio(units, F.col("expected"))
+    def ordinary_mean(value: Column, among: WindowSpec = everywhere) -> Column:
+        counted = F.when(value.isNotNull() & (F.col("est_ramadan") == 0), weight.cast("double"))
+        return ratio(F.sum(counted * value).over(among), F.sum(counted).over(among))
 
     def scaled_by(factor: Column) -> Column:
         return F.col("expected") * F.coalesce(factor, F.lit(1.0))
 
+    # Weighted by units, the median is that of the days on which the shop really trades.
+    median_day = F.percentile(units, 0.5, or_zero(units)).over(everywhere)
+    share = F.when(units.isNotNull(), F.least(2 * ratio(units, median_day), F.lit(1.0)))
+    day_no, elapsed = F.unix_date("date_complete"), F.col("elapsed")
+    slope = or_zero(ratio(ordinary_mean(elapsed * units), ordinary_mean(elapsed * elapsed)))
+    excess = ratio(units, F.col("expected"))
+    typical = F.percentile(excess, 0.5, or_zero(weight)).over(Window.partitionBy("est_ramadan"))
     totals = past_sales.groupBy("date_complete").agg(F.sum(units).alias("units"))
-    is_trading = units >= TRADING_DAY_SHARE * F.median(units).over(everywhere)
     return (
         calendar.join(totals, "date_complete", "left")
-        .withColumn("units", F.when(is_trading, units))
-        .withColumn("expected", F.greatest(trend, F.lit(0.0)))
+        .withColumn("weight", F.ceil(FULL_WEIGHT * share**3))
+        .withColumn("elapsed", day_no - ordinary_mean(day_no))
+        .withColumn("expected", F.greatest(ordinary_mean(units) + slope * elapsed, F.lit(0.0)))
         .withColumn(
-            "expected", scaled_by(F.avg(ordinary(excess)).over(Window.partitionBy("jour_semaine")))
+            "expected", scaled_by(ordinary_mean(excess, Window.partitionBy("jour_semaine")))
         )
-        .withColumn("expected", scaled_by(F.median(excess).over(Window.partitionBy("est_ramadan"))))
+        .withColumn("expected", scaled_by(typical))
         .select("date_complete", "est_ramadan", "expected")
     )
 

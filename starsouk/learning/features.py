@@ -1,7 +1,8 @@
-"""Linear models over categories whose number of values grows with the data."""
+"""Linear models over categories, and tables of effects for keys that grow with the data."""
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -10,11 +11,14 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsouk.storage.scratch import scratch_path
+from starsouk.functions.measures import or_zero
+from starsouk.operators.skew import attach
+from starsouk.storage.scratch import materialize, scratch_path
+
+log = logging.getLogger(__name__)
 
 SLOTS_PER_VALUE = 32
-MAX_SLOTS = 2**20
-MAX_ITERATIONS = 30
+MAX_ITERATIONS = 1000
 GRADIENTS_PER_MERGE = 16
 
 # The ridge penalty, as the number of rows of evidence that a value needs to get half its effect.
@@ -31,14 +35,16 @@ def fit_linear(
     """Fit a ridge-penalized model to the ``label`` and ``weight`` columns; None without rows.
 
     Categories are hashed, so no dictionary of them is collected or broadcast, and a null or
-    unseen value simply has no effect.
+    unseen value simply has no effect. Every task holds the coefficients, so keys such as brands,
+    whose number grows with the data, belong in :func:`with_key_effects`. The fit runs until it has
+    converged, and warns if it has not after :data:`MAX_ITERATIONS`.
     """
     sizes = training.agg(F.sum("weight"), sum(map(F.approx_count_distinct, categories))).first()
     total_weight, values = sizes
     if not total_weight:
         return None
     hasher = FeatureHasher(
-        numFeatures=min(MAX_SLOTS, SLOTS_PER_VALUE << (values + len(numbers)).bit_length()),
+        numFeatures=SLOTS_PER_VALUE << (values + len(numbers)).bit_length(),
         inputCols=[*categories, *numbers],
         categoricalCols=list(categories),
         outputCol="features",
@@ -52,7 +58,24 @@ def fit_linear(
         aggregationDepth=max(2, math.ceil(math.log(cores, GRADIENTS_PER_MERGE))),
         **settings,
     )
-    return Pipeline(stages=[hasher, model]).fit(training.coalesce(cores))
+    fitted = Pipeline(stages=[hasher, model]).fit(training.coalesce(cores))
+    if fitted.stages[-1].summary.totalIterations >= MAX_ITERATIONS:
+        log.warning("%s did not converge in %d iterations", estimator.__name__, MAX_ITERATIONS)
+    return fitted
+
+
+def with_key_effects(
+    model: PipelineModel, training: DataFrame, rows: DataFrame, key: str, row_id: str
+) -> DataFrame:
+    """A regression's ``prediction`` for the rows, plus what it misses on average for their key.
+
+    The effects are a table that is joined, so any number of keys each get their own. They are
+    shrunk like the model's coefficients, and a null or unseen key has none.
+    """
+    effect = F.expr(f"sum(weight * (label - prediction)) / (sum(weight) + {PRIOR_ROWS}) AS _effect")
+    effects = materialize(model.transform(training).groupBy(key).agg(effect))
+    scored = model.transform(attach(rows, effects, key, row_id=row_id))
+    return scored.withColumn("prediction", F.col("prediction") + or_zero("_effect")).drop("_effect")
 
 
 def stored(model: PipelineModel, spark: SparkSession) -> PipelineModel:

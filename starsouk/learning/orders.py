@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsouk.functions.measures import or_zero
-from starsouk.learning.features import fit_linear, stored
+from starsouk.learning.features import fit_linear, stored, with_key_effects
 from starsouk.model.star import Star
 from starsouk.operators.skew import find_hot_keys, with_group_totals
 from starsouk.schema import DELIVERED, RETURNED
 from starsouk.storage.scratch import materialize
 
-# How many average orders a customer's or product's own return rate is blended with.
+# How many average orders the own return rate of a customer, product or brand is blended with.
 PRIOR_ORDERS = 20
 
 
@@ -42,11 +42,11 @@ def return_risk(star: Star, cutoff: date) -> DataFrame:
     """The probability of a return for each settled order from ``cutoff`` on.
 
     A logistic regression learns from earlier delivered and returned orders. It sees only what
-    is known when ordering: the product, payment, zone, and past returns of product and customer.
+    is known when ordering: the product, payment, zone, and past returns of product, brand and
+    customer.
     """
-    of_product = ["categorie", "marque", "tranche_prix"]
-    categories = [*of_product, "mode_paiement", "zone_geo"]
-    keys = ("id_client", "id_produit")
+    categories = ["categorie", "tranche_prix", "mode_paiement", "zone_geo"]
+    keys = ("id_client", "id_produit", "marque")
     settled = star.located_orders.where(F.col("statut_commande").isin(DELIVERED, RETURNED))
     placed = star.placed(star.dated(settled), keep_unknown=True)
     label = F.when(F.col("date_complete") < cutoff, F.col("a_retour")).alias("label")
@@ -76,22 +76,25 @@ def delivery_delays(star: Star, cutoff: date) -> DataFrame:
     The delay is a sum of effects of zone, weekday and courier, fitted to the mean delay of each
     combination among earlier orders.
     """
-    categories = ["zone_geo", "jour_semaine", "id_livreur"]
+    categories = ["zone_geo", "jour_semaine"]
     is_past = F.col("date_complete") < cutoff
     deliveries = materialize(
         star.placed(star.dated(star.located_orders), keep_unknown=True)
         .withColumn("actual_days", F.datediff("date_livraison", "date_complete"))
-        .select("id_commande", "date_complete", "actual_days", *categories)
+        .select("id_commande", "date_complete", "actual_days", "id_livreur", *categories)
     ).where("actual_days >= 0")
     training = materialize(
         deliveries.where(is_past)
-        .groupBy(*categories)
+        .groupBy("id_livreur", *categories)
         .agg(F.avg("actual_days").alias("label"), F.count("*").alias("weight"))
     )
 
     model = fit_linear(LinearRegression, training, categories, solver="l-bfgs")
     later = deliveries.where(~is_past)
-    scored = model.transform(later) if model else later.withColumn("prediction", F.lit(0.0))
+    if model:
+        scored = with_key_effects(model, training, later, "id_livreur", row_id="id_commande")
+    else:
+        scored = later.withColumn("prediction", F.lit(0.0))
     return scored.select(
         "id_commande", "actual_days", F.greatest("prediction", F.lit(0.0)).alias("predicted_days")
     )

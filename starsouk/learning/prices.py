@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsouk.learning.features import fit_linear
+from starsouk.learning.features import fit_linear, with_key_effects
 from starsouk.storage.scratch import materialize
 
 
@@ -36,10 +36,12 @@ def price_estimates(products: DataFrame, held_out_from: date) -> DataFrame:
         {"label": F.log("prix_catalogue"), "weight": F.lit(1)}
     )
 
-    categories = ["categorie", "shelf", "marque"]
-    model = fit_linear(LinearRegression, training, categories, solver="l-bfgs")
+    model = fit_linear(LinearRegression, training, ["categorie", "shelf"], solver="l-bfgs")
     wanted = catalogue.where("price_status IS NOT NULL")
-    scored = model.transform(wanted) if model else wanted.withColumn("prediction", F.lit(None))
+    if model:
+        scored = with_key_effects(model, training, wanted, "marque", row_id="id_produit")
+    else:
+        scored = wanted.withColumn("prediction", F.lit(None))
     return scored.select(
         "id_produit", "price_status", "prix_catalogue", F.exp("prediction").alias("estimated_price")
     )
