@@ -12,6 +12,7 @@ from starsouk.functions.measures import money, ratio
 from starsouk.model.star import Star
 from starsouk.operators.frames import evaluate_once
 from starsouk.operators.joins import broadcast_if_small
+from starsouk.operators.skew import attach
 from starsouk.schema import CALENDAR_END, CALENDAR_START
 
 
@@ -69,8 +70,9 @@ def season_period_sales(star: Star, periods: DataFrame) -> DataFrame:
     )
     orders = star.orders.withColumn("year", F.expr(_year_bucket("id_temps")))
     covering = F.filter("spans", lambda span: F.col("id_temps").between(span.first, span.last))
+    spanned = attach(orders, by_year, "year", row_id="id_commande", how="inner", sized_by=periods)
     totals = (
-        evaluate_once(orders.join(broadcast_if_small(by_year, periods), "year"), hits=covering)
+        evaluate_once(spanned, hits=covering)
         .withColumn("period_id", F.explode("hits.period_id"))
         .groupBy("period_id")
         .agg(

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from starsouk.functions.numbers import parse_whole_number
 from starsouk.functions.text import fold, or_blank, tidy
 from starsouk.operators.frames import union_all
-from starsouk.operators.joins import broadcast_if_small
 from starsouk.operators.numbering import number_list
+from starsouk.operators.skew import attach
 from starsouk.schema import DIM_REGION, UNKNOWN_PLACE, UNKNOWN_REGION, UNKNOWN_REGION_KEY
 from starsouk.sources import feeds
 from starsouk.sources.locations import Sources
@@ -29,7 +29,8 @@ def _short_substrings(text: Column) -> Column:
 class Gazetteer:
     """The city list and its known variant spellings, as lookups that never add or drop rows.
 
-    The lookups grow only with these two lists and are broadcast while those are small.
+    The lookups grow only with these two lists and are broadcast while those are small. Beyond that,
+    the rows of dominant cities are salted by their first column.
     """
 
     def __init__(self, cities: DataFrame, variants: DataFrame) -> None:
@@ -89,7 +90,8 @@ class Gazetteer:
         ``outcome`` names a column to add that says ``blank``, ``matched`` or ``unmatched``.
         """
         known = self.aliases.selectExpr("alias AS _alias", "nom_ville_standard AS _city")
-        known = broadcast_if_small(known, self.cities, self.variants)
+        typed = rows.withColumn("_alias", fold(column))
+        lists = union_all([self.cities, self.variants])
         is_blank = or_blank(column) == ""
         name = F.when(is_blank, UNKNOWN_PLACE).otherwise(F.coalesce("_city", tidy(column)))
         columns = {column: name}
@@ -98,7 +100,7 @@ class Gazetteer:
                 F.when(is_blank, "blank").when(F.isnull("_city"), "unmatched").otherwise("matched")
             )
         return (
-            rows.join(known, fold(column) == F.col("_alias"), "left")
+            attach(typed, known, "_alias", row_id=rows.columns[0], sized_by=lists)
             .withColumns(columns)
             .drop("_alias", "_city")
         )
@@ -108,18 +110,24 @@ class Gazetteer:
 
         A name that the city list has twice stands for the first of its rows.
         """
-        places = self.regions.groupBy(F.col("nom_ville_standard").alias(column)).agg(
-            F.min("id_region").alias("id_region"),
-            F.min_by("region_admin", "id_region").alias("region_admin"),
-            F.min_by("zone_geo", "id_region").alias("zone_geo"),
-        )
+        places = places_by_name(self.regions).withColumnRenamed("nom_ville_standard", column)
         nowhere = {
             "id_region": UNKNOWN_REGION_KEY,
             "region_admin": UNKNOWN_REGION,
             "zone_geo": UNKNOWN_PLACE,
         }
-        places = broadcast_if_small(places, self.cities)
-        return self.harmonize(rows, column).join(places, column, "left").fillna(nowhere)
+        named = self.harmonize(rows, column)
+        located = attach(named, places, column, row_id=rows.columns[0], sized_by=self.cities)
+        return located.fillna(nowhere)
+
+
+def places_by_name(regions: DataFrame) -> DataFrame:
+    """The key, region and zone of each standard name: those of its first row."""
+    return regions.groupBy("nom_ville_standard").agg(
+        F.min("id_region").alias("id_region"),
+        F.min_by("region_admin", "id_region").alias("region_admin"),
+        F.min_by("zone_geo", "id_region").alias("zone_geo"),
+    )
 
 
 def region_dimension(cities: DataFrame) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from starsouk.cleaning.cities import Gazetteer
 from starsouk.functions.dates import parse_date
-from starsouk.functions.text import fold, is_email, or_default, recode, strip, tidy
+from starsouk.functions.text import fold, is_email, or_blank, or_default, recode, strip, tidy
 from starsouk.operators.frames import tally, union_all
 from starsouk.operators.ranking import first_per_key
 from starsouk.operators.skew import with_group_totals
 from starsouk.schema import CUSTOMER_CHANGES, DEFAULT_SEGMENT, UNKNOWN
+from starsouk.settings import DEFAULTS, Settings
 
 # The gender codes, each with the spellings that stand for it.
 GENDER_SPELLINGS = {
@@ -25,7 +26,7 @@ DAYS_PER_YEAR = 365.25
 MAX_AGE = 120
 
 
-def check_fields(raw: DataFrame, run_date: date) -> DataFrame:
+def check_fields(raw: DataFrame, run_date: date, settings: Settings = DEFAULTS) -> DataFrame:
     """Normalize gender, parse dates, derive ``age`` and check the email of every row.
 
     A birth after the run date or over 120 years before it is nulled and flagged in
@@ -35,8 +36,8 @@ def check_fields(raw: DataFrame, run_date: date) -> DataFrame:
     parsed = raw.fillna("", ["id_client", "email", "canal_acquisition"]).withColumns(
         {
             "sexe": recode("sexe", GENDER_SPELLINGS, UNKNOWN),
-            "date_naissance": parse_date("date_naissance"),
-            "date_inscription": parse_date("date_inscription"),
+            "date_naissance": parse_date("date_naissance", settings.customer_dates),
+            "date_inscription": parse_date("date_inscription", settings.customer_dates),
             "email_valide": is_email("email"),
             "email_norm": fold("email"),
         }
@@ -90,18 +91,31 @@ def standardize(checked: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     return gazetteer.locate(segmented, "ville")
 
 
-def clean_customers(raw: DataFrame, gazetteer: Gazetteer, run_date: date) -> DataFrame:
+def clean_customers(
+    raw: DataFrame, gazetteer: Gazetteer, run_date: date, settings: Settings = DEFAULTS
+) -> DataFrame:
     """One checked and standardized row per email."""
-    return standardize(surviving_rows(check_fields(raw, run_date)), gazetteer)
+    return standardize(surviving_rows(check_fields(raw, run_date, settings)), gazetteer)
 
 
-def clean_updates(updates: DataFrame, gazetteer: Gazetteer, run_date: date) -> DataFrame:
+def update_fault(run_date: date) -> Column:
+    """Why a change record cannot be placed in a history; null if it can."""
+    return (
+        F.when(or_blank("id_client") == "", "missing_id")
+        .when(F.isnull("change_date"), "missing_date")
+        .when(F.col("change_date") <= F.lit(run_date), "before_extract")
+    )
+
+
+def clean_updates(
+    updates: DataFrame, gazetteer: Gazetteer, run_date: date, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Clean change records like the extract of ``run_date``, which supersedes any dated earlier.
 
-    Records without an id or a date cannot be placed in a history and are left out.
+    Records with an :func:`update_fault` are left out.
     """
-    usable = updates.where((F.col("id_client") != "") & (F.col("change_date") > F.lit(run_date)))
-    return standardize(check_fields(usable, run_date), gazetteer).select(*CUSTOMER_CHANGES.columns)
+    checked = check_fields(updates.where(update_fault(run_date).isNull()), run_date, settings)
+    return standardize(checked, gazetteer).select(*CUSTOMER_CHANGES.columns)
 
 
 def customer_audit(raw: DataFrame, kept: DataFrame) -> DataFrame:

@@ -7,13 +7,13 @@ that clean rows, rejects and counters all come from one pass.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starsouk.functions.dates import parse_date
 from starsouk.functions.numbers import fits, parse_number
 from starsouk.functions.text import or_default, recode
-from starsouk.operators.frames import evaluate_once
+from starsouk.operators.frames import evaluate_once, union_all
 from starsouk.operators.ranking import first_per_key
 from starsouk.operators.skew import find_hot_keys, with_group_totals
 from starsouk.schema import FACT_ORDERS, ORDER_FIELDS, RETURNED, UNKNOWN_COURIER, UNKNOWN_STATUS
@@ -76,27 +76,67 @@ def screen_first_copies(raw: DataFrame) -> DataFrame:
     return apply_rules(first_per_key(text, ["id_commande"], ["line_no"]))
 
 
-def mark_duplicates(raw: DataFrame, received: DataFrame | None = None) -> DataFrame:
-    """Every raw row, with ``is_duplicate`` and the ``first_line_no`` of its id.
+def _as_numbered_text(raw: DataFrame) -> DataFrame:
+    line_no = F.coalesce("line_no", F.raise_error("An order has no line_no"))
+    return raw.fillna("", ORDER_FIELDS).withColumn("line_no", line_no)
 
-    ``received`` lists distinct ``id_commande`` that came in earlier loads. All rows of these are
-    duplicates, without a first line.
-    """
-    text = raw.fillna("", ORDER_FIELDS)
-    hot = find_hot_keys(text, "id_commande")
+
+def _with_first_lines(rows: DataFrame, received: DataFrame | None) -> DataFrame:
+    hot = find_hot_keys(rows, "id_commande")
     if received is not None:
         # An id from an earlier load joins its group as a copy without a line number.
-        text = text.unionByName(received.select("id_commande"), allowMissingColumns=True)
+        rows = union_all([rows, received.select("id_commande")])
     totals = {"first_line_no": F.min("line_no"), "_known": F.max(F.isnull("line_no"))}
     return (
-        with_group_totals(text, "id_commande", totals, row_id="line_no", hot=hot)
+        with_group_totals(rows, "id_commande", totals, row_id="line_no", hot=hot)
         .where("line_no IS NOT NULL")
         .withColumn("first_line_no", F.expr("IF(_known, NULL, first_line_no)"))
-        .withColumn("is_duplicate", F.expr("first_line_no IS DISTINCT FROM line_no"))
         .drop("_known")
     )
 
 
+def _copies_on_one_line(rows: DataFrame, *first: Column) -> WindowSpec:
+    """Rows of one id that also share a line number, as when a file is delivered twice."""
+    arrival = [name for name in ("received_at",) if name in rows.columns]
+    content = F.xxhash64(*ORDER_FIELDS)
+    return Window.partitionBy("line_no", "id_commande").orderBy(*first, *arrival, content)
+
+
+def mark_duplicates(raw: DataFrame, received: DataFrame | None = None) -> DataFrame:
+    """Every raw row, with ``is_duplicate`` and the ``first_line_no`` of its id.
+
+    One row per id is no duplicate, even if several have its lowest line number; a row without a
+    line number fails the job. ``received`` lists ``id_commande`` that came in earlier loads. All
+    rows of these are duplicates, without a first line.
+    """
+    is_repeat = F.row_number().over(_copies_on_one_line(raw)) > 1
+    is_later = F.expr("first_line_no IS DISTINCT FROM line_no")
+    rows = _with_first_lines(_as_numbered_text(raw), received)
+    return rows.withColumn("is_duplicate", is_later | is_repeat)
+
+
+def mark_duplicates_in_ranges(raw: DataFrame, received: DataFrame | None = None) -> DataFrame:
+    """:func:`mark_duplicates`, range-partitioned by line, from a single shuffle of whole rows.
+
+    Later copies are found from ids and line numbers alone. A marker for each travels with the rows
+    and sorts just before the copy that it condemns.
+    """
+    text = _as_numbered_text(raw)
+    lines = _with_first_lines(text.select("id_commande", "line_no"), received)
+    markers = lines.where(
+        "first_line_no IS DISTINCT FROM line_no"
+    ).selectExpr("*", "true AS _marker")
+    rows = text.selectExpr("*", "line_no AS first_line_no", "false AS _marker")
+    copies = _copies_on_one_line(raw, F.desc("_marker"))
+    so_far = copies.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marks = {
+        "is_duplicate": F.row_number().over(copies) > 1,
+        "first_line_no": F.first("first_line_no").over(so_far),
+    }
+    ranges = union_all([rows, markers]).repartitionByRange("line_no", "id_commande")
+    return ranges.withColumns(marks).where("NOT _marker").drop("_marker")
+
+
 def screen_orders(raw: DataFrame, received: DataFrame | None = None) -> DataFrame:
     """Every raw row, with :func:`mark_duplicates` and :func:`apply_rules`."""
     return apply_rules(mark_duplicates(raw, received))

@@ -11,6 +11,7 @@ from starsouk.functions.numbers import band, parse_number
 from starsouk.functions.text import parse_flag, tidy
 from starsouk.operators.frames import evaluate_once, tally
 from starsouk.schema import PRODUCT_DESCRIPTORS
+from starsouk.settings import DEFAULTS, Settings
 
 # The price bands in dirhams, as (lowest price, label), and the label for a price of 0.
 PRICE_BANDS = (
@@ -23,7 +24,7 @@ PRICE_BANDS = (
 NO_PRICE_BAND = "Non renseigné"
 
 
-def clean_products(raw: DataFrame) -> DataFrame:
+def clean_products(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Tidy whichever descriptors exist, type the flag, date and price, and band the price.
 
     An unreadable price becomes 0 and sets ``prix_manquant``; a negative one has no band.
@@ -40,7 +41,7 @@ def clean_products(raw: DataFrame) -> DataFrame:
                     band(price, PRICE_BANDS)
                 ),
                 "actif": parse_flag(F.col("actif")),
-                "date_creation": parse_date("date_creation"),
+                "date_creation": parse_date("date_creation", settings.product_dates),
             }
         )
         .drop("_price")

@@ -19,12 +19,6 @@ def _checked_customers(sources: Sources) -> DataFrame:
     return customers.check_fields(sources.open(feeds.CUSTOMERS), sources.run_date)
 
 
-def _city_spellings(sources: Sources) -> DataFrame:
-    return spellings.city_spellings(
-        sources.open(feeds.ORDERS), sources.open(feeds.CUSTOMERS), Gazetteer.of(sources)
-    )
-
-
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid first copy of every order, typed and normalized; logs the rows per rule."""
     sources = Sources(spark, data_dir)
@@ -79,13 +73,15 @@ def city_alias_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harmonize_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every typed city spelling, its standard name and how often it occurs."""
-    return _city_spellings(Sources(spark, data_dir))
+    sources = Sources(spark, data_dir)
+    return spellings.city_spellings(
+        sources.open(feeds.ORDERS), sources.open(feeds.CUSTOMERS), Gazetteer.of(sources)
+    )
 
 
 def suggest_city_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest standard city for each spelling that no alias covers."""
-    sources = Sources(spark, data_dir)
-    return spellings.city_suggestions(_city_spellings(sources), sources.open(feeds.CITIES))
+    return spellings.suggestions_for(Sources(spark, data_dir))
 
 
 def parse_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from starsouk.functions.text import fold, or_blank
 from starsouk.operators.frames import union_all, value_counts
 from starsouk.operators.fuzzy import within_edit_distance
 from starsouk.operators.ranking import first_per_key
+from starsouk.sources import feeds
+from starsouk.sources.locations import Sources
 from starsouk.storage.scratch import materialize
 
 MAX_TYPOS = 2
@@ -83,3 +85,10 @@ def city_suggestions(spellings: DataFrame, cities: DataFrame) -> DataFrame:
         .fillna({"n_candidates": 0})
         .select("spelling", "n_rows", "suggested_city", "distance", "n_candidates")
     )
+
+
+def suggestions_for(sources: Sources) -> DataFrame:
+    """:func:`city_suggestions` for the orders and customers among a run's sources."""
+    gazetteer = Gazetteer.of(sources)
+    typed = city_spellings(sources.open(feeds.ORDERS), sources.open(feeds.CUSTOMERS), gazetteer)
+    return city_suggestions(typed, gazetteer.cities)

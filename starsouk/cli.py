@@ -7,25 +7,35 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from starsouk import schema
 from starsouk.cleaning.cities import Gazetteer
-from starsouk.plans import build, customers, export, marts, orders, products
+from starsouk.cleaning.spellings import suggestions_for
+from starsouk.plans import build, cities, customers, export, marts, orders, products, update
 from starsouk.registry import all_queries
 from starsouk.session import build_session
+from starsouk.settings import DEFAULTS, Calendar, Settings
 from starsouk.sources import feeds
 from starsouk.sources.locations import Sources
-from starsouk.storage import catalog
-from starsouk.storage.database import Database
+from starsouk.storage.database import CONNECTIONS, Database
+from starsouk.storage.scratch import staging
 from starsouk.storage.warehouse import Warehouse
 from starsouk.streaming import summaries, tables
 
 log = logging.getLogger("starsouk")
 
+_ALL_TABLES = (
+    *build.BUILT_TABLES,
+    *schema.SIDE_TABLES,
+    *summaries.SUMMARY_TABLES,
+    *summaries.SIDE_TABLES,
+    export.UNEXPORTED_ROWS,
+)
+
 
 class Run:
     """One invocation: its arguments and, once needed, the session and locations they name."""
@@ -43,7 +53,19 @@ class Run:
 
     @cached_property
     def sources(self) -> Sources:
-        return Sources(self.spark, self.args.sources, self.args.run_date, dict(self.args.source))
+        args = self.args
+        return Sources(self.spark, args.sources, args.run_date, dict(args.source), self.settings)
+
+    @cached_property
+    def calendar(self) -> Calendar:
+        if "calendar" not in self.args:
+            return DEFAULTS.calendar
+        return Calendar(*self.args.calendar, (*self.args.ramadan, *self.args.add_ramadan))
+
+    @cached_property
+    def settings(self) -> Settings:
+        formats = map(tuple, (self.args.customer_dates, self.args.product_dates))
+        return Settings(*formats, self.calendar)
 
     @cached_property
     def gazetteer(self) -> Gazetteer:
@@ -56,6 +78,25 @@ def _build(run: Run) -> None:
     build.build_report(run.warehouse, run.sources).show(truncate=False)
 
 
+def _update(run: Run) -> None:
+    """Take in customer_updates, catalog_files and order_files, then refresh the marts."""
+    offered = map(
+        run.sources.open, (feeds.CUSTOMER_UPDATES, feeds.CATALOG_FILES, feeds.ORDER_FILES)
+    )
+    update.update_warehouse(run.warehouse, *offered, run.gazetteer, run.args.load_no, run.settings)
+
+
+def _revise_calendar(run: Run) -> None:
+    """Replace the date dimension and refresh the marts."""
+    build.revise_calendar(run.warehouse, run.calendar)
+
+
+def _backfill_cities(run: Run) -> None:
+    """Correct stored cities whose spelling is nearest to exactly one standard name."""
+    repaired = cities.backfill_cities(run.warehouse, suggestions_for(run.sources))
+    repaired.orderBy("orders_repaired", ascending=False).show(truncate=False)
+
+
 def _append_orders(run: Run) -> None:
     """Append the orders of raw_orders whose ids are new."""
     raw = run.sources.open(feeds.ORDERS)
@@ -76,13 +117,14 @@ def _merge_customers(run: Run) -> None:
         run.gazetteer,
         customers.extract_date(run.warehouse),
         f"load-{run.args.load_no}",
+        run.settings,
     )
 
 
 def _upsert_catalog(run: Run) -> None:
     """Upsert the JSON documents of catalog_files into the product dimension."""
     files = run.sources.open(feeds.CATALOG_FILES)
-    products.upsert_catalog(run.warehouse, files, f"load-{run.args.load_no}")
+    products.upsert_catalog(run.warehouse, files, f"load-{run.args.load_no}", run.settings)
 
 
 def _replace_products(run: Run) -> None:
@@ -103,28 +145,28 @@ def _refresh_marts(run: Run) -> None:
 
 
 def _publish(run: Run) -> None:
-    """Point a catalog namespace at the warehouse's current tables."""
-    catalog.publish(run.warehouse, run.args.namespace, build.BUILT_TABLES)
+    """Show the warehouse's tables in a catalog namespace, now and after every later load."""
+    run.warehouse.expose(run.args.namespace, build.BUILT_TABLES)
 
 
 def _export(run: Run) -> None:
     """Copy the star schema into a JDBC database."""
     args = run.args
     properties = json.loads(args.properties.read_text()) if args.properties else {}
-    database = Database(run.spark, args.url, args.schema, properties)
+    database = Database(run.spark, args.url, args.schema, properties, args.connections)
     export.export_star(run.warehouse, database, args.replace)
     export.export_totals(run.warehouse, database).show(truncate=False)
 
 
 def _compact(run: Run) -> None:
-    """Merge the files of each star table's incremental loads into one write."""
-    for table in schema.STAR_TABLES:
+    """Merge the files of each table's incremental loads into one write."""
+    for table in _ALL_TABLES:
         run.warehouse.compact(table)
 
 
 def _obsolete(run: Run) -> None:
     """List the folders of superseded and failed writes, which may be deleted."""
-    for table in (*build.BUILT_TABLES, *schema.SIDE_TABLES, *summaries.SUMMARY_TABLES):
+    for table in _ALL_TABLES:
         for write in run.warehouse.obsolete_writes(table):
             print(write.path)
 
@@ -132,9 +174,13 @@ def _obsolete(run: Run) -> None:
 _STREAMS = {
     "orders": lambda run, **at: tables.ingest_orders(run.warehouse, gazetteer=run.gazetteer, **at),
     "customers": lambda run, **at: tables.ingest_customer_updates(
-        run.warehouse, gazetteer=run.gazetteer, run_date=customers.extract_date(run.warehouse), **at
+        run.warehouse,
+        gazetteer=run.gazetteer,
+        run_date=customers.extract_date(run.warehouse),
+        settings=run.settings,
+        **at,
     ),
-    "catalog": lambda run, **at: tables.ingest_catalog(run.warehouse, **at),
+    "catalog": lambda run, **at: tables.ingest_catalog(run.warehouse, settings=run.settings, **at),
     "monthly": lambda run, **at: summaries.MonthlyPerformance(run.warehouse).start(**at),
     "daily": lambda run, **at: summaries.DailyCitySales(run.warehouse, run.gazetteer).start(**at),
     "quality": lambda run, **at: summaries.OrderQuality(run.warehouse).start(**at),
@@ -143,7 +189,10 @@ _STREAMS = {
 
 def _stream(run: Run) -> None:
     """Follow a folder of arriving Parquet files with a streaming job."""
-    _STREAMS[run.args.job](run, inbox=run.args.inbox, interval=run.args.interval).awaitTermination()
+    args, start = run.args, _STREAMS[run.args.job]
+    start(
+        run, inbox=args.inbox, interval=args.interval, max_files=args.max_files
+    ).awaitTermination()
 
 
 def _query(run: Run) -> None:
@@ -168,6 +217,20 @@ def _feed_and_path(text: str) -> tuple[str, str]:
     return feed, path
 
 
+def _period(text: str) -> tuple[date, date]:
+    first, _, last = text.partition(":")
+    return date.fromisoformat(first), date.fromisoformat(last)
+
+
+def _calendar_options() -> argparse.ArgumentParser:
+    options, usual = argparse.ArgumentParser(add_help=False), DEFAULTS.calendar
+    add = partial(options.add_argument, type=_period, metavar="FIRST:LAST")
+    add("--calendar", default=(usual.start, usual.end), help="the days of the date dimension")
+    add("--ramadan", nargs="*", default=usual.ramadan, help="all the periods to flag")
+    add("--add-ramadan", nargs="+", default=(), help="periods to flag besides the usual ones")
+    return options
+
+
 def _parser() -> argparse.ArgumentParser:
     target = argparse.ArgumentParser(add_help=False)
     target.add_argument("--warehouse", required=True, help="root folder of the warehouse")
@@ -182,6 +245,12 @@ def _parser() -> argparse.ArgumentParser:
         help="a feed that lies elsewhere or under another name",
     )
     job.add_argument("--run-date", type=date.fromisoformat, default=date.today())
+    for option, usual in (
+        ("customer", DEFAULTS.customer_dates), ("product", DEFAULTS.product_dates)
+    ):
+        job.add_argument(
+            f"--{option}-dates", nargs="+", default=usual, metavar="FORMAT", help="such as d/M/yyyy"
+        )
     load = argparse.ArgumentParser(add_help=False, parents=[job])
     load.add_argument("--load-no", type=int, required=True, help="a finished number is skipped")
 
@@ -197,11 +266,14 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(action=action)
         return subparser
 
-    command(_build, job).add_argument("--namespace", help="also declare the tables for SQL")
-    for action in (_append_orders, _append_order_files, _merge_customers, _upsert_catalog):
+    building = command(_build, job, _calendar_options())
+    building.add_argument("--namespace", help="also declare the tables for SQL")
+    for action in (_update, _append_orders, _append_order_files, _merge_customers, _upsert_catalog):
         command(action, load)
     command(_replace_products, job)
     command(_rekey_orders, job)
+    command(_backfill_cities, job)
+    command(_revise_calendar, target, _calendar_options())
     command(_refresh_marts, target)
     command(_publish, target).add_argument("--namespace", required=True)
     command(_compact, target)
@@ -211,12 +283,16 @@ def _parser() -> argparse.ArgumentParser:
     exporting.add_argument("--url", required=True, help="JDBC URL")
     exporting.add_argument("--schema", default="dwh")
     exporting.add_argument("--properties", type=Path, help="JSON file with user, password etc.")
+    exporting.add_argument("--connections", type=int, default=CONNECTIONS, help="at most, at once")
     exporting.add_argument("--replace", action="store_true", help="drop rows loaded earlier")
 
     streaming = command(_stream, job)
     streaming.add_argument("job", choices=_STREAMS)
     streaming.add_argument("--inbox", required=True)
     streaming.add_argument("--interval", help='such as "5 minutes"; without, stop when caught up')
+    streaming.add_argument(
+        "--max-files", type=int, help="per batch, to work off a backlog in parts"
+    )
 
     querying = command(_query)
     querying.add_argument("name", choices=all_queries(), metavar="NAME")
@@ -232,7 +308,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     try:
-        args.action(Run(args))
+        with staging():
+            args.action(Run(args))
     except Exception:
         log.exception("The job failed")
         return 1

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 log = logging.getLogger("starsouk.audit")
 
 
-def log_counts(subject: str, counts: DataFrame) -> None:
-    """Log, in one line, a frame that holds a ``(name, count)`` row per rule or column."""
-    listed = ", ".join(f"{name}={count}" for name, count in counts.collect())
+def log_counts(subject: str, counts: DataFrame) -> dict[str, int]:
+    """Log in one line, and return, a frame of one ``(name, count)`` row per rule or column."""
+    by_name = dict(counts.collect())
+    listed = ", ".join(f"{name}={count}" for name, count in by_name.items())
     log.info("%s: %s", subject, listed or "none")
+    return by_name

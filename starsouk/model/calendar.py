@@ -2,32 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsouk.functions.dates import date_key
-from starsouk.schema import CALENDAR_END, CALENDAR_START, DIM_DATE
-
-# The first and last day of Ramadan in the years for which it is flagged.
-RAMADAN_PERIODS = (
-    ("2023-03-22", "2023-04-20"),
-    ("2024-03-11", "2024-04-09"),
-    ("2025-03-01", "2025-03-29"),
-)
-
-
-def date_dimension(
-    spark: SparkSession,
-    start: date = CALENDAR_START,
-    end: date = CALENDAR_END,
-    ramadan: Sequence[tuple[str, str]] = RAMADAN_PERIODS,
-) -> DataFrame:
+from starsouk.schema import DIM_DATE, IN_CALENDAR
+from starsouk.settings import DEFAULTS, Calendar
+from starsouk.storage.warehouse import Warehouse
+
+
+def date_dimension(spark: SparkSession, calendar: Calendar = DEFAULTS.calendar) -> DataFrame:
     """One row per day, ends included, with English names, the ISO week and Monday as day 1."""
+    start, end, ramadan = calendar.start, calendar.end, calendar.ramadan
     day = F.col("date_complete")
     days = spark.range(0, (end - start).days + 1, numPartitions=1).select(
         F.date_add(F.lit(start), F.col("id").cast("int")).alias("date_complete")
@@ -46,3 +35,21 @@ def date_dimension(
         "est_ramadan": reduce(or_, (day.between(*period) for period in ramadan), F.lit(False)),
     }
     return DIM_DATE.conform(days.withColumns(attributes))
+
+
+def calendar_of(warehouse: Warehouse) -> DataFrame:
+    """A warehouse's date dimension, or the default one if it has none."""
+    stored = warehouse.exists(DIM_DATE)
+    return warehouse.read(DIM_DATE) if stored else date_dimension(warehouse.spark)
+
+
+def covered_by(calendar: DataFrame) -> Column:
+    """Whether ``id_temps`` lies between the first and the last day of a date dimension."""
+    return F.col("id_temps").between(*calendar.agg(F.min("id_temps"), F.max("id_temps")).first())
+
+
+def in_calendar_of(warehouse: Warehouse) -> Column:
+    """:func:`covered_by` for :func:`calendar_of`, without a job where that is the default."""
+    return covered_by(
+        warehouse.read(DIM_DATE)
+    ) if warehouse.exists(DIM_DATE) else F.expr(IN_CALENDAR)

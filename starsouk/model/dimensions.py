@@ -16,13 +16,16 @@ from starsouk.operators.history import build_versions
 from starsouk.operators.numbering import number_rows
 from starsouk.operators.ranking import first_per_key
 from starsouk.schema import CUSTOMER_CHANGES, DIM_PRODUCT
+from starsouk.settings import DEFAULTS, Settings
 
 TRACKED_CUSTOMER_COLUMNS = ("ville", "segment")
 
 
-def customer_dimension(raw: DataFrame, gazetteer: Gazetteer, run_date: date) -> DataFrame:
+def customer_dimension(
+    raw: DataFrame, gazetteer: Gazetteer, run_date: date, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Version 1 of every cleaned customer, valid from the run date, with surrogate keys."""
-    survivors = customers.surviving_rows(customers.check_fields(raw, run_date))
+    survivors = customers.surviving_rows(customers.check_fields(raw, run_date, settings))
     keyed = number_rows(survivors, customers.latest_sign_up_first(), "sk_client")
     return customers.standardize(keyed, gazetteer).withColumns(
         {
@@ -58,26 +61,27 @@ def product_fault() -> Column:
     return F.when(or_blank("id_produit") == "", "missing_id").when(~storable, "out_of_range")
 
 
-def _as_dimension_rows(raw: DataFrame) -> DataFrame:
+def _as_dimension_rows(raw: DataFrame, settings: Settings) -> DataFrame:
     price = F.col("prix_catalogue").cast(DIM_PRODUCT.columns["prix_catalogue"])
-    cleaned = clean_products(raw).withColumnRenamed("nom", "nom_produit")
+    cleaned = clean_products(raw, settings).withColumnRenamed("nom", "nom_produit")
     return cleaned.withColumn("prix_catalogue", price)
 
 
-def product_records(raw: DataFrame) -> DataFrame:
+def product_records(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every loadable catalogue record, cleaned and in the dimension's shape."""
-    return _as_dimension_rows(raw.where(product_fault().isNull()))
+    return _as_dimension_rows(raw.where(product_fault().isNull()), settings)
 
 
 def _latest_records(raw: DataFrame) -> DataFrame:
     return first_per_key(raw.where(product_fault().isNull()), ["id_produit"], [F.desc("line_no")])
 
 
-def latest_products(raw: DataFrame) -> DataFrame:
+def latest_products(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The last loadable record of each product. Inactive ones stay: old orders refer to them."""
-    return _as_dimension_rows(_latest_records(raw))
+    return _as_dimension_rows(_latest_records(raw), settings)
 
 
-def product_dimension(raw: DataFrame) -> DataFrame:
+def product_dimension(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """:func:`latest_products` with surrogate keys in catalogue order."""
-    return _as_dimension_rows(number_rows(_latest_records(raw), ["line_no"], "sk_produit"))
+    keyed = number_rows(_latest_records(raw), ["line_no"], "sk_produit")
+    return _as_dimension_rows(keyed, settings)

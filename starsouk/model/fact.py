@@ -62,11 +62,11 @@ def stage_orders(
     envelope = ["line_no", "reason", *(name for name in DELIVERY_STAMP if name in raw.columns)]
     values = [name for name in FACT_ORDERS.columns if name not in ("id_fait", "id_region")]
 
-    ranges = orders.mark_duplicates(raw, received).repartitionByRange("line_no")
+    ranges = orders.mark_duplicates_in_ranges(raw, received)
     screened = orders.apply_rules(ranges).withColumn("raw", F.when(rejected, as_received))
     shaped = with_fact_values(screened).select(*envelope, *values, "raw")
-    accepted_first = F.when(~rejected, F.col("line_no")).asc_nulls_last()
-    staged = number_ranges(shaped, [accepted_first], "id_fait", counted=~rejected, after=last_key)
+    accepted_first = [F.when(~rejected, F.col("line_no")).asc_nulls_last(), "id_commande"]
+    staged = number_ranges(shaped, accepted_first, "id_fait", counted=~rejected, after=last_key)
 
     counters = {
         **orders.order_counters(status="statut_commande"),

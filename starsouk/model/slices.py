@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 from starsouk.functions.measures import money, total
 from starsouk.operators.frames import value_counts
 from starsouk.operators.ranking import first_per_key
-from starsouk.schema import CALENDAR_END, CALENDAR_START
 
 
 def in_month(year: int, month: int) -> Column:
     """The condition for one month of the fact, read with its hidden columns."""
     period = year * 100 + month
-    folder = period if CALENDAR_START.year <= year <= CALENDAR_END.year else 0
+    # Orders that were outside the calendar when they were stored share the folder 0.
+    folders = (F.col("periode") == period) | (F.col("periode") == 0)
     days = F.col("id_temps").between(period * 100 + 1, period * 100 + 31)
-    return (F.col("periode") == folder) & days
+    return folders & days
 
 
 def most_frequent_values(fact: DataFrame, columns: Sequence[str]) -> dict[str, str | None]:

@@ -84,6 +84,7 @@ class DerivedStar(Star):
 
     def __init__(self, sources: Sources) -> None:
         self.sources = sources
+        self._settings = sources.settings
 
     def _order_keys(self) -> DataFrame:
         return self.sources.open(feeds.ORDERS).fillna("")
@@ -94,7 +95,7 @@ class DerivedStar(Star):
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return date_dimension(self.sources.spark)
+        return date_dimension(self.sources.spark, self._settings.calendar)
 
     @cached_property
     def regions(self) -> DataFrame:
@@ -102,18 +103,21 @@ class DerivedStar(Star):
 
     @cached_property
     def products(self) -> DataFrame:
-        latest = dimensions.latest_products(self.sources.open(feeds.PRODUCTS))
+        latest = dimensions.latest_products(self.sources.open(feeds.PRODUCTS), self._settings)
         return latest.selectExpr(*schema.PRODUCT_ATTRIBUTES)
 
     @cached_property
     def customers(self) -> DataFrame:
-        checked = customers.check_fields(self.sources.open(feeds.CUSTOMERS), self.sources.run_date)
+        raw = self.sources.open(feeds.CUSTOMERS)
+        checked = customers.check_fields(raw, self.sources.run_date, self._settings)
         return customers.surviving_rows(checked).drop("nom", "prenom", "ville")
 
     @cached_property
     def located_customers(self) -> DataFrame:
         raw = self.sources.open(feeds.CUSTOMERS)
-        return customers.clean_customers(raw, self._gazetteer, self.sources.run_date)
+        return customers.clean_customers(
+            raw, self._gazetteer, self.sources.run_date, self._settings
+        )
 
     @cached_property
     def accounts(self) -> DataFrame:
@@ -127,7 +131,7 @@ class DerivedStar(Star):
             self.located_customers, ["id_client"], customers.latest_sign_up_first()
         )
         updates = customers.clean_updates(
-            self.sources.open(feeds.CUSTOMER_UPDATES), self._gazetteer, run_date
+            self.sources.open(feeds.CUSTOMER_UPDATES), self._gazetteer, run_date, self._settings
         )
         changes = dimensions.as_first_changes(extract, F.lit(run_date)).unionByName(updates)
         return dimensions.customer_versions(changes)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starsouk.operators.numbering import number_rows
 from starsouk.operators.ranking import first_per_key
+from starsouk.storage.scratch import materialize
 
 
 def build_versions(
@@ -75,6 +76,6 @@ def fill_surrogate_keys(
     rows: DataFrame, surrogate: str, order: Sequence[str], after: int
 ) -> DataFrame:
     """Give rows without a surrogate key the numbers from ``after + 1``; others keep theirs."""
-    keyless_first = [F.col(surrogate).isNotNull(), *order]
-    numbered = number_rows(rows, keyless_first, "_next_key", after)
-    return numbered.withColumn(surrogate, F.coalesce(surrogate, "_next_key")).drop("_next_key")
+    staged, is_keyless = materialize(rows), F.isnull(surrogate)
+    numbered = number_rows(staged.where(is_keyless), order, surrogate, after)
+    return staged.where(~is_keyless).unionByName(numbered)

@@ -9,6 +9,9 @@ from starsouk.operators.frames import union_all
 
 SMALL_TABLE_BYTES = 8 * 2**20
 
+# With ten million keys in it, a filter of this many 64-bit words lets 2% of other keys pass.
+FILTER_WORDS = 2**21
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """A frame's size as Spark derives it from file sizes, without a job; huge if unknown."""
@@ -29,13 +32,26 @@ def broadcast_if_small(table: DataFrame, *sources: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(*(sources or (table,))) else table
 
 
+def _likely_among(rows: DataFrame, batch: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """The rows whose keys pass a Bloom filter of the batch's, of :data:`FILTER_WORDS` at most."""
+    code = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod({code}, {FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int({code} >>> {at} & 63))" for at in (40, 48, 56)))
+    words = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
 def rows_with_keys(history: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
-    """The rows of a long history whose keys occur in a batch.
+    """The rows of a long history whose keys, of the same types, occur in a batch.
 
-    While the batch is small the history is only scanned, not shuffled.
+    The history is only scanned. A small batch's keys are broadcast; for a larger one a Bloom filter
+    is, and just the rows that pass it are shuffled.
     """
-    wanted = broadcast_if_small(batch.select(*keys).distinct(), batch)
-    return history.join(wanted, list(keys), "left_semi")
+    wanted = batch.select(*keys).distinct()
+    if is_small(batch):
+        return history.join(F.broadcast(wanted), list(keys), "left_semi")
+    return _likely_among(history, batch, keys).join(wanted, list(keys), "left_semi")
 
 
 def as_of_join(events: DataFrame, states: DataFrame, key: str, at: str, since: str) -> DataFrame:

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsouk.cleaning.cities import Gazetteer
-from starsouk.cleaning.customers import clean_updates, customer_audit
+from starsouk.cleaning.customers import clean_updates, customer_audit, update_fault
 from starsouk.logs import log_counts
 from starsouk.model.dimensions import as_first_changes, customer_dimension, customer_versions
+from starsouk.operators.frames import union_all
 from starsouk.operators.history import fill_surrogate_keys
 from starsouk.operators.joins import rows_with_keys
 from starsouk.operators.ranking import first_per_key
 from starsouk.schema import CUSTOMER_CHANGES, DIM_CUSTOMER
+from starsouk.session import run_together
+from starsouk.settings import DEFAULTS, Settings
 from starsouk.sources import feeds
 from starsouk.sources.locations import Sources
 from starsouk.storage.scratch import materialize, staging
@@ -24,59 +28,85 @@ _VERSION_KEY = ["id_client", "date_debut_validite"]
 
 
 @staging()
-def load_customers(warehouse: Warehouse, sources: Sources, label: str = "full") -> None:
-    """Replace the dimension by version 1 of the extract's customers, starting history afresh."""
-    raw = sources.open(feeds.CUSTOMERS)
-    dimension = customer_dimension(raw, Gazetteer.of(sources), sources.run_date)
+def store_customers(
+    warehouse: Warehouse,
+    raw: DataFrame,
+    gazetteer: Gazetteer,
+    run_date: date,
+    label: str = "full",
+    settings: Settings = DEFAULTS,
+) -> None:
+    """Replace the dimension by version 1 of an extract's customers, starting history afresh."""
+    dimension = customer_dimension(raw, gazetteer, run_date, settings)
     log_counts("customers", customer_audit(raw, dimension))
     if warehouse.exists(CUSTOMER_CHANGES):
         warehouse.replace(CUSTOMER_CHANGES, warehouse.read(CUSTOMER_CHANGES).limit(0), label)
     warehouse.replace(DIM_CUSTOMER, dimension, label)
 
 
-def _keep_one_row_per_id(warehouse: Warehouse) -> None:
-    """The extract can hold one id under several emails; history follows the first one loaded."""
-    accounts = first_per_key(warehouse.read(DIM_CUSTOMER), _VERSION_KEY, ["sk_client"])
-    warehouse.rewrite(DIM_CUSTOMER, accounts, "one-row-per-id")
+def load_customers(warehouse: Warehouse, sources: Sources, label: str = "full") -> None:
+    """:func:`store_customers` for the extract among a run's sources."""
+    raw, gazetteer = sources.open(feeds.CUSTOMERS), Gazetteer.of(sources)
+    store_customers(warehouse, raw, gazetteer, sources.run_date, label, sources.settings)
+
+
+def _affected_ids(warehouse: Warehouse, offered: DataFrame) -> DataFrame:
+    """The ids in the records and, in the first merge, those that the extract held twice."""
+    later_writes = warehouse.labels(DIM_CUSTOMER)[1:]
+    if set(later_writes) & set(warehouse.labels(CUSTOMER_CHANGES)):
+        return offered
+    accounts = warehouse.read(DIM_CUSTOMER).groupBy(*_VERSION_KEY).count()
+    return materialize(union_all([offered, accounts.where("count > 1")]).select("id_client"))
 
 
 @staging()
 def merge_customer_updates(
-    warehouse: Warehouse, updates: DataFrame, gazetteer: Gazetteer, run_date: date, label: str
+    warehouse: Warehouse,
+    updates: DataFrame,
+    gazetteer: Gazetteer,
+    run_date: date,
+    label: str,
+    settings: Settings = DEFAULTS,
 ) -> None:
     """Merge change records into the dimension, however late, repeated or unordered they are.
 
     The records join a stored log, from which the versions of the customers they name are built
     anew; other customers are not rewritten. A version that still starts on the same day keeps
-    its surrogate key. ``run_date`` is that of the extract the dimension was loaded from.
+    its surrogate key. Where the extract held one id under several emails, history follows the first
+    one loaded. ``run_date`` is that of the extract the dimension was loaded from.
     """
-    if label in warehouse.labels(DIM_CUSTOMER):
+    if warehouse.skips(DIM_CUSTOMER, label):
         return
-    change_log = warehouse.read(CUSTOMER_CHANGES, without=label)
-    if change_log.isEmpty():
-        _keep_one_row_per_id(warehouse)
-    cleaned = clean_updates(updates, gazetteer, run_date)
-    fresh = materialize(first_per_key(cleaned, ["id_client", "change_date"], [F.desc("update_id")]))
-
-    stored = materialize(rows_with_keys(warehouse.read(DIM_CUSTOMER), fresh, "id_client"))
-    logged = rows_with_keys(change_log, fresh, "id_client").select("id_client").distinct()
+    fault = F.coalesce(update_fault(run_date), F.lit("usable"))
+    cleaned = clean_updates(updates, gazetteer, run_date, settings)
+    latest = first_per_key(cleaned, ["id_client", "change_date"], [F.desc("update_id")])
+    audit = partial(log_counts, f"customer updates of {label}", updates.groupBy(fault).count())
+    offered, _ = run_together(warehouse.spark, [partial(materialize, latest), audit])
+
+    affected = _affected_ids(warehouse, offered)
+    accounts = rows_with_keys(warehouse.read(DIM_CUSTOMER), affected, "id_client")
+    earlier = rows_with_keys(warehouse.read(CUSTOMER_CHANGES, without=label), affected, "id_client")
+    scans = (first_per_key(accounts, _VERSION_KEY, ["sk_client"]), earlier)
+    stored, logged = run_together(warehouse.spark, [partial(materialize, rows) for rows in scans])
+
     never_changed = stored.join(logged, "id_client", "left_anti")
     starts = as_first_changes(never_changed, F.col("date_debut_validite"))
-    warehouse.append(CUSTOMER_CHANGES, starts.unionByName(fresh), label)
-
-    changes = rows_with_keys(warehouse.read(CUSTOMER_CHANGES), fresh, "id_client")
-    versions = customer_versions(changes).join(
+    fresh = offered.join(logged, ["id_client", "change_date", "update_id"], "left_anti")
+    versions = customer_versions(union_all([logged, starts, offered])).join(
         stored.select(*_VERSION_KEY, "sk_client"), _VERSION_KEY, "left"
     )
     last_key = warehouse.highest_key(DIM_CUSTOMER)
-    warehouse.upsert(
-        DIM_CUSTOMER, fill_surrogate_keys(versions, "sk_client", _VERSION_KEY, last_key), label
+    keyed, _ = run_together(
+        warehouse.spark,
+        [
+            partial(fill_surrogate_keys, versions, "sk_client", _VERSION_KEY, last_key),
+            partial(warehouse.append, CUSTOMER_CHANGES, starts.unionByName(fresh), label),
+        ],
     )
+    warehouse.upsert(DIM_CUSTOMER, keyed, label)
 
 
 def extract_date(warehouse: Warehouse) -> date:
-    """The run date of the extract that the stored dimension was loaded from."""
-    earliest = warehouse.read(DIM_CUSTOMER).agg(F.min("date_debut_validite")).first()[0]
-    if earliest is None:
-        raise ValueError(f"{warehouse.root} holds no customers yet")
-    return earliest
+    """The run date of the extract behind the stored dimension; an empty one supersedes nothing."""
+    warehouse.require(DIM_CUSTOMER)
+    return warehouse.read(DIM_CUSTOMER).agg(F.min("date_debut_validite")).first()[0] or date.min

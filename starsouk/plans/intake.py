@@ -14,8 +14,6 @@ from starsouk.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-MAX_LOGGED_FILES = 100
-
 _PARSERS = {"orders": deliveries.parse_csv_files, "products": deliveries.parse_json_files}
 
 
@@ -28,11 +26,11 @@ def take_in(warehouse: Warehouse, source_name: str, files: DataFrame, label: str
     parsed = _PARSERS[source_name](files).withColumn("source_name", F.lit(source_name))
     parsed = materialize(parsed)
     refused = deliveries.refused_files(parsed)
-    logged = refused.select("file_id", "path", "verdict").orderBy("file_id").take(MAX_LOGGED_FILES)
-    for file_id, path, verdict in logged:
-        log.error("Refused %s file %s: %s", source_name, path or file_id, verdict)
-    if len(logged) == MAX_LOGGED_FILES:
-        log.error("%d files were refused in all; see %s", refused.count(), REFUSED_FILES.name)
-    if logged:
+    if not refused.isEmpty():
         warehouse.append(REFUSED_FILES, refused, f"{source_name}-{label}")
+        for file_id, path, verdict in refused.select(
+            "file_id", "path", "verdict"
+        ).toLocalIterator():
+            log.error("Refused %s file %s: %s", source_name, path or file_id, verdict)
+        log.warning("The refused files are kept in %s", warehouse.folder(REFUSED_FILES))
     return parsed

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from starsouk.cleaning import customers
 from starsouk.cleaning.cities import Gazetteer
 from starsouk.cleaning.orders import DUPLICATE
 from starsouk.logs import log_counts
+from starsouk.model.calendar import in_calendar_of
 from starsouk.model.fact import StagedOrders, stage_orders
 from starsouk.operators.joins import rows_with_keys
 from starsouk.operators.numbering import number_rows
@@ -23,8 +22,6 @@ from starsouk.sources.locations import Sources
 from starsouk.storage.scratch import staging
 from starsouk.storage.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def stage_fact(sources: Sources) -> StagedOrders:
     """Clean the whole order feed and log the rows per rule, storing nothing yet."""
@@ -33,10 +30,16 @@ def stage_fact(sources: Sources) -> StagedOrders:
     return staged
 
 
+def _by_period(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+    """Give each month of the warehouse's calendar a folder, and all other days one together."""
+    period = F.when(in_calendar_of(warehouse), F.expr("id_temps div 100")).otherwise(0)
+    return facts.withColumn("periode", period)
+
+
 def store_fact(warehouse: Warehouse, staged: StagedOrders, label: str) -> None:
     """Replace the fact, and the table of rejected rows, by staged orders."""
     warehouse.replace(REJECTED_ORDERS, staged.rejects, label)
-    warehouse.replace(FACT_ORDERS, staged.facts, label)
+    warehouse.replace(FACT_ORDERS, _by_period(warehouse, staged.facts), label)
 
 
 @staging()
@@ -69,8 +72,7 @@ def append_orders(
     then not searched.
     """
     label = f"{channel}-{load_no}"
-    if label in warehouse.labels(FACT_ORDERS):
-        log.warning("%s is already in %s and is skipped", label, FACT_ORDERS.name)
+    if warehouse.skips(FACT_ORDERS, label):
         return
     stored = _stored_ids(warehouse, without=label if remembered is None else f"{channel}-*")
     received = rows_with_keys(stored, raw.fillna(""), "id_commande")
@@ -80,17 +82,22 @@ def append_orders(
     staged = stage_orders(raw, gazetteer, received, warehouse.highest_key(FACT_ORDERS))
     log_counts(f"orders of {label}", staged.audit)
     warehouse.append(REJECTED_ORDERS, staged.rejects, label)
-    warehouse.append(FACT_ORDERS, staged.facts.withColumn("load_no", F.lit(load_no)), label)
+    facts = _by_period(warehouse, staged.facts).withColumn("load_no", F.lit(load_no))
+    warehouse.append(FACT_ORDERS, facts, label)
 
 
 @staging()
 def append_order_files(
-    warehouse: Warehouse, files: DataFrame, gazetteer: Gazetteer, load_no: int
+    warehouse: Warehouse,
+    files: DataFrame,
+    gazetteer: Gazetteer,
+    load_no: int,
+    channel: str = "files",
 ) -> None:
     """Append the records of delivered CSV files, in order of arrival, file and record."""
-    records = accepted_records(take_in(warehouse, "orders", files, f"files-{load_no}"))
+    records = accepted_records(take_in(warehouse, "orders", files, f"{channel}-{load_no}"))
     lines = number_rows(records, list(DELIVERY_STAMP), "line_no")
-    append_orders(warehouse, lines, gazetteer, load_no, channel="files")
+    append_orders(warehouse, lines, gazetteer, load_no, channel)
 
 
 def merged_accounts(checked: DataFrame) -> DataFrame:
@@ -117,7 +124,8 @@ def rekey_orders(warehouse: Warehouse, sources: Sources) -> None:
     The id they had stays in the hidden column ``old_id_client``.
     """
     warehouse.require(FACT_ORDERS)
-    checked = customers.check_fields(sources.open(feeds.CUSTOMERS), sources.run_date)
+    raw = sources.open(feeds.CUSTOMERS)
+    checked = customers.check_fields(raw, sources.run_date, sources.settings)
     fact = warehouse.read(FACT_ORDERS, hidden=True)
     is_moved = F.col("new_id_client").isNotNull()
     corrected = lookup(fact, merged_accounts(checked), "id_client", row_id="id_fait").withColumns(

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starsouk.cleaning.products import clean_products, product_audit
 from starsouk.logs import log_counts
@@ -12,6 +15,8 @@ from starsouk.operators.history import fill_surrogate_keys, overwrite_latest
 from starsouk.operators.joins import rows_with_keys
 from starsouk.plans.intake import take_in
 from starsouk.schema import DELIVERY_STAMP, DIM_PRODUCT, PRODUCT_ATTRIBUTES, REJECTED_PRODUCTS
+from starsouk.session import run_together
+from starsouk.settings import DEFAULTS, Settings
 from starsouk.sources import feeds
 from starsouk.sources.deliveries import accepted_records
 from starsouk.sources.locations import Sources
@@ -19,22 +24,45 @@ from starsouk.storage.scratch import staging
 from starsouk.storage.warehouse import Warehouse
 
 
+def _rejects(records: DataFrame) -> DataFrame:
+    return records.withColumn("reason", product_fault()).where("reason IS NOT NULL")
+
+
 @staging()
+def store_products(
+    warehouse: Warehouse, raw: DataFrame, label: str = "full", settings: Settings = DEFAULTS
+) -> None:
+    """Replace the dimension by a catalogue extract, setting aside records that cannot load."""
+    dimension, *_ = run_together(
+        warehouse.spark,
+        [
+            partial(product_dimension, raw, settings),
+            partial(log_counts, "products", product_audit(clean_products(raw))),
+            partial(warehouse.replace, REJECTED_PRODUCTS, _rejects(raw), label),
+        ],
+    )
+    warehouse.replace(DIM_PRODUCT, dimension, label)
+
+
 def load_products(warehouse: Warehouse, sources: Sources, label: str = "full") -> None:
-    """Replace the dimension by the catalogue extract, setting aside records that cannot load."""
-    raw = sources.open(feeds.PRODUCTS)
-    log_counts("products", product_audit(clean_products(raw)))
-    rejects = raw.withColumn("reason", product_fault()).where("reason IS NOT NULL")
-    warehouse.replace(REJECTED_PRODUCTS, rejects, label)
-    warehouse.replace(DIM_PRODUCT, product_dimension(raw), label)
+    """:func:`store_products` for the extract among a run's sources."""
+    store_products(warehouse, sources.open(feeds.PRODUCTS), label, sources.settings)
 
 
-def _delivered_products(warehouse: Warehouse, files: DataFrame, label: str) -> DataFrame:
-    """The dimension rows that delivered documents add or supersede, with surrogate keys."""
+def _delivered_products(
+    warehouse: Warehouse, files: DataFrame, label: str, settings: Settings
+) -> DataFrame:
+    """The dimension rows that delivered documents add or supersede, with surrogate keys.
+
+    Records that cannot load are counted and set aside.
+    """
     records = accepted_records(take_in(warehouse, "products", files, label))
+    faults = records.groupBy(F.coalesce(product_fault(), F.lit("usable"))).count()
+    if log_counts(f"products of {label}", faults).keys() - {"usable"}:
+        warehouse.append(REJECTED_PRODUCTS, _rejects(records), label)
     changed = overwrite_latest(
         stored=rows_with_keys(warehouse.read(DIM_PRODUCT, hidden=True), records, "id_produit"),
-        updates=product_records(records),
+        updates=product_records(records, settings),
         key="id_produit",
         stamp=list(DELIVERY_STAMP),
         attributes=list(PRODUCT_ATTRIBUTES),
@@ -45,19 +73,23 @@ def _delivered_products(warehouse: Warehouse, files: DataFrame, label: str) -> D
 
 
 @staging()
-def upsert_catalog(warehouse: Warehouse, files: DataFrame, label: str) -> None:
+def upsert_catalog(
+    warehouse: Warehouse, files: DataFrame, label: str, settings: Settings = DEFAULTS
+) -> None:
     """Overwrite products with their latest delivered record and insert new ones.
 
     Each row remembers which record it came from, so an older document that is read later
     changes nothing. Surrogate keys stay, and no product is removed.
     """
-    if label not in warehouse.labels(DIM_PRODUCT):
-        warehouse.upsert(DIM_PRODUCT, _delivered_products(warehouse, files, label), label)
+    if not warehouse.skips(DIM_PRODUCT, label):
+        warehouse.upsert(DIM_PRODUCT, _delivered_products(warehouse, files, label, settings), label)
 
 
 @staging()
-def replace_catalog(warehouse: Warehouse, files: DataFrame, label: str) -> None:
+def replace_catalog(
+    warehouse: Warehouse, files: DataFrame, label: str, settings: Settings = DEFAULTS
+) -> None:
     """Write the whole catalogue as it stands after the deliveries, then switch to it."""
-    delivered = _delivered_products(warehouse, files, label)
+    delivered = _delivered_products(warehouse, files, label, settings)
     others = warehouse.read(DIM_PRODUCT, hidden=True).join(delivered, "id_produit", "left_anti")
     warehouse.rewrite(DIM_PRODUCT, union_all([others, delivered]), label)

@@ -7,16 +7,20 @@ reads back from there. To maintain a lasting warehouse, use the command line or
 from __future__ import annotations
 
 import uuid
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsouk import schema
+from starsouk.cleaning import spellings
 from starsouk.cleaning.cities import Gazetteer
 from starsouk.functions.measures import money, total
 from starsouk.model import slices
 from starsouk.operators.frames import union_all
-from starsouk.plans import build, customers, export, marts, orders, products
+from starsouk.plans import build, cities, customers, export, marts, orders, products, update
+from starsouk.quality.profiles import data_dictionary
+from starsouk.settings import RAMADAN_PERIODS, Calendar
 from starsouk.sources import feeds
 from starsouk.sources.locations import Sources
 from starsouk.storage.database import embedded_database
@@ -29,14 +33,111 @@ LOAD_CUTOFFS = ("2026-05-01", "2026-12-01")
 # The year and month of the slices by date.
 SLICED_MONTH = (2025, 3)
 
+# The first update is offered what was delivered before this day.
+FIRST_UPDATE = "2026-09-01"
+
+# A wider range of days, in which Ramadan 2026 is flagged too.
+REVISED_CALENDAR = Calendar(
+    date(2015, 1, 1), date(2035, 12, 31), (*RAMADAN_PERIODS, (date(2026, 2, 18), date(2026, 3, 19)))
+)
+
+
+def _new_namespace() -> str:
+    return f"dwh_{uuid.uuid4().hex}"
+
+
+def _arrived_before(day: str) -> Column:
+    """False for a row without a time of arrival, which so falls to the last load."""
+    return (F.col("received_at") < day).eqNullSafe(True)
+
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the full build; rows and revenue of the eight stored tables."""
     warehouse = Warehouse.temporary(spark)
-    build.build_warehouse(warehouse, Sources(spark, data_dir), f"dwh_{uuid.uuid4().hex}")
+    build.build_warehouse(warehouse, Sources(spark, data_dir), _new_namespace())
     return build.table_totals(warehouse)
 
 
+def create_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create and load the five typed star tables; their data dictionary beside what is stored."""
+    warehouse, namespace = Warehouse.temporary(spark), _new_namespace()
+    warehouse.expose(namespace, schema.STAR_TABLES)
+    build.store_star(warehouse, Sources(spark, data_dir))
+    warehouse.expose(namespace, schema.STAR_TABLES)
+    return union_all(
+        data_dictionary(table, spark.table(f"{namespace}.{table.name}"))
+        for table in schema.STAR_TABLES
+    )
+
+
+def update_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, then run the recurring update twice; what SQL users see after each of the three."""
+    warehouse, sources = Warehouse.temporary(spark), Sources(spark, data_dir)
+    namespace, gazetteer = _new_namespace(), Gazetteer.of(sources)
+
+    def snapshot(run_no: int) -> DataFrame:
+        totals = build.table_totals(warehouse, namespace=namespace)
+        return materialize(totals.select(F.lit(run_no).alias("run_no"), "*"))
+
+    build.build_warehouse(warehouse, sources, namespace)
+    snapshots = [snapshot(0)]
+    delivered = (feeds.CUSTOMER_UPDATES, feeds.CATALOG_FILES, feeds.ORDER_FILES)
+    for run_no, is_offered in enumerate((_arrived_before(FIRST_UPDATE), F.lit(True)), start=1):
+        offered = [sources.open(feed).where(is_offered) for feed in delivered]
+        update.update_warehouse(warehouse, *offered, gazetteer, run_no)
+        snapshots.append(snapshot(run_no))
+    return union_all(snapshots)
+
+
+def revise_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Widen the calendar and flag a further Ramadan; how each mart's months are restated."""
+    warehouse = Warehouse.temporary(spark)
+    month = ["annee", "mois", "est_ramadan"]
+
+    def snapshot(moment: str) -> list[DataFrame]:
+        days = warehouse.read(schema.DIM_DATE).selectExpr(*month, f"1 AS days_{moment}")
+        cells = (f"1 AS rows_{moment}", f"chiffre_affaires AS revenue_{moment}")
+        return [
+            rows.withColumn("mart_name", F.lit(mart.name))
+            for mart in schema.MARTS
+            for rows in (days, warehouse.read(mart).selectExpr(*month, *cells))
+        ]
+
+    tables = [table for table in schema.STAR_TABLES if table is not schema.DIM_CUSTOMER]
+    warehouse.expose(_new_namespace(), [*tables, *schema.MARTS])
+    build.store_star(warehouse, Sources(spark, data_dir), tables)
+    marts.create_marts(warehouse)
+    before = snapshot("before")
+    build.revise_calendar(warehouse, REVISED_CALENDAR)
+    counts = ("days_before", "days_after", "rows_before", "rows_after")
+    return (
+        union_all([*before, *snapshot("after")])
+        .groupBy("mart_name", *month)
+        .agg(
+            *[total(name).alias(name) for name in counts],
+            *[money(name).alias(name) for name in ("revenue_before", "revenue_after")],
+        )
+        .where("rows_before + rows_after > 0")
+    )
+
+
+def backfill_unknown_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair stored cities that one standard name is nearest to; rows and revenue won per city."""
+    warehouse, sources = Warehouse.temporary(spark), Sources(spark, data_dir)
+
+    def revenue(moment: str) -> DataFrame:
+        per_city = warehouse.read(schema.REGION_MART).groupBy(cities.CITY)
+        return per_city.agg(money("chiffre_affaires").alias(f"revenue_{moment}"))
+
+    tables = [table for table in schema.STAR_TABLES if table is not schema.DIM_PRODUCT]
+    build.store_star(warehouse, sources, tables)
+    marts.create_marts(warehouse, [schema.REGION_MART])
+    before = revenue("before")
+    repaired = cities.backfill_cities(warehouse, spellings.suggestions_for(sources))
+    after = revenue("after")
+    return repaired.join(before, cities.CITY, "left").join(after, cities.CITY, "left").fillna(0)
+
+
 def customer_scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the customer dimension and merge all changes into it; one row per version."""
     warehouse, sources = Warehouse.temporary(spark), Sources(spark, data_dir)
@@ -61,7 +162,7 @@ def fact_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the order feed in three loads by arrival and repeat the last; the stored fact."""
     warehouse, sources = Warehouse.temporary(spark), Sources(spark, data_dir)
     raw, gazetteer = sources.open(feeds.ORDERS), Gazetteer.of(sources)
-    load_of_row = 1 + sum((F.col("received_at") >= day).cast("int") for day in LOAD_CUTOFFS)
+    load_of_row = 3 - sum(_arrived_before(day).cast("int") for day in LOAD_CUTOFFS)
     for load_no in (1, 2, 3, 3):
         orders.append_orders(warehouse, raw.where(load_of_row == load_no), gazetteer, load_no)
     stored = warehouse.read(schema.FACT_ORDERS, hidden=True)
@@ -132,7 +233,7 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
 
     build.load_tables(warehouse, sources, [schema.DIM_DATE, schema.DIM_REGION, schema.DIM_PRODUCT])
-    is_early = F.col("received_at") < LOAD_CUTOFFS[-1]
+    is_early = _arrived_before(LOAD_CUTOFFS[-1])
     snapshots = []
     with staging():
         facts = orders.stage_fact(sources).facts

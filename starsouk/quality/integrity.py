@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starsouk import schema
 from starsouk.functions.measures import money, total
 from starsouk.functions.text import fold, or_blank
+from starsouk.model.calendar import covered_by
 from starsouk.model.star import Star
 from starsouk.operators.frames import union_all
 from starsouk.storage.table import Table
@@ -123,8 +124,8 @@ def reconciliation(star: Star, marts: Mapping[Table, DataFrame]) -> DataFrame:
             "*",
             "smallint(id_temps div 10000) AS annee",
             "smallint(id_temps div 100 % 100) AS mois",
-            f"{schema.IN_CALENDAR} AS in_calendar",
         )
+        .withColumn("in_calendar", covered_by(star.calendar))
         .groupBy("annee", "mois", "in_calendar", "id_produit")
         .agg(
             money("montant_ligne").alias("revenue"),

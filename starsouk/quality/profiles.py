@@ -1,14 +1,15 @@
-"""Profiles of raw feeds, taken before any cleaning."""
+"""Profiles of raw feeds, taken before any cleaning, and of stored tables."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsouk.functions.measures import or_zero, total
 from starsouk.operators.frames import text_columns, union_all, value_counts
+from starsouk.storage.table import Table, max_length
 
 SUMMARIES_PER_CORE = 4
 
@@ -65,3 +66,24 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -
     )
     is_frequent = F.try_divide("n_rows", F.lit(rows.count())) >= min_share
     return value_counts(masked, columns).where(F.isnotnull("raw_value") & is_frequent)
+
+
+def data_dictionary(table: Table, rows: DataFrame) -> DataFrame:
+    """Each column's declared key role and text limit beside its stored type, nulls and length."""
+    stored_types = dict(rows.dtypes)
+
+    def entry(name: str, declared: str) -> Column:
+        is_text = stored_types[name] == "string"
+        return F.struct(
+            F.lit(table.name).alias("table_name"),
+            F.lit(name).alias("column_name"),
+            F.lit(stored_types[name]).alias("data_type"),
+            F.lit(name == table.primary_key).alias("primary_key"),
+            F.lit(max_length(declared)).cast("int").alias("max_length"),
+            F.count("*").alias("n_rows"),
+            F.count_if(F.isnull(name)).alias("n_null"),
+            (F.max(F.length(name)) if is_text else F.lit(None).cast("int")).alias("longest"),
+        )
+
+    entries = F.array(*(entry(*column) for column in table.columns.items()))
+    return rows.agg(entries.alias("entries")).select(F.inline("entries"))

@@ -5,12 +5,11 @@ Column names are those of the shop's French source systems; the README has a glo
 
 from __future__ import annotations
 
-from datetime import date
-
+from starsouk.settings import DEFAULTS
 from starsouk.storage.table import Layout, Table
 
-CALENDAR_START = date(2019, 1, 1)
-CALENDAR_END = date(2030, 12, 31)
+CALENDAR_START = DEFAULTS.calendar.start
+CALENDAR_END = DEFAULTS.calendar.end
 
 # What stands in for a value that is missing or matches nothing.
 UNKNOWN = "Inconnu"
@@ -292,7 +291,12 @@ REJECTED_ORDERS = Table(
 
 REJECTED_PRODUCTS = Table(
     "rejected_products",
-    {"line_no": "bigint", **dict.fromkeys(PRODUCT_FIELDS, "string"), "reason": "string"},
+    {
+        "line_no": "bigint",
+        **DELIVERY_STAMP,
+        **dict.fromkeys(PRODUCT_FIELDS, "string"),
+        "reason": "string",
+    },
 )
 
 REFUSED_FILES = Table(
@@ -312,4 +316,18 @@ CUSTOMER_CHANGES = Table(
     "customer_changes", {"update_id": "bigint", "change_date": "date", **CUSTOMER_ATTRIBUTES}
 )
 
-SIDE_TABLES = (REJECTED_ORDERS, REJECTED_PRODUCTS, REFUSED_FILES, CUSTOMER_CHANGES)
+# The delivered files that the recurring update has dealt with, by a digest of name and content.
+TAKEN_FILES = Table("taken_files", {"digest": "string", "run_no": "int"})
+
+ADOPTED_SPELLINGS = Table(
+    "adopted_spellings", {"spelling": "string", "nom_ville_standard": "string"}
+)
+
+SIDE_TABLES = (
+    REJECTED_ORDERS,
+    REJECTED_PRODUCTS,
+    REFUSED_FILES,
+    CUSTOMER_CHANGES,
+    TAKEN_FILES,
+    ADOPTED_SPELLINGS,
+)

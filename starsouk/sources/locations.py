@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsouk.settings import DEFAULTS, Settings
 from starsouk.sources import deliveries, extracts, feeds
 from starsouk.sources.feeds import Feed, SourceError
 from starsouk.storage.paths import join_path, path_exists
 
+log = logging.getLogger(__name__)
+
 # The day on which customers and products count as extracted, unless a run names another.
 DEFAULT_RUN_DATE = date(2026, 4, 30)
 
@@ -48,16 +52,22 @@ class Sources:
         base: str,
         run_date: date = DEFAULT_RUN_DATE,
         paths: Mapping[str, str] | None = None,
+        settings: Settings = DEFAULTS,
     ) -> None:
         self.spark = spark
         self.base = str(base)
         self.run_date = run_date
+        self.settings = settings
         self._paths = dict(paths or {})
         self._opened: dict[Feed, DataFrame] = {}
         unknown = self._paths.keys() - {feed.name for feed in feeds.ALL_FEEDS}
         if unknown:
             raise SourceError(f"There are no feeds named {sorted(unknown)}")
 
+    def unopened(self) -> Sources:
+        """The same sources with no feed opened yet, for a job that removes what it stages."""
+        return Sources(self.spark, self.base, self.run_date, self._paths, self.settings)
+
     def open(self, feed: Feed) -> DataFrame:
         """A feed's rows. A missing file or a missing required column raises ``SourceError``."""
         if feed not in self._opened:
@@ -77,15 +87,17 @@ class Sources:
         return next((path for path in candidates if path_exists(self.spark, path)), None)
 
     def fingerprint(self, *of: Feed) -> str:
-        """A short digest of the run date and the names, sizes and times of the feeds' files."""
+        """A short digest of run date, settings, and the names, sizes and times of the files."""
         paths = [path for path in map(self.locate, of) if path]
         listing = self.spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
         files = listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
-        return hashlib.sha256(f"{self.run_date} {files}".encode()).hexdigest()[:12]
+        settings = "" if self.settings == DEFAULTS else self.settings
+        return hashlib.sha256(f"{self.run_date} {files}{settings}".encode()).hexdigest()[:12]
 
     def _read(self, feed: Feed) -> DataFrame:
         path = self.locate(feed)
         if path is None and feed is feeds.CITY_VARIANTS:
+            log.warning("%s has no %s; the short built-in list applies", self.base, feed.name)
             return _default_city_variants(self.spark)
         if path is None:
             raise SourceError(f"{self.base} has no {feed.name}")

@@ -1,31 +1,29 @@
-"""Exposing a warehouse to SQL users as external tables in one catalog namespace."""
+"""How SQL users see a warehouse's tables in a catalog namespace.
+
+Each table is declared, with its types and defaults, as the external table ``<name>_writes``, which
+has a partition per write. ``<name>`` is a view of the writes that count. New partitions are added
+unseen and the view is then changed in one step, so a reader gets the old rows or the new ones,
+never a mix or a gap, and no data is copied.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
 
 from starsouk.storage.paths import find_paths, join_path, make_folder
-from starsouk.storage.table import Table, spark_type
-from starsouk.storage.warehouse import Warehouse
+from starsouk.storage.table import Table, Write, spark_type
 
 
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def create_tables(warehouse: Warehouse, namespace: str, tables: Iterable[Table]) -> None:
-    """Create the namespace and the typed tables if absent. They are empty until published."""
-    if not re.fullmatch(r"\w+", namespace, re.ASCII):
-        raise ValueError(f"A namespace takes letters, digits and '_' only, not {namespace!r}")
-    home = join_path(warehouse.root, "catalog")
-    warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {_literal(home)}")
-    for table in tables:
-        name = f"{namespace}.{table.name}"
-        if not warehouse.spark.catalog.tableExists(name):
-            empty = join_path(home, table.name)
-            make_folder(warehouse.spark, empty)
-            warehouse.spark.sql(f"CREATE TABLE {name} {_shape(table)} LOCATION {_literal(empty)}")
+def _partition_clause(folder: str) -> str:
+    pairs = (part.split("=") for part in folder.split("/"))
+    return f"PARTITION ({', '.join(f'{key} = {_literal(value)}' for key, value in pairs)})"
 
 
 def _shape(table: Table) -> str:
@@ -33,48 +31,87 @@ def _shape(table: Table) -> str:
     columns = ", ".join(
         f"{name} {spark_type(kind)}{defaults.get(name, '')}" for name, kind in table.columns.items()
     )
-    if not table.layout:
-        return f"({columns}) USING parquet"
-    by = table.layout.partition_column
-    return f"({columns}) USING parquet PARTITIONED BY (write string, {by} {table.stored_types[by]})"
-
-
-def publish(warehouse: Warehouse, namespace: str, tables: Iterable[Table]) -> None:
-    """Point the namespace at what the warehouse holds now, one table after the other."""
-    loaded = [table for table in tables if warehouse.exists(table)]
-    create_tables(warehouse, namespace, loaded)
-    for table in loaded:
-        name = f"{namespace}.{table.name}"
-        if warehouse.spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} already exists and holds data of its own")
-        if table.layout:
-            _sync_partitions(warehouse, table, name)
-        else:
-            warehouse.compact(table)
-            (write,) = warehouse.live_writes(table)
-            warehouse.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(write.path)}")
+    folders = ["write string"]
+    if table.layout:
+        by = table.layout.partition_column
+        folders.append(f"{by} {table.stored_types[by]}")
+    return f"({columns}) USING parquet PARTITIONED BY ({', '.join(folders)})"
 
 
-def _partition_clause(folder: str) -> str:
-    pairs = (part.split("=") for part in folder.split("/"))
-    return f"PARTITION ({', '.join(f'{key} = {_literal(value)}' for key, value in pairs)})"
+def _among(writes: Sequence[Write]) -> str:
+    if not writes:
+        return "false"
+    return f"write BETWEEN {_literal(writes[0].name)} AND {_literal(writes[-1].name)}"
+
+
+class Namespace:
+    """A schema of Spark's catalog, whose folder ``home`` has a subfolder per declared table."""
+
+    def __init__(self, spark: SparkSession, name: str, home: str) -> None:
+        if not re.fullmatch(r"\w+", name, re.ASCII):
+            raise ValueError(f"A namespace takes letters, digits and '_' only, not {name!r}")
+        self.spark = spark
+        self.name = name
+        self.home = home
+
+    def declare(self, table: Table) -> None:
+        """Create the schema, the typed table and its view, if absent."""
+        view, catalog = f"{self.name}.{table.name}", self.spark.catalog
+        if catalog.tableExists(view):
+            if catalog.getTable(view).tableType != "VIEW":
+                raise ValueError(f"{view} already exists and holds data of its own")
+            return
+        folder = join_path(self.home, table.name)
+        make_folder(self.spark, folder)
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name} LOCATION {_literal(self.home)}")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {view}_writes {_shape(table)} LOCATION {_literal(folder)}"
+        )
+        self.spark.sql(f"CREATE VIEW {view} AS {self._query(table, [])}")
+
+    def show(self, table: Table, writes: Sequence[Write]) -> None:
+        """Make the table's view give the rows of exactly these writes."""
+        self.declare(table)
+        view = f"{self.name}.{table.name}"
+        registered = self.partitions(table)
+        fresh = [
+            f"{_partition_clause(folder[folder.rindex('write=') :])} LOCATION {_literal(folder)}"
+            for write in writes
+            if write.name not in registered
+            for folder in self._folders(table, write)
+        ]
+        if fresh:
+            self.spark.sql(f"ALTER TABLE {view}_writes ADD {' '.join(fresh)}")
+        self.spark.sql(f"ALTER VIEW {view} AS {self._query(table, writes)}")
+        superseded = registered.keys() - {write.name for write in writes}
+        # The table is external: dropping a partition forgets it and leaves its files.
+        stale = [_partition_clause(folder) for name in superseded for folder in registered[name]]
+        if stale:
+            self.spark.sql(f"ALTER TABLE {view}_writes DROP {', '.join(stale)}")
+
+    def partitions(self, table: Table) -> dict[str, list[str]]:
+        """The partitions that the catalog has, by the name of their write."""
+        name, by_write = f"{self.name}.{table.name}_writes", {}
+        if self.spark.catalog.tableExists(name):
+            for (folder,) in self.spark.sql(f"SHOW PARTITIONS {name}").collect():
+                by_write.setdefault(folder.split("/")[0].removeprefix("write="), []).append(folder)
+        return by_write
 
+    def _folders(self, table: Table, write: Write) -> list[str]:
+        if not table.layout:
+            return [write.path]
+        return find_paths(self.spark, write.path, f"{table.layout.partition_column}=*")
 
-def _sync_partitions(warehouse: Warehouse, table: Table, name: str) -> None:
-    spark = warehouse.spark
-    wanted = {
-        "/".join(path.split("/")[-2:]): path
-        for write in warehouse.live_writes(table)
-        for path in find_paths(spark, write.path, f"{table.layout.partition_column}=*")
-    }
-    registered = {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-    stale = [_partition_clause(folder) for folder in registered - wanted.keys()]
-    fresh = [
-        f"{_partition_clause(folder)} LOCATION {_literal(wanted[folder])}"
-        for folder in wanted.keys() - registered
-    ]
-    # The table is external: dropping a partition forgets it and leaves its files.
-    if stale:
-        spark.sql(f"ALTER TABLE {name} DROP {', '.join(stale)}")
-    if fresh:
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(fresh)}")
+    def _query(self, table: Table, writes: Sequence[Write]) -> str:
+        columns, source = ", ".join(table.columns), f"{self.name}.{table.name}_writes"
+        upserts = [write for write in writes if write.mode == "upsert"]
+        earlier = _among([write for write in writes if write.mode != "upsert"])
+        if not upserts:
+            return f"SELECT {columns} FROM {source} WHERE {earlier}"
+        age = f"rank() OVER (PARTITION BY {table.merge_key} ORDER BY write DESC) AS _age"
+        return (
+            f"WITH upserts AS (SELECT * FROM {source} WHERE {_among(upserts)}) "
+            f"SELECT {columns} FROM {source} ANTI JOIN upserts USING ({table.merge_key}) "
+            f"WHERE {earlier} "
+            f"UNION ALL SELECT {columns} FROM (SELECT *, {age} FROM upserts) WHERE _age = 1"
+        )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -53,3 +54,20 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     file_system.mkdirs(target_path.getParent())
     if not file_system.rename(source_path, target_path):
         raise OSError(f"Could not move {source} to {target}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all."""
+    file_system, draft = resolve(spark, f"{path}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    move(spark, draft.toString(), path)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, if there is one."""
+    file_system, hadoop_path = resolve(spark, path)
+    if not file_system.exists(hadoop_path):
+        return None
+    with closing(file_system.open(hadoop_path)) as stream:
+        return stream.readAllBytes().decode()

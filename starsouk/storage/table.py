@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -20,9 +21,26 @@ def spark_type(sql_type: str) -> str:
     return "string" if max_length(sql_type) else sql_type
 
 
+class Write(NamedTuple):
+    """One write to a table. ``mode`` is ``replace``, ``append``, ``upsert`` or ``rewrite``."""
+
+    number: int
+    mode: str
+    label: str
+    path: str
+
+    @property
+    def name(self) -> str:
+        """The value of the partition column ``write``; names sort as the numbers do."""
+        return self.path.rpartition("=")[2]
+
+
 @dataclass(frozen=True)
 class Layout:
-    """The arrangement of a table's files that makes selective reads cheap."""
+    """The arrangement of a table's files that makes selective reads cheap.
+
+    ``partition_value`` is the SQL that gives rows their folder, unless they bring their own.
+    """
 
     partition_column: str
     partition_value: str
@@ -65,7 +83,7 @@ class Table:
         """
         values = {**self.defaults, **{name: f"`{name}`" for name in rows.columns}}
         if self.layout:
-            values[self.layout.partition_column] = self.layout.partition_value
+            values.setdefault(self.layout.partition_column, self.layout.partition_value)
         absent = [name for name in self.columns if self.is_required(name) and name not in values]
         if absent:
             raise ValueError(f"Rows for {self.name} lack the required columns {absent}")

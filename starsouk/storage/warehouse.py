@@ -5,22 +5,27 @@ Spark has put its ``_SUCCESS`` marker there. Nothing is overwritten or deleted:
 leaves the table as it was, and a table can be rewritten from its own rows. The label says which
 load made the write, so that a repeated load can tell what is already done. A table takes one
 writer at a time.
+
+A finished write gets a summary with the highest key so far and, if it is a rewrite, the labels of
+the writes that it absorbs. Where one is missing, those facts are taken from the older writes.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import re
+from collections.abc import Iterable
 from fnmatch import fnmatchcase
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsouk.operators.joins import broadcast_if_small
-from starsouk.storage.paths import find_paths, join_path, qualify
+from starsouk.storage.catalog import Namespace
+from starsouk.storage.paths import find_paths, join_path, qualify, read_text, write_text
 from starsouk.storage.scratch import scratch_path
-from starsouk.storage.table import Table
+from starsouk.storage.table import Table, Write
 
 log = logging.getLogger(__name__)
 
@@ -33,19 +38,11 @@ _BLOOM_OPTIONS = {
     "parquet.bloom.filter.enabled#{column}": "true",
 }
 
+_SUMMARY = "_summary.json"
 _LABEL = re.compile(r"[\w-]+", re.ASCII)
 _WRITE_FOLDER = re.compile(rf"(.*/write=(\d+)\.([a-z]+)\.({_LABEL.pattern}))(?:/_SUCCESS)?")
 
 
-class Write(NamedTuple):
-    """One write to a table. ``mode`` is ``replace``, ``append``, ``upsert`` or ``rewrite``."""
-
-    number: int
-    mode: str
-    label: str
-    path: str
-
-
 def _since_last(writes: list[Write], *modes: str) -> list[Write]:
     start = max((at for at, write in enumerate(writes) if write.mode in modes), default=0)
     return writes[start:]
@@ -63,6 +60,18 @@ class Warehouse:
         """A new, empty warehouse in the cluster's shared scratch folder."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
+    def folder(self, table: Table) -> str:
+        """Where a table's writes lie."""
+        return join_path(self.root, table.name)
+
+    def expose(self, name: str, tables: Iterable[Table]) -> None:
+        """Declare tables in a catalog namespace, if absent, and show there what they hold.
+
+        The warehouse remembers this, and every later write is shown there too.
+        """
+        for table in tables:
+            self._namespace(name).show(table, self.live_writes(table))
+
     def exists(self, table: Table) -> bool:
         """Whether any write to the table has completed."""
         return bool(self._writes(table))
@@ -75,7 +84,18 @@ class Warehouse:
 
     def labels(self, table: Table) -> list[str]:
         """The labels of the table's last replacement and of the writes completed since."""
-        return [write.label for write in _since_last(self._writes(table), "replace")]
+        needed = self._needed_writes(table)
+        absorbed = self._summary(needed[0]).get("absorbed", []) if needed else []
+        return [*absorbed, *(write.label for write in needed)]
+
+    def skips(self, table: Table, label: str) -> bool:
+        """Whether a load has made its write already, which is then logged."""
+        if label not in self.labels(table):
+            return False
+        log.warning("%s is already in %s and is skipped", label, table.name)
+        # The load may have broken off just after its write.
+        self._publish(table)
+        return True
 
     def live_writes(self, table: Table, without: str = "") -> list[Write]:
         """The writes that make up the table now, less those whose label matches a glob."""
@@ -84,10 +104,12 @@ class Warehouse:
 
     def obsolete_writes(self, table: Table) -> list[Write]:
         """The superseded and failed writes, which may be deleted once no reader is using them."""
-        live = self.live_writes(table)
-        newest = live[-1].number if live else 0
+        needed = self._needed_writes(table)
+        newest = needed[-1].number if needed else 0
+        names = {write.name for write in needed}
+        names.update(*(namespace.partitions(table) for namespace in self._namespaces(table)))
         started = self._writes(table, complete=False)
-        return [write for write in started if write.number < newest and write not in live]
+        return [write for write in started if write.number < newest and write.name not in names]
 
     def read(self, table: Table, *, hidden: bool = False, without: str = "") -> DataFrame:
         """The table's rows. ``without`` lets a repeated load see the state it started from."""
@@ -100,13 +122,12 @@ class Warehouse:
 
     def highest_key(self, table: Table) -> int:
         """The highest primary key written since the table was last replaced, or 0."""
-        writes = _since_last(self._writes(table), "replace")
-        key, highest = F.col(table.primary_key), 0
-        # The newest write usually has it, and Parquet statistics then rule out all older files.
-        for part in filter(None, (writes[-1:], writes[:-1])):
-            higher = self._scan(table, part).where(key > highest).agg(F.max(key))
-            highest = higher.first()[0] or highest
-        return highest
+        writes = self._needed_writes(table)
+        if not writes or not table.primary_key:
+            return 0
+        if summary := self._summary(writes[-1]):
+            return summary["highest_key"]
+        return self._scan(table, writes).agg(F.max(table.primary_key)).first()[0] or 0
 
     def replace(self, table: Table, rows: DataFrame, label: str = "full") -> None:
         """Make ``rows`` the whole table."""
@@ -116,7 +137,7 @@ class Warehouse:
         """Add rows, unless a write with this label has already completed."""
         if table.merge_key:
             raise ValueError(f"{table.name} is keyed by {table.merge_key}; use upsert")
-        if label not in self.labels(table):
+        if not self.skips(table, label):
             self._write(table, rows, "append", label)
 
     def upsert(self, table: Table, rows: DataFrame, label: str) -> None:
@@ -126,7 +147,7 @@ class Warehouse:
         """
         if not table.merge_key:
             raise ValueError(f"{table.name} has no merge key")
-        if label in self.labels(table):
+        if self.skips(table, label):
             return
         if len(self.live_writes(table)) > MAX_PENDING_UPSERTS:
             self.compact(table)
@@ -158,16 +179,51 @@ class Warehouse:
         if table.layout:
             order = (table.layout.partition_column, *table.layout.sort_by)
             # The primary key lets a range end inside a dominant value, which keeps tasks even.
-            rows = rows.repartitionByRange(*order, table.primary_key).sortWithinPartitions(*order)
+            ranges = filter(None, (*order, table.primary_key))
+            rows = rows.repartitionByRange(*ranges).sortWithinPartitions(*order)
         started = self._writes(table, complete=False)
         number = started[-1].number + 1 if started else 1
-        path = join_path(self.root, table.name, f"write={number:09d}.{mode}.{label}")
+        path = join_path(self.folder(table), f"write={number:09d}.{mode}.{label}")
+        summary = {
+            "highest_key": 0 if mode == "replace" else self.highest_key(table),
+            "absorbed": self.labels(table) if mode == "rewrite" else [],
+        }
         self.save(table, rows, path)
-        log.info("Stored %s (%s, %s)", table.name, mode, label)
+        self._summarize(table, Write(number, mode, label, path), summary)
+        self._publish(table)
+
+    def _summarize(self, table: Table, write: Write, summary: dict) -> None:
+        highest = F.max(table.primary_key) if table.primary_key else F.lit(0)
+        rows, key = self._scan(table, [write]).agg(F.count("*"), highest).first()
+        summary = {**summary, "rows": rows, "highest_key": max(summary["highest_key"], key or 0)}
+        write_text(self.spark, join_path(write.path, _SUMMARY), json.dumps(summary))
+        log.info("Stored %d rows in %s (%s, %s)", rows, table.name, write.mode, write.label)
+
+    def _summary(self, write: Write) -> dict:
+        return json.loads(read_text(self.spark, join_path(write.path, _SUMMARY)) or "{}")
+
+    def _needed_writes(self, table: Table) -> list[Write]:
+        """The live writes, and earlier ones as far back as no summary stands in for them."""
+        writes = _since_last(self._writes(table), "replace")
+        for at in reversed(range(len(writes))):
+            if writes[at].mode == "rewrite" and self._summary(writes[at]):
+                return writes[at:]
+        return writes
+
+    def _namespace(self, name: str) -> Namespace:
+        return Namespace(self.spark, name, join_path(self.root, "catalog", name))
+
+    def _namespaces(self, table: Table) -> list[Namespace]:
+        folders = find_paths(self.spark, self.root, f"catalog/*/{table.name}")
+        return [self._namespace(folder.split("/")[-2]) for folder in folders]
+
+    def _publish(self, table: Table) -> None:
+        for namespace in self._namespaces(table):
+            namespace.show(table, self.live_writes(table))
 
     def _writes(self, table: Table, complete: bool = True) -> list[Write]:
         pattern = "write=*/_SUCCESS" if complete else "write=*"
-        paths = find_paths(self.spark, join_path(self.root, table.name), pattern)
+        paths = find_paths(self.spark, self.folder(table), pattern)
         folders = filter(None, map(_WRITE_FOLDER.fullmatch, paths))
         return sorted(Write(int(found[2]), found[3], found[4], found[1]) for found in folders)
 
@@ -178,7 +234,7 @@ class Warehouse:
             return self.spark.range(1).selectExpr(*nulls).limit(0)
         return (
             self.spark.read.schema(", ".join(f"{name} {kind}" for name, kind in types.items()))
-            .option("basePath", join_path(self.root, table.name))
+            .option("basePath", self.folder(table))
             .parquet(*[write.path for write in writes])
         )
 

@@ -30,9 +30,16 @@ STATE_SETTINGS = {
 }
 
 
-def arrivals(spark: SparkSession, feed: Feed, inbox: str) -> DataFrame:
-    """The stream of a feed's rows from the files under a folder."""
-    return spark.readStream.schema(feed.ddl).option("recursiveFileLookup", True).parquet(inbox)
+def arrivals(
+    spark: SparkSession, feed: Feed, inbox: str, max_files: int | None = None
+) -> DataFrame:
+    """The stream of a feed's rows from the files under a folder.
+
+    With ``max_files``, a backlog is worked off in batches of that many files, oldest first.
+    """
+    rate = {"maxFilesPerTrigger": max_files} if max_files else {}
+    reader = spark.readStream.schema(feed.ddl).options(recursiveFileLookup=True, **rate)
+    return reader.parquet(inbox)
 
 
 def for_each_batch(
@@ -90,7 +97,9 @@ def _consecutive_parts(rows: DataFrame, position: str, count: int) -> list[DataF
     shares = [part / count for part in range(count + 1)]
     quantiles = rows.agg(F.percentile_approx(position, shares).cast("array<string>")).first()[0]
     cuts = [F.lit(cut).cast(rows.schema[position].dataType) for cut in (quantiles or [])[1:-1]]
-    passed = [F.lit(True), *(F.col(position) > cut for cut in cuts), F.lit(False)]
+    # Rows without a position come last.
+    beyond = (F.coalesce(F.col(position) > cut, F.lit(True)) for cut in cuts)
+    passed = [F.lit(True), *beyond, F.lit(False)]
     return [rows.where(is_due & ~is_later) for is_due, is_later in pairwise(passed)]
 
 

@@ -7,8 +7,6 @@ which are added to the last stored totals.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,15 +15,15 @@ from pyspark.sql.streaming import StreamingQuery
 from starsouk.cleaning import orders
 from starsouk.cleaning.cities import Gazetteer
 from starsouk.functions.measures import money, percent, total
-from starsouk.model.calendar import date_dimension
+from starsouk.model.calendar import calendar_of, in_calendar_of
 from starsouk.model.fact import with_fact_values
 from starsouk.model.marts import MONTH_COLUMNS, finish_mart
 from starsouk.operators.frames import union_all
 from starsouk.operators.joins import broadcast_if_small, rows_with_keys
-from starsouk.schema import FACT_ORDERS, IN_CALENDAR, MONTHLY_MART
+from starsouk.schema import FACT_ORDERS, MONTHLY_MART
 from starsouk.sources import feeds
 from starsouk.storage.scratch import materialize, staging
-from starsouk.storage.table import Table
+from starsouk.storage.table import Layout, Table
 from starsouk.storage.warehouse import Warehouse
 from starsouk.streaming.inbox import arrivals, for_each_order_batch
 
@@ -74,14 +72,17 @@ ORDER_QUALITY = Table(
 
 LIVE_MONTHLY_MART = Table("live_perf_mensuelle", MONTHLY_MART.columns)
 
-SUMMARY_TABLES = (DAILY_CITY_SALES, ORDER_QUALITY, LIVE_MONTHLY_MART)
-
 # The customers already counted in each row of the live monthly mart.
 MONTHLY_CUSTOMERS = Table(
     "monthly_customers",
     {**{name: MONTHLY_MART.columns[name] for name in MONTH_COLUMNS}, "id_client": "string"},
+    hidden={"counted_in": "string", "periode": "int"},
+    layout=Layout("periode", "annee * 100 + mois", sort_by=("id_client",)),
 )
 
+SUMMARY_TABLES = (DAILY_CITY_SALES, ORDER_QUALITY, LIVE_MONTHLY_MART)
+SIDE_TABLES = (LATE_ORDERS, MONTHLY_CUSTOMERS)
+
 
 class OrderSummary(ABC):
     """A stored ``table`` of additive figures per ``keys``, fed by the order stream.
@@ -95,16 +96,18 @@ class OrderSummary(ABC):
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
 
-    def start(self, inbox: str, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, inbox: str, interval: str | None = None, max_files: int | None = None
+    ) -> StreamingQuery:
         """Follow an inbox of order files, from where the last run stopped."""
-        raw = arrivals(self.warehouse.spark, feeds.ORDERS, inbox)
+        raw = arrivals(self.warehouse.spark, feeds.ORDERS, inbox, max_files)
         return for_each_order_batch(self.warehouse, raw, self.table.name, self.add_batch, interval)
 
     @staging()
     def add_batch(self, batch: DataFrame, old_ids: DataFrame, number: int) -> None:
         """Add one batch of raw orders to the stored figures, once."""
         label = f"stream-{number}"
-        if label in self.warehouse.labels(self.table):
+        if self.warehouse.skips(self.table, label):
             return
         increments = self.increments(orders.screen_orders(batch, old_ids), label)
         totals = (
@@ -135,7 +138,7 @@ class MonthlyPerformance(OrderSummary):
         visit = list(MONTHLY_CUSTOMERS.columns)
         visits = materialize(
             with_fact_values(screened.where("reason IS NULL"))
-            .join(broadcast_if_small(date_dimension(self.warehouse.spark)), "id_temps")
+            .join(broadcast_if_small(calendar_of(self.warehouse)), "id_temps")
             .groupBy(*visit)
             .agg(
                 F.count("*").alias("nb_commandes"),
@@ -145,17 +148,19 @@ class MonthlyPerformance(OrderSummary):
         )
         counted = rows_with_keys(self._counted_before(visits, label), visits, *visit)
         newcomers = materialize(visits.select(*visit).join(counted, visit, "left_anti"))
-        self.warehouse.append(MONTHLY_CUSTOMERS, newcomers.sortWithinPartitions(*self.keys), label)
+        self.warehouse.append(
+            MONTHLY_CUSTOMERS, newcomers.withColumn("counted_in", F.lit(label)), label
+        )
         return union_all(
             [visits.drop("id_client"), newcomers.selectExpr(*self.keys, "1 AS nb_clients_actifs")]
         )
 
     def _counted_before(self, visits: DataFrame, label: str) -> DataFrame:
-        """The stored customers, skipping the files of months that the batch does not touch."""
-        years = visits.groupBy("annee").agg(F.collect_set("mois")).collect()
-        touched = [(F.col("annee") == year) & F.col("mois").isin(months) for year, months in years]
-        stored = self.warehouse.read(MONTHLY_CUSTOMERS, without=label)
-        return stored.where(reduce(or_, touched, F.lit(False)))
+        """The stored customers, skipping the folders of months that the batch does not touch."""
+        months = visits.selectExpr(MONTHLY_CUSTOMERS.layout.partition_value).distinct().collect()
+        is_touched = F.col("periode").isin([month for (month,) in months])
+        stored = self.warehouse.read(MONTHLY_CUSTOMERS, hidden=True)
+        return stored.where(is_touched & (F.col("counted_in") != label))
 
     def finish(self, totals: DataFrame) -> DataFrame:
         return finish_mart(totals, self.table)
@@ -172,10 +177,12 @@ class DailyCitySales(OrderSummary):
         self.gazetteer = gazetteer
 
     def increments(self, screened: DataFrame, label: str) -> DataFrame:
-        accepted = with_fact_values(screened.where("reason IS NULL")).where(IN_CALENDAR)
-        located = self.gazetteer.locate(accepted, "ville_livraison")
+        accepted = with_fact_values(screened.where("reason IS NULL"))
+        dated = accepted.where(in_calendar_of(self.warehouse))
+        located = self.gazetteer.locate(dated, "ville_livraison")
         facts = materialize(located.select(*LATE_ORDERS.columns, "order_date"))
-        is_late = F.datediff("received_at", "order_date") > DAYS_UNTIL_CLOSED
+        # An order without a time of arrival is not known to be late.
+        is_late = (F.datediff("received_at", "order_date") > DAYS_UNTIL_CLOSED).eqNullSafe(True)
         self.warehouse.append(LATE_ORDERS, facts.where(is_late), label)
         return facts.groupBy(*self.keys).agg(
             F.count_if(~is_late).alias("nb_commandes"),

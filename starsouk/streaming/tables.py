@@ -11,20 +11,25 @@ from starsouk.cleaning.cities import Gazetteer
 from starsouk.plans.customers import merge_customer_updates
 from starsouk.plans.orders import append_orders
 from starsouk.plans.products import upsert_catalog
+from starsouk.settings import DEFAULTS, Settings
 from starsouk.sources import feeds
 from starsouk.storage.warehouse import Warehouse
 from starsouk.streaming.inbox import arrivals, for_each_batch, for_each_order_batch
 
 
 def ingest_orders(
-    warehouse: Warehouse, inbox: str, gazetteer: Gazetteer, interval: str | None = None
+    warehouse: Warehouse,
+    inbox: str,
+    gazetteer: Gazetteer,
+    interval: str | None = None,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Append arriving orders to the fact. The first copy of an id to arrive decides."""
 
     def apply_batch(batch: DataFrame, old_ids: DataFrame, number: int) -> None:
         append_orders(warehouse, batch, gazetteer, number, channel="stream", remembered=old_ids)
 
-    orders = arrivals(warehouse.spark, feeds.ORDERS, inbox)
+    orders = arrivals(warehouse.spark, feeds.ORDERS, inbox, max_files)
     return for_each_order_batch(warehouse, orders, "orders", apply_batch, interval)
 
 
@@ -34,21 +39,29 @@ def ingest_customer_updates(
     gazetteer: Gazetteer,
     run_date: date,
     interval: str | None = None,
+    max_files: int | None = None,
+    settings: Settings = DEFAULTS,
 ) -> StreamingQuery:
     """Merge arriving customer changes into the history, each at the place its date gives it."""
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        merge_customer_updates(warehouse, batch, gazetteer, run_date, f"stream-{number}")
+        merge_customer_updates(warehouse, batch, gazetteer, run_date, f"stream-{number}", settings)
 
-    updates = arrivals(warehouse.spark, feeds.CUSTOMER_UPDATES, inbox)
+    updates = arrivals(warehouse.spark, feeds.CUSTOMER_UPDATES, inbox, max_files)
     return for_each_batch(warehouse, updates, "customers", apply_batch, interval)
 
 
-def ingest_catalog(warehouse: Warehouse, inbox: str, interval: str | None = None) -> StreamingQuery:
+def ingest_catalog(
+    warehouse: Warehouse,
+    inbox: str,
+    interval: str | None = None,
+    max_files: int | None = None,
+    settings: Settings = DEFAULTS,
+) -> StreamingQuery:
     """Upsert arriving catalogue documents into the product dimension, passing over broken ones."""
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        upsert_catalog(warehouse, batch, f"stream-{number}")
+        upsert_catalog(warehouse, batch, f"stream-{number}", settings)
 
-    files = arrivals(warehouse.spark, feeds.CATALOG_FILES, inbox)
+    files = arrivals(warehouse.spark, feeds.CATALOG_FILES, inbox, max_files)
     return for_each_batch(warehouse, files, "catalog", apply_batch, interval)

@@ -21,6 +21,7 @@ def test_a_day_in_the_life_of_a_warehouse(spark, warehouse, tmp_path, capsys):
     load = [*job, "--load-no", "1"]
     commands = [
         ["build", *job, "--run-date", "2026-04-30"],
+        ["publish", *target, "--namespace", "daily"],
         ["append-orders", *load, "--source", f"raw_orders={tmp_path}/june.csv"],
         ["append-order-files", *load, "--source", f"order_files={tmp_path}/july.csv"],
         ["merge-customers", *load],
@@ -28,7 +29,6 @@ def test_a_day_in_the_life_of_a_warehouse(spark, warehouse, tmp_path, capsys):
         ["rekey-orders", *job],
         ["compact", *target],
         ["refresh-marts", *target],
-        ["publish", *target, "--namespace", "daily"],
         ["stream", "quality", *job, "--inbox", f"{folder}/raw_orders*"],
         ["query", "customer_region_moves", "--data", warehouse.root, "--output", f"{tmp_path}/out"],
         ["obsolete", *target],
@@ -73,6 +73,15 @@ def test_a_failed_job_exits_with_an_error_status(spark, warehouse, tmp_path, cap
     assert not warehouse.exists(schema.DIM_DATE)
 
 
+def test_an_unclosed_quote_fails_the_build(spark, warehouse, tmp_path, caplog):
+    # The file is broken on purpose.
+    (tmp_path / "orders.csv").write_text(order_file("A", '"B', "C"))
+    job = ["--warehouse", warehouse.root, "--sources", write_feeds(tmp_path / "feeds")]
+    assert main(["build", *job, "--source", f"raw_orders={tmp_path}/orders.csv"]) == 1
+    assert "ends inside a quoted field" in caplog.text
+    assert not warehouse.exists(schema.FACT_ORDERS)
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     assert main(["list"]) == 0
     assert "monthly_performance" in capsys.readouterr().out

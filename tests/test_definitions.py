@@ -15,6 +15,7 @@ QUERIES = all_queries()
 DEFINITIONS = {
     **{name: name for name in QUERIES if name in definition_names()},
     "approx_frequent_keys": "frequent_keys",
+    "backfill_unknown_cities": "repaired_cities",
     "build_warehouse": "warehouse_totals",
     "customer_scd2_merge": "customer_history",
     "export_warehouse_to_database": "exported_rows",
@@ -24,6 +25,7 @@ DEFINITIONS = {
     "refresh_marts": "mart_stages",
     "rekey_orphan_orders": "rekeyed_orders",
     "replace_product_dimension": "reclassified_revenue",
+    "revise_calendar": "restated_months",
     "stream_daily_city_sales": "daily_city_sales",
     "stream_fact_ingest": "fact_orders",
     "stream_monthly_performance": "monthly_performance",

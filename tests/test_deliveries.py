@@ -187,3 +187,23 @@ def test_a_folder_of_files_is_read_and_refusals_are_kept(spark, tmp_path, wareho
         (3, "missing_field", "id_commande\nC"),
     ]
     assert "b.csv: empty" in caplog.text and "c.csv: missing_field" in caplog.text
+
+
+@pytest.mark.parametrize("source_name", ["orders", "products"])
+def test_every_refused_file_is_reported(spark, warehouse, caplog, source_name):
+    files = feed_frame(spark, feeds.ORDER_FILES, [{"content": '"broken'}] * 150)
+    take_in(warehouse, source_name, files, "x")
+    errors = {record.message for record in caplog.records if record.levelno == logging.ERROR}
+    assert errors == {f"Refused {source_name} file {n}: malformed" for n in range(1, 151)}
+    assert warehouse.folder(REFUSED_FILES) in caplog.text
+
+
+def test_json_prices_keep_every_digit(spark):
+    prices = ["123456789012.123456", "999999999999.999999", "-1.23456789012123456E+11", "7"]
+    members = [
+        '"prix_catalogue":{}', '"prix_catalogue": "{}"', '"nom":1,\n"prix\\u005Fcatalogue" : {}'
+    ]
+    records = ("{" + member.format(price) + "}" for member in members for price in prices)
+    document = '{"produits": [' + ",".join(records) + "]}"
+    ((_, read),) = parsed(spark, deliveries.parse_json_files, [document])
+    assert [record.prix_catalogue for record in read] == prices * 3

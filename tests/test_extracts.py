@@ -1,5 +1,9 @@
 """Bulk extracts keep every value and the order of their records."""
 
+import csv
+import io
+import random
+
 import pytest
 
 from starsouk.sources import extracts, feeds
@@ -77,3 +81,45 @@ def test_missing_files_columns_and_root_keys_are_errors(spark, tmp_path):
     for feed, complaint in complaints.items():
         with pytest.raises(SourceError, match=complaint):
             sources.open(feed)
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_files_with_quoted_line_breaks_are_split_and_read_like_any_other(
+    spark, configure, tmp_path
+):
+    configure("spark.sql.files.maxPartitionBytes", "1024")
+    rng = random.Random(3)
+    plain = ["x", "", '5" nail', '"a,b"', '"say ""hi"""', '""', '"closed"after']
+    broken = ['"two\nlines"', '"dos\r\n\r\nend"', '"\n"', '"a"",\n""b"', '",\n,"', '"\n,"""']
+    expected = []
+    for name, fields in {"a": plain, "b": plain + broken, "c": plain, "d": broken}.items():
+        records = [f"{name}{n},{rng.choice(fields)},{rng.choice(fields)}" for n in range(200)]
+        if name == "d":
+            records[100] = 'long,"' + "line\n" * 1000 + '",end'
+        content = "".join(record + rng.choice(["\n", "\r\n"]) for record in records)
+        (tmp_path / f"{name}.csv").write_bytes(f"id,one,two\r\n{content}".encode())
+        expected += csv.reader(io.StringIO(content, newline=""))
+    rows = rows_of(extracts.read_csv(spark, str(tmp_path)), "line_no", "id", "one", "two")
+    assert rows == [(n, *record) for n, record in enumerate(expected, start=1)]
+
+
+# The files are broken on purpose.
+@pytest.mark.parametrize(
+    ("parts", "complaint"),
+    [
+        (['a,b\n1,2\n3,"open\n' + "4,5\n" * 100], "ends inside a quoted field"),
+        (["a,b\n1,2\n", "b,a\n3,4\n"], "another header"),
+        (["a,b\r1,2\r"], "header line"),
+        ([""], "header line"),
+    ],
+)
+def test_a_broken_csv_feed_is_an_error(spark, tmp_path, parts, complaint):
+    for number, content in enumerate(parts):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+    with pytest.raises(SourceError, match=complaint):
+        extracts.read_csv(spark, str(tmp_path))
+
+
+def test_falling_back_on_the_built_in_variants_is_logged(spark, tmp_path, caplog):
+    assert Sources(spark, tmp_path).open(feeds.CITY_VARIANTS).count() == 11
+    assert "has no city_variants" in caplog.text

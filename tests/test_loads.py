@@ -120,3 +120,27 @@ def test_replacing_the_catalogue_is_atomic_and_repeatable(spark, warehouse, sour
     for label in "ab":
         products.replace_catalog(warehouse, files, label)
         assert stored_products(warehouse) == [(1, "P1", "Produit 1"), (2, "P2", "new")]
+
+
+def test_an_order_without_a_line_number_fails_the_load(spark, warehouse, gazetteer):
+    raw = feed_frame(spark, feeds.ORDERS, [{}, {"line_no": None}])
+    with pytest.raises(Exception, match="has no line_no"):
+        orders.append_orders(warehouse, raw, gazetteer, 1)
+    assert not warehouse.exists(schema.FACT_ORDERS)
+
+
+def test_the_first_merge_writes_only_changed_and_repeated_ids(spark, warehouse, gazetteer, caplog):
+    raw = feed_frame(spark, feeds.CUSTOMERS, [{}, {}, {"id_client": "C2"}, {}, {}])
+    customers.store_customers(warehouse, raw, gazetteer, DEFAULT_RUN_DATE)
+    rows = each("change_date", date(2026, 6, 1), None, DEFAULT_RUN_DATE)
+    updates = feed_frame(spark, feeds.CUSTOMER_UPDATES, rows)
+    with caplog.at_level("INFO", "starsouk"):
+        for _ in range(2):
+            customers.merge_customer_updates(warehouse, updates, gazetteer, DEFAULT_RUN_DATE, "a")
+
+    loaded, merged = warehouse.live_writes(schema.DIM_CUSTOMER)
+    assert (loaded.mode, merged.mode) == ("replace", "upsert")
+    assert rows_of(spark.read.parquet(merged.path), "sk_client") == [(1,), (2,)]
+    assert rows_of(warehouse.read(schema.DIM_CUSTOMER), "sk_client") == [(1,), (2,), (4,), (5,)]
+    for line in ("missing_date=1", "before_extract=1", "a is already in dim_client"):
+        assert line in caplog.text

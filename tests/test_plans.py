@@ -3,15 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starsouk import schema
 from starsouk.cleaning.cities import Gazetteer
 from starsouk.model import marts, slices
 from starsouk.model.star import open_star
+from starsouk.operators import joins
 from starsouk.plans.orders import load_fact
 from starsouk.sources import feeds
 from starsouk.sources.extracts import write_csv
 from starsouk.sources.locations import Sources
+from tests.support import rows_of
 
 
 @pytest.fixture
@@ -61,3 +64,37 @@ def test_a_month_slice_prunes_folders_and_pushes_its_filters(spark, odd_dir, war
     assert re.search(r"PartitionFilters: .*periode#\d+ = 202503", plan)
     assert re.search(r"PushedFilters: .*EqualTo\(id_client,C1\)", plan)
     assert fact.where(slices.in_month(2018, 12)).count() == 1
+
+
+def shuffles_of(column, plan):
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", plan))
+
+
+@pytest.fixture
+def written_plans(monkeypatch, plan_of):
+    """The plan of everything that is written as Parquet during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return plans
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_fact_load_shuffles_whole_orders_twice(spark, odd_dir, warehouse, written_plans):
+    load_fact(warehouse, Sources(spark, odd_dir))
+    assert sum(shuffles_of("mode_paiement", plan) for plan in written_plans) == 2
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_large_batch_does_not_shuffle_the_history(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
+    history = spark.range(200_000).selectExpr("string(id) AS id", "id AS stored")
+    batch = spark.range(195_000, 205_000).selectExpr("string(id) AS id")
+    found = joins.rows_with_keys(history, batch, "id")
+    assert re.search(r"Exchange \(\d+\)\n.*BroadcastHashJoin LeftSemi", plan_of(found))
+    assert rows_of(found, "stored") == [(n,) for n in range(195_000, 200_000)]
+    assert joins._likely_among(history, batch, ("id",)).count() < 5100

@@ -91,6 +91,7 @@ def test_a_batch_that_crashed_half_way_counts_once(warehouse, inbox):
     )
     with pytest.raises(StreamingQueryException):
         catch_up(CrashingWarehouse(warehouse, summaries.MonthlyPerformance.table))
+    warehouse.compact(summaries.MONTHLY_CUSTOMERS)
     assert catch_up(warehouse) == [(1, 3, 2), (2, 1, 1)]
 
 
@@ -127,3 +128,31 @@ def test_a_running_stream_sets_late_orders_aside(spark, warehouse, gazetteer, in
     assert rows_of(warehouse.read(summaries.LATE_ORDERS), "id_commande") == [("O2",)]
     figures = rows_of(warehouse.read(summary.table), "id_temps", "nb_commandes", "late_orders")
     assert figures == [(20250108, 0, 1), (20250109, 1, 0)]
+
+
+def test_a_file_delivered_twice_in_one_batch_counts_once(warehouse, gazetteer, inbox):
+    for _ in range(2):
+        deliver(inbox, {"id_commande": "A"}, {"id_commande": "B", "received_at": None})
+    jobs = [
+        summaries.MonthlyPerformance(warehouse),
+        summaries.DailyCitySales(warehouse, gazetteer),
+        summaries.OrderQuality(warehouse),
+    ]
+    running = [job.start(str(inbox)) for job in jobs]
+    for query in (*running, ingest_orders(warehouse, str(inbox), gazetteer)):
+        query.awaitTermination()
+
+    assert rows_of(warehouse.read(FACT_ORDERS), "id_fait", "id_commande") == [(1, "A"), (2, "B")]
+    monthly, daily, quality = (warehouse.read(job.table) for job in jobs)
+    assert rows_of(monthly, "nb_commandes") == rows_of(daily, "nb_commandes") == [(2,)]
+    assert rows_of(quality, "rows_in", "duplicates", "rows_out") == [(2, 1, 1)] * 2
+
+
+def test_a_backlog_can_be_worked_off_in_parts(spark, warehouse, inbox):
+    for _ in range(5):
+        deliver(inbox, {})
+    sizes = []
+    stream = arrivals(spark, feeds.ORDERS, str(inbox), max_files=2)
+    query = for_each_batch(warehouse, stream, "job", lambda batch, _: sizes.append(batch.count()))
+    query.awaitTermination()
+    assert sizes == [2, 2, 1]

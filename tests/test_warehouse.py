@@ -1,14 +1,15 @@
 """Stored tables: binding by name, atomic writes, upserts, scratch space and the SQL catalog."""
 
 import os
+import shutil
 from urllib.parse import urlparse
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from starsouk.storage import catalog
 from starsouk.storage import warehouse as warehouse_module
+from starsouk.storage.catalog import Namespace
 from starsouk.storage.scratch import materialize, staging
 from starsouk.storage.table import Layout, Table
 from starsouk.storage.warehouse import Warehouse
@@ -89,32 +90,86 @@ def test_upserts_replace_whole_keys_and_get_compacted(warehouse, notes, monkeypa
     assert rows_of(warehouse.read(STATES)) == [(1, "b"), (2, "c"), (3, "d"), (4, "c")]
 
 
-def test_sql_users_see_what_was_last_published(spark, tmp_path, notes):
-    warehouse = Warehouse(spark, os.path.relpath(tmp_path / "l'entrepôt 1"))
-    tables = [EVENTS, STATES]
-    catalog.create_tables(warehouse, "shop", tables)
+def test_sql_users_see_every_write_and_never_a_gap(spark, tmp_path, notes, monkeypatch):
+    root = os.path.relpath(tmp_path / "l'entrepôt 1")
+    Warehouse(spark, root).expose("shop", [EVENTS, STATES])
     assert spark.table("shop.events").isEmpty() and spark.table("shop.states").isEmpty()
+    assert spark.table("shop.events_writes").schema["flag"].metadata["CURRENT_DEFAULT"] == "0"
 
-    for table in tables:
+    warehouse = Warehouse(spark, root)
+    for table in (EVENTS, STATES):
         warehouse.replace(table, notes("a", 1, 12))
-    catalog.publish(warehouse, "shop", tables)
-    warehouse.replace(EVENTS, notes("b", 2))
-    warehouse.append(EVENTS, notes("c", 3), "more")
-    warehouse.upsert(STATES, notes("b", 1), "more")
     assert rows_of(spark.table("shop.events"), "id") == [(1,), (12,)]
 
-    catalog.publish(warehouse, "shop", tables)
+    run_sql, seen = spark.sql, set()
+
+    def run_and_look(statement):
+        result = run_sql(statement)
+        seen.add(tuple(rows_of(spark.table("shop.events"), "id")))
+        return result
+
+    with monkeypatch.context() as patch:
+        patch.setattr(spark, "sql", run_and_look)
+        warehouse.replace(EVENTS, notes("b", 2))
+    assert seen == {((1,), (12,)), ((2,),)}
+
+    warehouse.append(EVENTS, notes("c", 3), "more")
+    warehouse.upsert(STATES, notes("b", 1, 5), "more")
+    warehouse.upsert(STATES, notes("c", 5), "most")
     assert rows_of(spark.table("shop.events"), "id", "note") == [(2, "b"), (3, "c")]
-    assert rows_of(spark.table("shop.states")) == [(1, "b"), (12, "a")]
+    assert rows_of(spark.table("shop.states")) == [(1, "b"), (5, "c"), (12, "a")]
     assert rows_of(warehouse.read(EVENTS, without="more"), "id") == [(2,)]
 
 
+def test_a_write_that_the_catalog_still_shows_is_not_obsolete(spark, warehouse, notes, monkeypatch):
+    def crash(*_):
+        raise Crash
+
+    warehouse.expose("behind", [STATES])
+    warehouse.replace(STATES, notes("old", 1))
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(Namespace, "show", crash)
+        warehouse.replace(STATES, notes("new", 1), "second")
+    assert warehouse.obsolete_writes(STATES) == []
+    assert warehouse.skips(STATES, "second")
+    assert rows_of(spark.table("behind.states")) == [(1, "new")]
+    assert [write.number for write in warehouse.obsolete_writes(STATES)] == [1]
+
+
+def test_nothing_depends_on_obsolete_writes(spark, warehouse, notes, tmp_path):
+    warehouse.replace(EVENTS, notes("a", 1, 99), "build")
+    warehouse.append(EVENTS, notes("b", 2), "more")
+    warehouse.rewrite(EVENTS, warehouse.read(EVENTS).where("id < 99"), "pruned")
+    obsolete = [os.path.basename(write.path) for write in warehouse.obsolete_writes(EVENTS)]
+    assert len(obsolete) == 2
+
+    def copy_without(name, *patterns):
+        ignored = shutil.ignore_patterns(*patterns)
+        return Warehouse(
+            spark, shutil.copytree(tmp_path / "warehouse", tmp_path / name, ignore=ignored)
+        )
+
+    cleaned, unsummarized = copy_without("cleaned", *obsolete), copy_without("bare", "*summary*")
+    assert unsummarized.obsolete_writes(EVENTS) == []
+    for copy in (cleaned, unsummarized):
+        assert copy.labels(EVENTS) == ["build", "more", "pruned"]
+        assert copy.highest_key(EVENTS) == 99
+        assert rows_of(copy.read(EVENTS), "id") == [(1,), (2,)]
+
+
+def test_the_highest_key_is_known_without_opening_data(warehouse, notes, monkeypatch):
+    for number in range(20):
+        warehouse.append(EVENTS, notes("a", 50 - number), f"batch-{number}")
+    monkeypatch.delattr(Warehouse, "_scan")
+    assert warehouse.highest_key(EVENTS) == 50
+
+
 def test_publishing_leaves_a_managed_table_of_the_same_name_alone(spark, warehouse, notes):
     spark.sql("CREATE SCHEMA taken")
     notes("theirs", 1).write.saveAsTable("taken.states")
     warehouse.replace(STATES, notes("ours", 2))
     with pytest.raises(ValueError, match="data of its own"):
-        catalog.publish(warehouse, "taken", [STATES])
+        warehouse.expose("taken", [STATES])
     assert rows_of(spark.table("taken.states")) == [("theirs", 1)]
 
 
