@@ -19,7 +19,10 @@ def plain_profile(texts: list[str | None], size: int) -> list[str]:
     joined = " ".join(text or "" for text in texts)
     words = "".join(c.lower()[0] if c.isalpha() else " " for c in joined).split()
     counts = Counter(
-        f" {word} "[at : at + n] for word in words for n in (1, 2, 3) for at in range(len(word) + 3 - n)
+        f" {word} "[at : at + n]
+        for word in words
+        for n in (1, 2, 3)
+        for at in range(len(word) + 3 - n)
     )
     del counts[" "]
     return sorted(counts, key=lambda gram: (-counts[gram], len(gram), gram))[:size]
