@@ -63,7 +63,8 @@ def non_negative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.nda
                 break
             # Move towards the unconstrained optimum until the first element reaches zero.
             current = solution[support]
-            reach = np.where(trial > 0, np.inf, current / np.maximum(current - trial, 1e-300))
+            reach = np.where(trial > 0, np.inf, 1.0)
+            np.divide(current, current - trial, out=reach, where=trial < 0)
             solution[support] = np.maximum(current + reach.min() * (trial - current), 0)
             solution[support[reach.argmin()]] = 0
             support = np.delete(support, reach.argmin())
