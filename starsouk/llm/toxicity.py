@@ -163,9 +163,9 @@ def _log_odds(share: float) -> float:
 
 
 def _sample(rows: DataFrame, limit: int) -> DataFrame:
-    """About ``limit`` of the texts, or all if there are fewer, drawn by a hash of ``doc_id``."""
+    """The different texts among about ``limit`` rows, drawn by a hash of ``doc_id``."""
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(max(rows.count(), 1))) < limit
-    return rows.where(drawn).select(F.coalesce("text", F.lit("")).alias("text"))
+    return rows.where(drawn).select(F.coalesce("text", F.lit("")).alias("text")).distinct()
 
 
 @dataclass(frozen=True)
@@ -200,12 +200,13 @@ def learn_toxicity(
     max_unlabelled: int = MAX_UNLABELLED_EXAMPLES,
     max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
-    """Fit a model, where ``prior`` is the share of the unlabelled texts that is toxic.
+    """Fit a model, where ``prior`` is the toxic share of the different unlabelled texts.
 
     The fit uses samples of about ``max_toxic`` and ``max_unlabelled`` rows, and collects at most
     ``max_terms`` numbers for each. Both frames need ``doc_id``, which only draws the samples, and
-    ``text``. A null text is empty and repeated rows count again. If either frame is empty, the
-    model gives every text the prior as its score.
+    ``text``. A null text is empty and a repeated text counts once, so that a much-copied one does
+    not crowd out the others. If either frame is empty, the model gives every text the prior as its
+    score.
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"The prior must be a share, not {prior}")
@@ -236,7 +237,10 @@ def learn_from_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     Documents marked 1 are the toxic examples, and all documents are the unlabelled text. Marks of 0
     serve only to estimate the prior; null marks are ignored.
     """
-    prior = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
+    marks = labels.selectExpr("doc_id", "int(toxic = 1) AS mark")
+    reviewed = docs.select("doc_id", F.xxhash64("text").alias("content")).join(marks, "doc_id")
+    per_text = reviewed.groupBy("content").agg(F.avg("mark").alias("mark"))
+    prior = per_text.agg(F.avg("mark")).first()[0] or 0.0
     confirmed = broadcast_if_small(labels.where("toxic = 1").select("doc_id"))
     return learn_toxicity(docs.join(confirmed, "doc_id", "left_semi"), docs, prior)
 

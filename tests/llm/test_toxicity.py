@@ -78,6 +78,17 @@ def test_too_few_labels_flag_nothing(spark, marks):
     assert drop_toxic(docs, model).count() == 3
 
 
+def test_a_much_copied_toxic_text_does_not_crowd_out_the_others(spark):
+    copied = message(1, True, length=300) + " " + prose(1, 900)
+    marked = [(message(n, n % 4 == 0), int(n % 4 == 0)) for n in range(600)] + [(copied, 1)] * 600
+    texts, marks = zip(*marked)
+    labels = spark.createDataFrame(list(enumerate(marks))[::3], "doc_id bigint, toxic int")
+    model = learn_from_labels(documents(spark, texts), labels)
+    unseen = documents(spark, [message(n, n % 2 == 0) for n in range(5000, 5200)])
+    scores = np.array(by_id(unseen, model.score("text")))
+    assert (scores[::2] >= 0.5).mean() > 0.97 and (scores[1::2] < 0.5).mean() > 0.97
+
+
 def test_held_out_accuracy(spark, large_dir):
     scored = queries.toxicity_scores(spark, large_dir)
     rows = scored.join(read_table(spark, large_dir, "labels"), "doc_id", "left").collect()
