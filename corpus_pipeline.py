@@ -7,13 +7,20 @@ learn. All stages but the last return the columns of ``docs``.
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsouk.llm import language, line_dedup, packing, simhash, toxicity
 from starsouk.llm.corpus import read_table, tokenizer_file
 from starsouk.llm.queries import CONTEXT_TOKENS, PACKING_TOKENIZER
-from starsouk.storage.scratch import materialize
+from starsouk.session import build_session
+from starsouk.storage.scratch import scratch_path, staging
+
+log = logging.getLogger("starsouk.llm.pipeline")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,6 +66,26 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``; each result is written to the shared folder and reread."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with staging():
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+        log.info("%s wrote %d rows to %s", name, docs.count(), path)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline on a folder of tables and write one row per padded sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of documents and labels")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    log.setLevel(logging.INFO)
+    packed = run(build_session(), args.data)
+    packing.assemble_sequences(packed, CONTEXT_TOKENS).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
