@@ -53,4 +53,6 @@ def test_each_stage_removes_its_own_cases(spark, medium_dir):
 def test_empty_tables_pass_through_every_stage(spark, small_dir, tmp_path):
     for name in ("documents", "labels"):
         read_table(spark, small_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    corpus_pipeline.main(["--data", str(tmp_path), "--output", f"{tmp_path}/sequences"])
+    sequences = spark.read.parquet(f"{tmp_path}/sequences")
+    assert sequences.isEmpty() and "ids" in sequences.columns
