@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starsouk import schema
 from starsouk.cleaning.cities import Gazetteer
 from starsouk.logs import log_counts
-from starsouk.operators.frames import tally
+from starsouk.operators.frames import union_all
 from starsouk.operators.joins import rows_with_keys
 from starsouk.plans.customers import extract_date, merge_customer_updates
 from starsouk.plans.marts import refresh_marts
@@ -24,16 +24,32 @@ from starsouk.storage.warehouse import Warehouse
 _CHANNEL = "update"
 
 
-def _new_files(warehouse: Warehouse, source_name: str, files: DataFrame) -> DataFrame:
-    """The files that no earlier update has taken, each with the ``digest`` that identifies it."""
+def _finished_runs(warehouse: Warehouse) -> list[int]:
+    loads = (label.partition("-") for label in warehouse.labels(schema.FACT_ORDERS))
+    return [int(number) for channel, _, number in loads if channel == _CHANNEL]
+
+
+def _claim_files(warehouse: Warehouse, run_no: int, **feeds: DataFrame) -> list[DataFrame]:
+    """Of each feed, the files that this run is to take: those that no finished run took.
+
+    The choice is stored first, so a repeated run takes the same files even if more have come.
+    """
     name = F.coalesce("path", F.col("file_id").cast("string"))
-    digest = F.sha2(F.concat_ws("\n", F.lit(source_name), name, "content"), 256)
-    offered = files.withColumn("digest", digest)
-    taken = rows_with_keys(warehouse.read(schema.TAKEN_FILES), offered, "digest")
-    marked = materialize(offered.join(taken, "digest", "left"))
-    counters = {"offered": F.count("*"), "skipped": F.count("run_no")}
-    log_counts(f"{source_name} files", tally(marked, counters, "rule", "n_files"))
-    return marked.where("run_no IS NULL").drop("run_no")
+    offered = union_all(files.withColumn("feed", F.lit(feed)) for feed, files in feeds.items())
+    offered = offered.withColumn("digest", F.sha2(F.concat_ws("\n", "feed", name, "content"), 256))
+    earlier = warehouse.read(schema.TAKEN_FILES).where(
+        F.col("run_no").isin(_finished_runs(warehouse))
+    )
+    new = offered.select("digest").subtract(
+        rows_with_keys(earlier, offered, "digest").drop("run_no")
+    )
+    warehouse.append(schema.TAKEN_FILES, new.withColumn("run_no", F.lit(run_no)), f"run-{run_no}")
+
+    claimed = warehouse.read(schema.TAKEN_FILES).where(F.col("run_no") == run_no)
+    marked = materialize(offered.join(claimed, "digest", "left"))
+    outcome = F.expr("feed || IF(run_no IS NULL, ' skipped', ' taken')")
+    log_counts("delivered files", marked.groupBy(outcome).count())
+    return [marked.where((F.col("feed") == feed) & F.isnotnull("run_no")) for feed in feeds]
 
 
 @staging()
@@ -49,19 +65,17 @@ def update_warehouse(
     """Merge customers and products, append the orders, and refresh the marts; their statuses.
 
     The feeds may hold everything ever delivered: what an earlier run took is skipped. A failed load
-    raises, and the same ``run_no`` with the same feeds then finishes the run. A failed refresh only
-    warns.
+    raises, and the same ``run_no`` then finishes the run. A failed refresh only warns.
     """
     warehouse.require(*schema.STAR_TABLES)
     label = f"{_CHANNEL}-{run_no}"
-    if not warehouse.skips(schema.TAKEN_FILES, label):
-        documents = _new_files(warehouse, "products", catalog_files)
-        orders = _new_files(warehouse, "orders", order_files)
+    if not warehouse.skips(schema.FACT_ORDERS, label):
+        documents, orders = _claim_files(
+            warehouse, run_no, products=catalog_files, orders=order_files
+        )
         since = extract_date(warehouse)
         merge = partial(merge_customer_updates, warehouse, customer_updates, gazetteer, since)
         upsert = partial(upsert_catalog, warehouse, documents)
         run_together(warehouse.spark, [partial(job, label, settings) for job in (merge, upsert)])
         append_order_files(warehouse, orders, gazetteer, run_no, _CHANNEL)
-        taken = documents.unionByName(orders).select("digest", F.lit(run_no).alias("run_no"))
-        warehouse.append(schema.TAKEN_FILES, taken.distinct(), label)
     return refresh_marts(warehouse, label=label)

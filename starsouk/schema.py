@@ -316,7 +316,7 @@ CUSTOMER_CHANGES = Table(
     "customer_changes", {"update_id": "bigint", "change_date": "date", **CUSTOMER_ATTRIBUTES}
 )
 
-# The delivered files that the recurring update has dealt with, by a digest of name and content.
+# The delivered files that each run of the update has taken on, by a digest of name and content.
 TAKEN_FILES = Table("taken_files", {"digest": "string", "run_no": "int"})
 
 ADOPTED_SPELLINGS = Table(

@@ -6,14 +6,16 @@ from datetime import date, datetime
 import pytest
 
 from starsouk import schema
+from starsouk.cleaning.cities import Gazetteer
 from starsouk.cleaning.spellings import suggestions_for
 from starsouk.cli import main
 from starsouk.model import slices
-from starsouk.plans import cities, queries
+from starsouk.plans import build, cities, queries, update
 from starsouk.quality.queries import reconcile_marts
+from starsouk.sources import feeds
 from starsouk.sources.locations import Sources
 from tests.odd_rows import catalog, each, order_file
-from tests.support import rows_of, write_feeds
+from tests.support import Crash, CrashingWarehouse, feed_frame, rows_of, write_feeds
 
 AUTUMN = {"received_at": datetime(2026, 10, 1)}
 DELIVERIES = {
@@ -62,14 +64,31 @@ def test_a_delivery_offered_twice_is_taken_and_reported_once(spark, warehouse, t
     assert warehouse.read(schema.CUSTOMER_CHANGES).count() == 3
     assert caplog.text.count("Refused products file 3") == 1
     for line in (
-        "orders files: offered=2, skipped=2",
+        "orders skipped=2",
         "missing_id=1",
         "Stored 2 rows in fact_commandes (append, update-1)",
-        "update-2 is already in taken_files",
+        "update-2 is already in fact_commandes",
     ):
         assert line in caplog.text
 
 
+def test_a_file_that_comes_while_an_update_is_broken_off_is_not_lost(spark, warehouse, tmp_path):
+    sources = Sources(spark, write_feeds(tmp_path / "in", customer_updates=[], order_files=[]))
+    build.store_star(warehouse, sources)
+
+    def run(target, run_no, *products):
+        documents = each("content", *(catalog({"id_produit": name}) for name in products))
+        files = feed_frame(spark, feeds.CATALOG_FILES, documents)
+        offered = sources.open(feeds.CUSTOMER_UPDATES), files, sources.open(feeds.ORDER_FILES)
+        update.update_warehouse(target, *offered, Gazetteer.of(sources), run_no)
+
+    with pytest.raises(Crash):
+        run(CrashingWarehouse(warehouse, schema.FACT_ORDERS), 1, "P3")
+    for run_no in (1, 2):
+        run(warehouse, run_no, "P3", "P4")
+    assert rows_of(warehouse.read(schema.DIM_PRODUCT), "sk_produit") == [(1,), (2,), (3,), (4,)]
+
+
 def test_a_backfill_changes_only_cities_and_only_once(spark, warehouse, tmp_path):
     folder = write_feeds(
         tmp_path / "in",
