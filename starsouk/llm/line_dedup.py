@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,7 @@ TILE_CHARACTERS = 2**17
 # A line weighs at least this much in a tile, which bounds the number of lines there too.
 _LEAST_WEIGHT = 256
 _LINES_PER_READ = 5000
+_BLANKS = " \t\r"
 
 
 @dataclass(frozen=True)
@@ -55,7 +58,9 @@ def _lines(text: Column | str) -> Column:
 
 
 def _content(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\r"))
+    # Trimming walks the whole line, so it is spared for the few lines that need it.
+    padded = reduce(or_, (line.startswith(blank) | line.endswith(blank) for blank in _BLANKS))
+    return F.when(padded, F.btrim(line, F.lit(_BLANKS))).otherwise(line)
 
 
 def _distinct_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:

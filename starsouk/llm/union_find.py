@@ -44,15 +44,11 @@ def merge_sets(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return ids[is_child], ids[parent[is_child]]
 
 
-def _merge_each(parts: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[pa.RecordBatch]:
-    for part in parts:
-        nodes, roots = merge_sets(part["node"].to_numpy(), part["root"].to_numpy())
-        yield pa.record_batch({"node": nodes, "root": roots})
-
-
 def _union(pointers: DataFrame) -> DataFrame:
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _merge_each(whole_groups(batches, "node", POINTERS_PER_MERGE))
+        for part in whole_groups(batches, "node", POINTERS_PER_MERGE):
+            nodes, roots = merge_sets(part["node"].to_numpy(), part["root"].to_numpy())
+            yield pa.record_batch({"node": nodes, "root": roots})
 
     return pointers.repartition("node").sortWithinPartitions("node").mapInArrow(merge, POINTERS)
 
@@ -73,9 +69,11 @@ def find_roots(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every linked id that is not the smallest of its component, the root.
 
     ``links`` has two integer columns without nulls. Repeated links and self-links are harmless.
+    Links are dealt out by the first column, so an id with very many belongs in the second, where
+    :func:`merge_sets` puts it.
     """
     pointers = links.toDF("node", "root").selectExpr("bigint(node) node", "bigint(root) root")
-    forest = materialize(_union(pointers.mapInArrow(_merge_each, POINTERS)))
+    forest = materialize(_union(pointers))
     while not _is_flat(forest):
         forest = materialize(_union(_find(forest)))
     return forest
