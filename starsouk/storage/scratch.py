@@ -8,6 +8,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,9 +20,16 @@ from starsouk.storage.paths import join_path, resolve
 # Once a table is staged, nothing needs the shuffles behind it, so they need not hold disk space.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_own_folder_lock = Lock()
 _staged_in_scope: ContextVar[list | None] = ContextVar("staged_in_scope", default=None)
 
 
+@cache
+def _own_folder() -> tempfile.TemporaryDirectory:
+    """For a local session that names no folder; it is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="starsouk-", ignore_cleanup_errors=True)
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -27,8 +37,8 @@ def _scratch_root(spark: SparkSession) -> str:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starsouk-"))
-    return context.getCheckpointDir()
+    with _own_folder_lock:
+        return Path(_own_folder().name).as_uri()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
