@@ -14,10 +14,11 @@ from pyspark.sql import Column
 from tokenizers import Tokenizer
 
 from starsouk.llm.batches import map_texts
-from starsouk.llm.words import WORD_BATCH_BYTES, WordCache, split_words
+from starsouk.llm.words import WordCache, split_words
 
 ID_BYTES = 4
 
+_BATCH_BYTES = 2**23
 _WORD_ENDS = b".,!?;:\n"
 _WORDS_PER_CALL = 256
 _LETTERS = "".join(chr(point) for point in (*range(128), *range(192, 256)) if chr(point).isalpha())
@@ -27,13 +28,19 @@ _SEPARATOR = "<|word.end|>"
 _PROBE = f"It's one of\n\n  two, e.g. 3.14;\tÉté... (or not!)  <|endoftext|> A: 字 {_LETTERS} b?\n"
 
 
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    # This call leaves out the tokens' texts and offsets, which take half the time.
+    (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(encoding.ids, "<u4")
+
+
 def _encode_apart(tokenizer: Tokenizer, words: list[str], spelling: dict) -> Iterator[bytes]:
     """Each word's ids, from calls that take many words with a special token between them."""
     separator = tokenizer.token_to_id(_SEPARATOR)
     for first in range(0, len(words), _WORDS_PER_CALL):
         chunk = words[first : first + _WORDS_PER_CALL]
         joined = _SEPARATOR.join([word.translate(spelling) for word in chunk])
-        ids = np.array(tokenizer.encode(joined, add_special_tokens=False).ids, "<u4")
+        ids = _ids(tokenizer, joined)
         ends = (np.flatnonzero(ids == separator) * ID_BYTES).tolist()
         starts, data = [0, *(end + ID_BYTES for end in ends)], ids.tobytes()
         yield from (data[start:end] for start, end in zip(starts, [*ends, None]))
@@ -84,8 +91,8 @@ class _TextEncoder:
         self._tokenizer = _load(definition)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        encodings = (self._tokenizer.encode(t, add_special_tokens=False) for t in texts.to_pylist())
-        return pa.array([np.array(each.ids, "<u4").tobytes() for each in encodings], pa.binary())
+        packed = [_ids(self._tokenizer, text).tobytes() for text in texts.to_pylist()]
+        return pa.array(packed, pa.binary())
 
 
 def _load(definition: str) -> Tokenizer:
@@ -105,4 +112,4 @@ def packed_token_ids(text: Column | str, tokenizer_path: str) -> Column:
     probe = pa.array([_PROBE])
     by_word = _WordEncoder(definition)(probe).equals(_TextEncoder(definition)(probe))
     encoder = _WordEncoder if by_word else _TextEncoder
-    return map_texts(text, "binary", lambda: encoder(definition), WORD_BATCH_BYTES)
+    return map_texts(text, "binary", lambda: encoder(definition), _BATCH_BYTES)

@@ -11,7 +11,6 @@ import pyarrow as pa
 from starsouk.llm.batches import list_array, offsets_of, utf8_bytes
 
 CACHED_WORDS = 600_000
-WORD_BATCH_BYTES = 2**21
 
 
 def split_words(texts: pa.Array, word_ends: bytes = b"") -> tuple[pa.Array, np.ndarray]:
