@@ -29,6 +29,7 @@ from starsouk.llm.union_find import find_roots, merge_sets
 from starsouk.operators.frames import union_all
 from starsouk.operators.joins import broadcast_if_small
 from starsouk.operators.skew import attach
+from starsouk.session import shuffle_partitions
 from starsouk.storage.scratch import materialize
 
 BITS = 64
@@ -38,6 +39,7 @@ MAX_DISTANCE = 4
 
 CELL_VARIANTS = 1_000_000
 _CELL_BITS = (12, 20, 28, 36, 48, BITS)
+_FINGERPRINTS_PER_TASK = 20_000
 _BUNDLES_PER_READ = 50_000
 _VARIANTS_PER_SORT = 100_000
 _LINKS = "one bigint, other bigint"
@@ -140,7 +142,12 @@ def link_fingerprints(
     unless it is a single variant, which at most a ball of fingerprints can share.
     """
     radius = -(-max_distance // 2)
-    bundles = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("flips"))
+    # A file of fingerprints is small for the work that it makes, so its splits are too few tasks.
+    tasks = fingerprints.count() // _FINGERPRINTS_PER_TASK + 1
+    dealt = fingerprints.repartition(
+        min(tasks, shuffle_partitions(fingerprints.sparkSession)), "fingerprint"
+    )
+    bundles = dealt.selectExpr("fingerprint", "0L AS flips")
     links = []
     for known_bits, cell_bits in zip((0, *_CELL_BITS), _CELL_BITS):
         bundles = _refine(bundles, known_bits, cell_bits, radius)
