@@ -165,7 +165,8 @@ def _log_odds(share: float) -> float:
 def _sample(rows: DataFrame, limit: int) -> DataFrame:
     """The different texts among about ``limit`` rows, drawn by a hash of ``doc_id``."""
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(max(rows.count(), 1))) < limit
-    return rows.where(drawn).select(F.coalesce("text", F.lit("")).alias("text")).distinct()
+    texts = rows.where(drawn).select(F.coalesce("text", F.lit("")).alias("text"))
+    return spread(materialize(texts.distinct()))
 
 
 @dataclass(frozen=True)
@@ -211,10 +212,8 @@ def learn_toxicity(
     if not 0 <= prior <= 1:
         raise ValueError(f"The prior must be a share, not {prior}")
     samples = [
-        spread(materialize(_sample(rows, limit))).withColumn("toxic", F.lit(confirmed))
-        for rows, limit, confirmed in (
-            (toxic, max_toxic, True), (unlabelled, max_unlabelled, False)
-        )
+        _sample(toxic, max_toxic).withColumn("toxic", F.lit(True)),
+        _sample(unlabelled, max_unlabelled).withColumn("toxic", F.lit(False)),
     ]
     n_toxic, n_unlabelled = (sample.count() for sample in samples)
     if not n_toxic or not n_unlabelled:

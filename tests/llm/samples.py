@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import random
 import string
+import struct
 from collections.abc import Hashable, Iterable
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsouk.llm.piece_model import NORMAL, UNKNOWN, USER_DEFINED, PieceModel
+
 
 def prose(seed: int, words: int, alphabet: str = string.ascii_lowercase) -> str:
     """Random words, the same for the same seed."""
@@ -60,3 +64,30 @@ def smallest_reachable(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dic
             merged = groups[one] | groups[other]
             groups.update(dict.fromkeys(merged, merged))
     return {node: min(group) for node, group in groups.items()}
+
+
+def toy_model(
+    folder: Path, is_bpe: bool = True, symbols: Iterable[str] = (), space_as_suffix: bool = False
+) -> PieceModel:
+    """A SentencePiece model written by hand, with a few pieces and no fallback to bytes."""
+
+    def message(number: int, content: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    pieces = [("<unk>", UNKNOWN), *((symbol, USER_DEFINED) for symbol in symbols)]
+    pieces += [(piece, NORMAL) for piece in "ab ▁a bé aa ▁ab aab ▁▁ a b é ▁".split()]
+    entries = (
+        message(1, piece.encode()) + struct.pack("<BfBB", 0x15, -rank, 0x18, kind)
+        for rank, (piece, kind) in enumerate(pieces)
+    )
+    trainer = message(2, bytes([0x18, 1 + is_bpe, 0xC0, 0x01, space_as_suffix]))
+    keep_spaces = message(3, bytes([0x20, 0]))
+    path = folder / "toy.model"
+    path.write_bytes(b"".join(message(1, entry) for entry in entries) + trainer + keep_spaces)
+    return PieceModel.load(str(path))
+
+
+def toy_texts() -> list[str]:
+    """Texts of characters that :func:`toy_model` knows and that it does not."""
+    draw = random.Random(1)
+    return ["".join(draw.choices([*"aabbé  z字<", "<x>"], k=n % 14)) for n in range(500)]

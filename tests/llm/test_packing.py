@@ -47,9 +47,8 @@ def test_ids_by_word_equal_those_of_whole_texts(spark, name):
     marks = [*"ab Z  .,!?;:\n\t'sé×ßÿµ1́  字", "<|endoftext|>", "'ll"]
     texts = ODD_TEXTS + ["".join(draw.choices(marks, k=30)) for _ in range(2000)]
     path = tokenizer_file(name)
-    assert by_id(
-        documents(spark, texts), packed_token_ids("text", path)
-    ) == library_ids(path, texts)
+    found = by_id(documents(spark, texts), packed_token_ids("text", path))
+    assert found == library_ids(path, texts)
 
 
 def test_a_tokenizer_that_looks_beyond_words_gets_whole_texts(spark, tmp_path):

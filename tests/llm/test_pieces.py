@@ -13,7 +13,7 @@ from starsouk.llm import pieces, queries
 from starsouk.llm.corpus import read_table
 from starsouk.llm.piece_model import PieceModel
 from starsouk.llm.token_counts import prefix_token_counts
-from tests.llm.samples import ODD_TEXTS, by_id, documents
+from tests.llm.samples import ODD_TEXTS, by_id, documents, toy_model, toy_texts
 
 
 @pytest.fixture(scope="module")
@@ -36,10 +36,8 @@ def mixed_texts() -> list[str | None]:
     return ODD_TEXTS + ["".join(draw.choices(marks, k=draw.randint(1, 12))) for _ in range(1500)]
 
 
-@pytest.mark.parametrize("name", ["piece_model", "folding_model"])
-def test_ids_spans_and_decoding_equal_the_librarys(spark, request, name):
-    model = request.getfixturevalue(name)
-    library, texts = model.processor(), mixed_texts()
+def assert_same_as_library(spark, model: PieceModel, texts: list[str | None]) -> None:
+    library = model.processor()
     for text, trip in zip(texts, by_id(documents(spark, texts), pieces.round_trip("text", model))):
         expected = library.encode_as_offset_mapping((text or "").encode())
         assert trip.ids == expected["ids"], text
@@ -47,6 +45,18 @@ def test_ids_spans_and_decoding_equal_the_librarys(spark, request, name):
         assert trip.decoded == library.decode(trip.ids)
 
 
+@pytest.mark.parametrize("name", ["piece_model", "folding_model"])
+def test_ids_spans_and_decoding_equal_the_librarys(spark, request, name):
+    assert_same_as_library(spark, request.getfixturevalue(name), mixed_texts())
+
+
+@pytest.mark.parametrize(
+    "options", [{}, {"is_bpe": False}, {"symbols": ["<x>", "<x><"]}, {"space_as_suffix": True}]
+)
+def test_unknown_characters_and_other_kinds_of_model(spark, tmp_path, options):
+    assert_same_as_library(spark, toy_model(tmp_path, **options), toy_texts())
+
+
 def test_spans_lead_back_to_the_text_before_folding(spark, folding_model):
     text = "  ﬁne   ｗｏｒｄ "
     (found,) = by_id(documents(spark, [text]), pieces.encode("text", folding_model))

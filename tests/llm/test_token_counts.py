@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starsouk.llm import queries, token_counts
 from starsouk.llm.corpus import read_table
 from starsouk.llm.words import WordCache
-from tests.llm.samples import ODD_TEXTS, by_id, documents
+from tests.llm.samples import ODD_TEXTS, by_id, documents, toy_model, toy_texts
 
 
 def test_every_prefix_has_the_librarys_count(spark, piece_model):
@@ -26,6 +26,14 @@ def test_every_prefix_has_the_librarys_count(spark, piece_model):
         assert [table[n] for n in sizes] == [len(library.encode(text[:n])) for n in sizes], text
 
 
+def test_a_run_of_unknown_characters_is_one_token_without_byte_fallback(spark, tmp_path):
+    model, texts = toy_model(tmp_path), toy_texts()
+    library = model.processor()
+    expected = [[len(library.encode(text[:n])) for n in range(len(text) + 1)] for text in texts]
+    tables = by_id(documents(spark, texts), token_counts.prefix_token_counts("text", model))
+    assert tables == expected
+
+
 def test_budget_questions_are_answered_from_the_table(spark, piece_model):
     text = "Internationalization is understanding 字 😀 itself"
     counts = [len(piece_model.processor().encode(text[:n])) for n in range(len(text) + 1)]
