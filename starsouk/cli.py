@@ -80,9 +80,8 @@ def _build(run: Run) -> None:
 
 def _update(run: Run) -> None:
     """Take in customer_updates, catalog_files and order_files, then refresh the marts."""
-    offered = map(
-        run.sources.open, (feeds.CUSTOMER_UPDATES, feeds.CATALOG_FILES, feeds.ORDER_FILES)
-    )
+    delivered = (feeds.CUSTOMER_UPDATES, feeds.CATALOG_FILES, feeds.ORDER_FILES)
+    offered = map(run.sources.open, delivered)
     update.update_warehouse(run.warehouse, *offered, run.gazetteer, run.args.load_no, run.settings)
 
 
@@ -190,9 +189,8 @@ _STREAMS = {
 def _stream(run: Run) -> None:
     """Follow a folder of arriving Parquet files with a streaming job."""
     args, start = run.args, _STREAMS[run.args.job]
-    start(
-        run, inbox=args.inbox, interval=args.interval, max_files=args.max_files
-    ).awaitTermination()
+    query = start(run, inbox=args.inbox, interval=args.interval, max_files=args.max_files)
+    query.awaitTermination()
 
 
 def _query(run: Run) -> None:
@@ -245,12 +243,9 @@ def _parser() -> argparse.ArgumentParser:
         help="a feed that lies elsewhere or under another name",
     )
     job.add_argument("--run-date", type=date.fromisoformat, default=date.today())
-    for option, usual in (
-        ("customer", DEFAULTS.customer_dates), ("product", DEFAULTS.product_dates)
-    ):
-        job.add_argument(
-            f"--{option}-dates", nargs="+", default=usual, metavar="FORMAT", help="such as d/M/yyyy"
-        )
+    add_formats = partial(job.add_argument, nargs="+", metavar="FORMAT", help="such as d/M/yyyy")
+    add_formats("--customer-dates", default=DEFAULTS.customer_dates)
+    add_formats("--product-dates", default=DEFAULTS.product_dates)
     load = argparse.ArgumentParser(add_help=False, parents=[job])
     load.add_argument("--load-no", type=int, required=True, help="a finished number is skipped")
 

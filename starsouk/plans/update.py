@@ -37,12 +37,9 @@ def _claim_files(warehouse: Warehouse, run_no: int, **feeds: DataFrame) -> list[
     name = F.coalesce("path", F.col("file_id").cast("string"))
     offered = union_all(files.withColumn("feed", F.lit(feed)) for feed, files in feeds.items())
     offered = offered.withColumn("digest", F.sha2(F.concat_ws("\n", "feed", name, "content"), 256))
-    earlier = warehouse.read(schema.TAKEN_FILES).where(
-        F.col("run_no").isin(_finished_runs(warehouse))
-    )
-    new = offered.select("digest").subtract(
-        rows_with_keys(earlier, offered, "digest").drop("run_no")
-    )
+    is_finished = F.col("run_no").isin(_finished_runs(warehouse))
+    taken = rows_with_keys(warehouse.read(schema.TAKEN_FILES).where(is_finished), offered, "digest")
+    new = offered.select("digest").subtract(taken.select("digest"))
     warehouse.append(schema.TAKEN_FILES, new.withColumn("run_no", F.lit(run_no)), f"run-{run_no}")
 
     claimed = warehouse.read(schema.TAKEN_FILES).where(F.col("run_no") == run_no)

@@ -58,6 +58,7 @@ def _join_lines(lines: DataFrame) -> DataFrame:
         )
     )
     in_split, in_file = _so_far("_split", "_row"), _so_far("_split.file_path", "_split")
+    # From here on the two columns give the state after all lines so far, for either start.
     so_far = steps.withColumns(
         {"from_outside": _through(in_split, F.lit(0)), "from_inside": _through(in_split, F.lit(1))}
     )
@@ -70,9 +71,8 @@ def _join_lines(lines: DataFrame) -> DataFrame:
         per_split.withColumn("end", _through(in_file, F.lit(0)))
         .withColumn("start", F.lag("end", default=0).over(in_file.rowsBetween(-1, -1)))
         .withColumn("ended", F.expr("record_ends[int(start)]"))
-        .select(
-            "_split", "start", "end", (F.sum("ended").over(in_file) - F.col("ended")).alias("n")
-        )
+        .withColumn("n", F.sum("ended").over(in_file) - F.col("ended"))
+        .select("_split", "start", "end", "n")
     )
     per_file = splits.groupBy("_split.file_path").agg(F.max_by("end", "_split").alias("end"))
     unclosed = per_file.where("end = 1").first()
