@@ -148,4 +148,4 @@ def keep_known_languages(
     """
     prediction = model.predict("text")
     languages = list(model.languages if wanted is None else wanted)
-    return spread(docs).where(prediction["lang"].isin(languages) & (prediction["fit"] >= min_fit))
+    return docs.where(prediction["lang"].isin(languages) & (prediction["fit"] >= min_fit))

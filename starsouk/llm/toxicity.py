@@ -250,4 +250,4 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     Repeated rows are treated alike, no column is added or read but ``text``, and no rows give no
     rows.
     """
-    return spread(docs).where(model.score("text") < threshold)
+    return docs.where(model.score("text") < threshold)
