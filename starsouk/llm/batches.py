@@ -4,14 +4,27 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_BYTES = 2**18
+TRANSFER_BYTES = 2**21
+
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 BatchFunction = Callable[[pa.Array], pa.Array]
 
 
+def bound_transfers() -> None:
+    """Have Spark send Python :data:`TRANSFER_BYTES` at a time, unless the session sets a size.
+
+    By default a transfer holds thousands of whole documents, in several copies outside the heap.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_TRANSFER_SETTING, None) is None:
+        settings.set(_TRANSFER_SETTING, TRANSFER_BYTES)
+
+
 def map_batches(
     column: Column,
     result_type: str,
@@ -28,7 +41,11 @@ def map_batches(
         for values in batches:
             function = function or prepare()
             yield from map(function, divide(values))
+        # The process goes on to other tasks, which should not inherit this one's freed memory.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
+    bound_transfers()
     return F.arrow_udf(apply, result_type)(column)
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsouk.llm.batches import map_texts, struct_array, text_slices
+from starsouk.llm.batches import bound_transfers, map_texts, struct_array, text_slices
 from starsouk.llm.characters import BOUNDARY, letters
 from starsouk.llm.corpus import spread
 from starsouk.operators.ranking import top_per_key
@@ -70,6 +70,7 @@ def language_profiles(docs: DataFrame, size: int = LANGUAGE_GRAMS) -> DataFrame:
     Rows whose ``lang`` or ``text`` is null teach nothing, and repeated rows count again. Of equally
     frequent n-grams the shorter, then the alphabetically first, ranks higher.
     """
+    bound_transfers()
     labelled = spread(docs).select("lang", "text").dropna()
     counts = labelled.mapInArrow(_count_per_language, "lang string, gram bigint, n bigint")
     totals = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))

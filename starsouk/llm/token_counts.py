@@ -22,14 +22,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starsouk.llm.batches import list_array, map_texts
+from starsouk.llm.batches import TRANSFER_BYTES, list_array, map_texts
 from starsouk.llm.piece_model import NORMAL, UNUSED, WORD_MARK, PieceModel
 from starsouk.llm.words import WordCache, split_words
 
 CACHED_PAIRS = 2**18
 
-_BATCH_BYTES = 2**21
-
 
 def _check_supported(model: PieceModel) -> None:
     rules = model.normalizer
@@ -103,7 +101,7 @@ def prefix_token_counts(text: Column | str, model: PieceModel) -> Column:
     column expression, repeated rows, other columns and empty tables pass through as they are.
     """
     _check_supported(model)
-    return map_texts(text, "array<int>", lambda: _PrefixCounter(model), _BATCH_BYTES)
+    return map_texts(text, "array<int>", lambda: _PrefixCounter(model), TRANSFER_BYTES)
 
 
 def total_tokens(counts: Column | str) -> Column:

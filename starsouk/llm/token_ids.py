@@ -13,12 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from starsouk.llm.batches import map_texts
+from starsouk.llm.batches import TRANSFER_BYTES, map_texts
 from starsouk.llm.words import WordCache, split_words
 
 ID_BYTES = 4
 
-_BATCH_BYTES = 2**23
 _WORD_ENDS = b".,!?;:\n"
 _WORDS_PER_CALL = 256
 _LETTERS = "".join(chr(point) for point in (*range(128), *range(192, 256)) if chr(point).isalpha())
@@ -112,4 +111,4 @@ def packed_token_ids(text: Column | str, tokenizer_path: str) -> Column:
     probe = pa.array([_PROBE])
     by_word = _WordEncoder(definition)(probe).equals(_TextEncoder(definition)(probe))
     encoder = _WordEncoder if by_word else _TextEncoder
-    return map_texts(text, "binary", lambda: encoder(definition), _BATCH_BYTES)
+    return map_texts(text, "binary", lambda: encoder(definition), TRANSFER_BYTES)
