@@ -21,6 +21,10 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 _UNIGRAM, _BPE = 1, 2
 
 _SPACE = ord(" ")
+_NOT_UTF8 = b"\xff"
+
+# By the offset at which a rewrite may begin: where its source ends, and what it writes.
+Matches = dict[int, tuple[int, bytes]]
 
 
 def _varint(data: bytes, at: int) -> tuple[int, int]:
@@ -50,29 +54,36 @@ class CharacterMap:
 
     def __init__(self, compiled: bytes) -> None:
         (trie_bytes,) = struct.unpack_from("<I", compiled)
-        self._units = np.frombuffer(compiled, "<u4", trie_bytes // 4, 4).tolist()
+        self._units = np.frombuffer(compiled, "<u4", trie_bytes // 4, 4)
         self._replacements = compiled[4 + trie_bytes :]
 
-    def longest_match(self, text: bytes, start: int) -> tuple[int, bytes] | None:
-        """Where the longest rule that applies at ``start`` ends, and its replacement."""
-        units, match = self._units, None
-        node = self._child_offset(units[0])
-        for at in range(start, len(text)):
-            node ^= text[at]
-            unit = units[node]
-            if unit & 0x800000FF != text[at]:
-                break
-            node ^= self._child_offset(unit)
-            if unit & 0x100:
-                match = at + 1, units[node] & 0x7FFFFFFF
-        if match is None:
-            return None
-        end, value = match
-        return end, self._replacements[value : self._replacements.index(0, value)]
+    def longest_matches(self, text: bytes) -> Matches:
+        """The longest rule at every character where one applies.
+
+        The walks from all characters go down the trie together, one byte per step.
+        """
+        data = np.frombuffer(text + _NOT_UTF8, np.uint8)
+        starts = np.flatnonzero(data[:-1] & 0xC0 != 0x80)
+        nodes, length, matches = self._child_offsets(self._units[:1]), 0, {}
+        while len(starts):
+            labels = data[starts + length]
+            nodes, length = nodes ^ labels, length + 1
+            goes_on = np.flatnonzero(self._units[nodes] & 0x800000FF == labels)
+            starts, nodes = starts[goes_on], nodes[goes_on]
+            units = self._units[nodes]
+            nodes ^= self._child_offsets(units)
+            is_rule = units & 0x100 != 0
+            values = self._units[nodes[is_rule]] & 0x7FFFFFFF
+            for start, value in zip(starts[is_rule].tolist(), values.tolist()):
+                matches[start] = start + length, self._replacement(value)
+        return matches
+
+    def _replacement(self, value: int) -> bytes:
+        return self._replacements[value : self._replacements.index(0, value)]
 
     @staticmethod
-    def _child_offset(unit: int) -> int:
-        return (unit >> 10) << ((unit & 0x200) >> 6)
+    def _child_offsets(units: np.ndarray) -> np.ndarray:
+        return (units >> 10) << ((units & 0x200) >> 6)
 
 
 @dataclass(frozen=True)
@@ -91,53 +102,59 @@ class Normalizer:
 
         All bytes of one character or replacement have the offset at which its source begins.
         """
-        data, source = self._rewrite(text) if self.rules or self.protected else _as_written(text)
+        matches = self._longest_prefixes(text)
+        data, source = _rewrite(text, matches)
         if self.squeeze_spaces:
             data, source = _squeeze(data, source)
         if self.dummy_space and len(data):
             if self.space_as_suffix:
                 data, source = data + b" ", np.concatenate([source, source[-1:]])
             else:
-                data, source = b" " + data, np.concatenate([[self._start(text)], source])
+                start = _after_spaces(text, matches) if self.squeeze_spaces else 0
+                data, source = b" " + data, np.concatenate([[start], source])
         if self.escape_spaces:
             mark = WORD_MARK.encode()
             widths = np.where(np.frombuffer(data + b"$", np.uint8) == _SPACE, len(mark), 1)
             data, source = data.replace(b" ", mark), np.repeat(source, widths)
         return data, source
 
-    def _start(self, text: bytes) -> int:
-        """The offset after any leading spaces that the model drops."""
-        at = 0
-        while self.squeeze_spaces and (match := self._longest_prefix(text, at))[1] == b" ":
-            at = match[0]
-        return at
-
-    def _rewrite(self, text: bytes) -> tuple[bytes, np.ndarray]:
-        parts, starts, at = [], [], 0
-        while at < len(text):
-            starts.append(at)
-            at, part = self._longest_prefix(text, at)
-            parts.append(part)
-        return b"".join(parts), np.repeat([*starts, at], [*map(len, parts), 1])
-
-    def _longest_prefix(self, text: bytes, at: int) -> tuple[int, bytes]:
-        """A protected symbol if one begins here, else the longest rule, else one character."""
-        if text.startswith(self.protected, at):
-            symbol = max((s for s in self.protected if text.startswith(s, at)), key=len)
-            return at + len(symbol), symbol
-        if self.rules and (match := self.rules.longest_match(text, at)):
-            return match
-        end = at + 1 + (text[at] >= 0xC0) + (text[at] >= 0xE0) + (text[at] >= 0xF0)
-        return end, text[at:end]
-
-
-def _as_written(text: bytes) -> tuple[bytes, np.ndarray]:
-    """What an empty character map gives: the longest prefix is always one unchanged character."""
+    def _longest_prefixes(self, text: bytes) -> Matches:
+        """At each place the longest protected symbol that begins there, else the longest rule."""
+        matches = self.rules.longest_matches(text) if self.rules else {}
+        for symbol in sorted(self.protected, key=len):
+            at = -1
+            while (at := text.find(symbol, at + 1)) >= 0:
+                matches[at] = at + len(symbol), symbol
+        return matches
+
+
+def _character_starts(text: bytes) -> np.ndarray:
+    """For each byte the offset of its character, then that of the text's end."""
     source = np.arange(len(text) + 1, dtype=np.int32)
     if not text.isascii():
         source[:-1][np.frombuffer(text, np.uint8) & 0xC0 == 0x80] = 0
         source = np.maximum.accumulate(source)
-    return text, source
+    return source
+
+
+def _rewrite(text: bytes, matches: Matches) -> tuple[bytes, np.ndarray]:
+    """Apply matches from the left, skipping those inside another; the text between is copied."""
+    origin = _character_starts(text)
+    parts, sources, at = [], [], 0
+    for start, (end, replacement) in sorted(matches.items()):
+        if start >= at:
+            parts += text[at:start], replacement
+            sources += origin[at:start], origin[start : start + 1].repeat(len(replacement))
+            at = end
+    return b"".join([*parts, text[at:]]), np.concatenate([*sources, origin[at:]])
+
+
+def _after_spaces(text: bytes, matches: Matches) -> int:
+    """The offset after the leading characters that are, or turn into, a space."""
+    at = 0
+    while (match := matches.get(at, (at + 1, text[at : at + 1])))[1] == b" ":
+        at = match[0]
+    return at
 
 
 def _squeeze(data: bytes, source: np.ndarray) -> tuple[bytes, np.ndarray]:

@@ -65,6 +65,15 @@ def test_spans_lead_back_to_the_text_before_folding(spark, folding_model):
     assert spans == ["ﬁne", "   ｗｏｒｄ"]
 
 
+def test_the_longest_rule_wins_and_hides_those_inside_it(folding_model):
+    text = "aｶﾞｶe\u0301".encode()
+    matches = folding_model.normalizer.rules.longest_matches(text)
+    assert matches[1] == (7, "ガ".encode()) and 4 in matches and 0 not in matches
+    data, source = folding_model.normalizer.normalize(text)
+    assert data.decode() == "▁aガカ\u00e9"
+    assert source.tolist() == [0, 0, 0, 0, 1, 1, 1, 7, 7, 7, 10, 10, 13]
+
+
 def test_decoding_undoes_encoding(spark, piece_model):
     texts = [text for text in ODD_TEXTS if "▁" not in (text or "")]
     docs = documents(spark, texts).withColumn("ids", F.lit("clash"))
