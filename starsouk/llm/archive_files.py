@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from starsouk.llm.batches import bound_transfers
 from starsouk.storage.paths import find_paths, move
 
 FILE_BYTES = 8 * 2**20
@@ -134,6 +135,7 @@ def write_records(
         if members:
             yield as_file(members)
 
+    bound_transfers()
     files = rows.mapInArrow(pack, "content binary").selectExpr("string(content)")
     files.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep="\0")
     for written in find_paths(rows.sparkSession, folder, "part-*.txt"):
