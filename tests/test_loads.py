@@ -40,6 +40,24 @@ def test_an_order_load_that_broke_off_is_finished_by_repeating_it(spark, warehou
     assert rows_of(fact, "id_fait", "id_commande", "load_no") == [(1, "A", 1), (2, "C", 2)]
 
 
+def test_the_twentieth_load_takes_no_more_jobs_than_the_first_few(spark, warehouse, gazetteer):
+    context, jobs = spark.sparkContext, []
+    for load_no in range(1, 21):
+        batch = feed_frame(spark, feeds.ORDERS, each("id_commande", "O1", f"O{load_no}"))
+        group = f"{warehouse.root}-{load_no}"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            orders.append_orders(warehouse, batch, gazetteer, load_no)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(group)))
+
+    assert 0 < jobs[-1] <= max(jobs[:5])
+    stored = rows_of(warehouse.read(schema.FACT_ORDERS), "id_fait", "id_commande")
+    assert sorted(stored) == [(number, f"O{number}") for number in range(1, 21)]
+    assert rows_of(warehouse.read(schema.REJECTED_ORDERS), "reason") == [("duplicate",)] * 20
+
+
 def test_the_same_files_under_a_new_number_add_nothing(spark, warehouse, sources, gazetteer):
     orders.load_fact(warehouse, sources)
     files = feed_frame(spark, feeds.ORDER_FILES, each("content", order_file("O2", "new")))
