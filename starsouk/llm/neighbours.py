@@ -13,6 +13,7 @@ As every shard gets the same effort, recall does not fall as the table grows.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import heappop, heappush
 
@@ -34,6 +35,7 @@ BLOCK_VALUES = 2**20
 SEARCH_EFFORT = 2.8
 SEARCH_POWER = 0.8
 
+_RERANK_VALUES = 2**15
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -64,35 +66,60 @@ class Forest:
             for level, projected in enumerate(directions[tree] @ vectors.T):
                 halves = np.arange(2 ** (level + 1) + 1) * rows >> level + 1
                 nodes = np.arange(2**level).repeat(np.diff(halves[::2]))
-                order[:] = order[np.lexsort((projected[order], nodes))]
+                # One integer key sorts by node, projection and row much faster than three keys.
+                ranks = np.unique(projected, return_inverse=True)[1]
+                order[:] = order[np.argsort((nodes * rows + ranks[order]) * rows + order)]
                 below, above = projected[order[halves[1::2] - 1]], projected[order[halves[1::2]]]
                 medians[tree, 2**level : 2 ** (level + 1)] = (below + above) / 2
         edges = np.arange(2**depth + 1) * rows >> depth
         return cls(directions, medians.tolist(), orders, edges.tolist())
 
-    def candidates(self, query: np.ndarray, wanted: int) -> np.ndarray:
-        """The rows of the most promising leaves of all trees: ``wanted`` or more, if there are."""
-        seen = np.zeros(self.orders.shape[1], bool)
+    def _nearest_leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
+        """The rows of each leaf of all trees, in the order that one priority queue reaches them."""
         projections = (self.directions @ query).tolist()
-        first_leaf = len(self.edges) - 1
+        edges, first_leaf = self.edges, len(self.edges) - 1
         # A branch costs the squares of the margins crossed to reach it.
         queue = [(0.0, tree, 1) for tree in range(len(projections))]
-        missing = wanted = min(wanted, len(seen))
-        while missing > 0:
+        while queue:
             cost, tree, node = heappop(queue)
             medians = self.medians[tree]
             for projected in projections[tree][node.bit_length() - 1 :]:
                 margin = projected - medians[node]
                 node = 2 * node + (margin > 0)
                 heappush(queue, (cost + margin * margin, tree, node ^ 1))
-            first, last = self.edges[node - first_leaf : node - first_leaf + 2]
-            seen[self.orders[tree, first:last]] = True
-            missing -= last - first
-            if missing <= 0:
-                missing = wanted - np.count_nonzero(seen)
+            leaf = node - first_leaf
+            yield self.orders[tree, edges[leaf] : edges[leaf + 1]]
+
+    def candidates(self, query: np.ndarray, wanted: int) -> np.ndarray:
+        """The rows of the most promising leaves of all trees: ``wanted`` or more, if there are."""
+        seen = np.zeros(self.orders.shape[1], bool)
+        leaves = self._nearest_leaves(query)
+        while (missing := min(wanted, len(seen)) - int(np.count_nonzero(seen))) > 0:
+            reached = []
+            while missing > 0:
+                reached.append(rows := next(leaves))
+                missing -= len(rows)
+            seen[np.concatenate(reached)] = True
         return np.flatnonzero(seen)
 
 
+def _distances(vectors: np.ndarray, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """The exact distances to some rows, taken a few at a time to stay in the processor's cache."""
+    squares, step = np.empty(len(rows)), _RERANK_VALUES // len(query) + 1
+    for first in range(0, len(rows), step):
+        gaps = vectors.take(rows[first : first + step], axis=0)
+        gaps -= query
+        squares[first : first + step] = np.square(gaps, out=gaps).sum(axis=1)
+    return np.sqrt(squares)
+
+
+def _smallest(values: np.ndarray, k: int) -> np.ndarray:
+    """The places of the ``k`` smallest values in order, the earlier place first in a tie."""
+    bound = np.partition(values, k)[k] if len(values) > k else math.inf
+    places = np.flatnonzero(values <= bound)
+    return places[np.argsort(values[places], kind="stable")[:k]]
+
+
 def _matrix(rows: pa.Table) -> np.ndarray:
     values = rows["vector"].combine_chunks().flatten().to_numpy()
     return values.reshape(len(rows), -1).astype(np.float64)
@@ -111,8 +138,8 @@ def _search_shard(
     for query_id, query in zip(queries["id"].to_numpy(), _matrix(queries)):
         rows = forest.candidates(query, wanted)
         rows = rows[ids[rows] != query_id]
-        distances = np.sqrt(np.square(vectors[rows] - query).sum(axis=1))
-        best = np.argsort(distances, kind="stable")[:k]
+        distances = _distances(vectors, rows, query)
+        best = _smallest(distances, k)
         found.append((np.full(len(best), query_id), ids[rows[best]], distances[best]))
     return pa.table([np.concatenate(column) for column in zip(*found)], _FOUND)
 
