@@ -14,7 +14,8 @@ from starsouk.plans.orders import load_fact
 from starsouk.sources import feeds
 from starsouk.sources.extracts import write_csv
 from starsouk.sources.locations import Sources
-from tests.support import rows_of
+from starsouk.storage import warehouse as warehouse_module
+from tests.support import assert_same_rows, rows_of, sql_result
 
 
 @pytest.fixture
@@ -89,6 +90,20 @@ def test_a_fact_load_shuffles_whole_orders_twice(spark, odd_dir, warehouse, writ
     assert sum(shuffles_of("mode_paiement", plan) for plan in written_plans) == 2
 
 
+@pytest.fixture
+def full_files(monkeypatch):
+    """Let a single row count as enough for a file."""
+    monkeypatch.setattr(warehouse_module, "MIN_FILE_ROWS", 1)
+
+
+@pytest.mark.usefixtures("many_partitions", "full_files")
+def test_orders_that_fill_their_files_are_shuffled_once(spark, odd_dir, warehouse, written_plans):
+    load_fact(warehouse, Sources(spark, odd_dir))
+    assert sum(shuffles_of("mode_paiement", plan) for plan in written_plans) == 1
+    assert re.search(r"\) Sort.*\n.*\nArguments: .periode.*id_temps.*id_region", written_plans[-1])
+    assert_same_rows(warehouse.read(schema.FACT_ORDERS), sql_result(odd_dir, "fact_orders"))
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_a_large_batch_does_not_shuffle_the_history(spark, plan_of, monkeypatch):
     monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
