@@ -23,9 +23,11 @@ def order_details(star: Star) -> DataFrame:
 
     An unknown product or customer leaves nulls, so revenue adds up to the monthly mart's.
     """
-    orders = star.placed(star.dated(star.located_orders), keep_unknown=True)
-    orders = star.enrich(orders, star.products, "id_produit")
-    orders = star.enrich(orders, star.accounts, "id_client")
+    # Hash joins spare the orders two sorts. Product names, days and places come last, so that no
+    # shuffle carries them once per order.
+    orders = star.enrich(star.whole_orders, star.accounts.hint("shuffle_hash"), "id_client")
+    orders = star.enrich(orders, star.products.hint("shuffle_hash"), "id_produit")
+    orders = star.placed(star.dated(orders), keep_unknown=True)
     return orders.select(*[name for group in ORDER_DETAIL_COLUMNS.values() for name in group])
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starsouk import schema
+from starsouk.analytics.extracts import order_details
 from starsouk.cleaning.cities import Gazetteer
 from starsouk.model import marts, slices
 from starsouk.model.star import open_star
@@ -71,6 +72,16 @@ def shuffles_of(column, plan):
     return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", plan))
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_order_details_shuffle_no_descriptions_with_the_orders(spark, odd_dir, plan_of):
+    details = order_details(open_star(spark, odd_dir))
+    plan = plan_of(details)
+    shuffled = re.findall(r"\) Exchange\nInput .*\bmode_paiement#.*", plan)
+    assert shuffled and not re.search("nom_produit|nom_jour|region_admin", "".join(shuffled))
+    assert not re.search(r"SortMergeJoin.*\nLeft keys .*(id_client|id_produit)", plan)
+    assert_same_rows(details, sql_result(odd_dir, "order_details"))
+
+
 @pytest.fixture
 def written_plans(monkeypatch, plan_of):
     """The plan of everything that is written as Parquet during a test."""
