@@ -11,12 +11,12 @@ from starsouk.cleaning.cities import Gazetteer
 from starsouk.model import marts, slices
 from starsouk.model.star import open_star
 from starsouk.operators import joins
-from starsouk.plans.orders import load_fact
+from starsouk.plans.orders import load_fact, rekey_orders
 from starsouk.sources import feeds
 from starsouk.sources.extracts import write_csv
 from starsouk.sources.locations import Sources
 from starsouk.storage import warehouse as warehouse_module
-from tests.support import assert_same_rows, rows_of, sql_result
+from tests.support import assert_same_rows, rows_of, sql_result, write_feeds
 
 
 @pytest.fixture
@@ -115,6 +115,33 @@ def test_orders_that_fill_their_files_are_shuffled_once(spark, odd_dir, warehous
     assert_same_rows(warehouse.read(schema.FACT_ORDERS), sql_result(odd_dir, "fact_orders"))
 
 
+@pytest.mark.usefixtures("many_partitions", "full_files")
+@pytest.mark.parametrize("is_broadcast", [True, False])
+def test_rekeying_shuffles_no_order_that_stays(
+    spark, warehouse, tmp_path, written_plans, monkeypatch, is_broadcast
+):
+    folder = write_feeds(
+        tmp_path / "feeds",
+        raw_customers=[{"email": "one@shop.example"}] * 2,
+        raw_orders=[{"id_client": name} for name in ("C1", "C2", "C9", None)],
+    )
+    load_fact(warehouse, Sources(spark, folder))
+    if not is_broadcast:
+        monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
+    rekey_orders(warehouse, Sources(spark, folder))
+
+    plan = written_plans[-1]
+    assert shuffles_of("mode_paiement", plan) == (0 if is_broadcast else 1)
+    assert is_broadcast or re.search(r"Exchange \(\d+\)\n.*BroadcastHashJoin LeftSemi", plan)
+    fact = warehouse.read(schema.FACT_ORDERS, hidden=True)
+    assert rows_of(fact, "id_fait", "id_client", "old_id_client") == [
+        (1, "C1", None),
+        (2, "C1", "C2"),
+        (3, "C9", None),
+        (4, "", None),
+    ]
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_a_large_batch_does_not_shuffle_the_history(spark, plan_of, monkeypatch):
     monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
