@@ -1,7 +1,10 @@
 """The shape of the physical plans on which scale depends."""
 
 import re
+from functools import partial
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -11,11 +14,12 @@ from starsouk.cleaning.cities import Gazetteer
 from starsouk.model import marts, slices
 from starsouk.model.star import open_star
 from starsouk.operators import joins
-from starsouk.plans.orders import load_fact, rekey_orders
+from starsouk.plans.orders import append_orders, load_fact, rekey_orders
 from starsouk.sources import feeds
 from starsouk.sources.extracts import write_csv
 from starsouk.sources.locations import Sources
 from starsouk.storage import warehouse as warehouse_module
+from starsouk.streaming import inbox
 from tests.support import assert_same_rows, rows_of, sql_result, write_feeds
 
 
@@ -142,6 +146,28 @@ def test_rekeying_shuffles_no_order_that_stays(
     ]
 
 
+@pytest.mark.usefixtures("many_partitions", "full_files")
+def test_streamed_orders_are_staged_densely_and_shuffled_once(
+    spark, odd_dir, warehouse, written_plans
+):
+    sources, codecs = Sources(spark, odd_dir), set()
+    append = partial(append_orders, warehouse, gazetteer=Gazetteer.of(sources))
+
+    def apply_batch(batch, old_ids, number):
+        files = [pq.read_metadata(urlparse(file).path) for file in batch.inputFiles()]
+        codecs.update(file.row_group(0).column(0).compression for file in files if file.num_rows)
+        append(batch, load_no=number, remembered=old_ids)
+
+    def start(folder):
+        orders = inbox.arrivals(spark, feeds.ORDERS, folder)
+        return inbox.for_each_order_batch(warehouse, orders, "orders", apply_batch)
+
+    inbox.replay(sources.open(feeds.ORDERS), "line_no", start, batches=1)
+    assert codecs == {"ZSTD"}
+    assert sum(shuffles_of("mode_paiement", plan) for plan in written_plans) == 1
+    assert_same_rows(warehouse.read(schema.FACT_ORDERS), sql_result(odd_dir, "fact_orders"))
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_a_large_batch_does_not_shuffle_the_history(spark, plan_of, monkeypatch):
     monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
