@@ -11,9 +11,12 @@ from pyspark.sql import DataFrameWriter
 from starsouk import schema
 from starsouk.analytics.extracts import order_details
 from starsouk.cleaning.cities import Gazetteer
+from starsouk.cleaning.spellings import suggestions_for
 from starsouk.model import marts, slices
 from starsouk.model.star import open_star
 from starsouk.operators import joins
+from starsouk.plans.build import store_star
+from starsouk.plans.cities import backfill_cities
 from starsouk.plans.orders import append_orders, load_fact, rekey_orders
 from starsouk.sources import feeds
 from starsouk.sources.extracts import write_csv
@@ -168,6 +171,22 @@ def test_streamed_orders_are_staged_densely_and_shuffled_once(
     assert_same_rows(warehouse.read(schema.FACT_ORDERS), sql_result(odd_dir, "fact_orders"))
 
 
+@pytest.mark.usefixtures("many_partitions", "full_files")
+def test_repairing_cities_shuffles_no_orders(spark, warehouse, tmp_path, written_plans):
+    orders = [{"ville_livraison": name} for name in ("Ville 1", "Vile 2", "Ailleurs")]
+    sources = Sources(spark, write_feeds(tmp_path / "feeds", raw_orders=orders))
+    store_star(warehouse, sources)
+    written_plans.clear()
+    backfill_cities(warehouse, suggestions_for(sources))
+    assert sum(shuffles_of("mode_paiement", plan) for plan in written_plans) == 0
+    fact = warehouse.read(schema.FACT_ORDERS)
+    assert rows_of(fact, "id_fait", "ville_livraison", "id_region") == [
+        (1, "Ville 1", 1),
+        (2, "Ville 2", 2),
+        (3, "Ailleurs", -1),
+    ]
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_a_large_batch_does_not_shuffle_the_history(spark, plan_of, monkeypatch):
     monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
