@@ -65,6 +65,16 @@ def test_bloom_filters_are_sized_to_their_files(warehouse, notes):
     assert filters.fetchall() == [("id",)]
 
 
+def test_columns_with_a_bloom_filter_get_no_dictionary(warehouse, notes):
+    warehouse.replace(EVENTS, notes("a", *[1] * 100))
+    (file,) = warehouse.read(EVENTS).inputFiles()
+    encoded = duckdb.sql(
+        f"SELECT path_in_schema FROM parquet_metadata('{urlparse(file).path}') "
+        "WHERE encodings LIKE '%DICTIONARY%' ORDER BY 1"
+    )
+    assert encoded.fetchall() == [("flag",), ("note",)]
+
+
 def test_a_broken_write_is_never_visible(warehouse, notes):
     warehouse.replace(STATES, notes("old", 1))
     with pytest.raises(Crash):
